@@ -26,10 +26,10 @@ MISSING_MARKERS = (
     "null",
 )
 
-_YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
-_DAY_FIRST = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4})( \d\d:\d\d:\d\d)\z"
-_DECIMAL = r"\A[+-]?\d+(?:\.\d+)?\z"
-_WHOLE_NUMBER = r"\A[+-]?\d+\z"
+_YEAR_FIRST = r"\A *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)? *\z"
+_DAY_FIRST = r"\A *(\d\d)/(\d\d)/(?!0000)(\d{4})( \d\d:\d\d:\d\d) *\z"
+_DECIMAL = r"\A *[+-]?\d+(?:\.\d+)? *\z"
+_WHOLE_NUMBER = r"\A *[+-]?\d+ *\z"
 
 
 def is_missing_marker(cell: Column) -> Column:
@@ -47,20 +47,16 @@ def parse_timestamp(cell: Column) -> Column:
 
     The shape is checked first because Spark's cast also accepts years alone, fractions and zones.
     """
-    text = F.trim(cell)
-    year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
-        text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4")
-    )
-    return year_first.try_cast("timestamp_ntz")
+    reordered = F.regexp_replace(cell, _DAY_FIRST, "$3-$2-$1$4")
+    return F.when(cell.rlike(_YEAR_FIRST), cell).when(cell.rlike(_DAY_FIRST), reordered).try_cast("timestamp_ntz")
 
 
 def parse_quantity(cell: Column) -> Column:
     """A plain decimal number with a point, so ``1.200`` is 1.2 and ``1,5`` is null."""
-    text = F.trim(cell)
-    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.when(cell.rlike(_DECIMAL), cell).try_cast("double")
 
 
 def parse_amount(cell: Column) -> Column:
     """A whole amount whose dots separate thousands; null for prose, decimal commas and overflow."""
-    text = F.trim(F.replace(cell, F.lit("."), F.lit("")))
+    text = F.replace(cell, F.lit("."), F.lit(""))
     return F.when(text.rlike(_WHOLE_NUMBER), text).try_cast("bigint")

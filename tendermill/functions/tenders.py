@@ -1,7 +1,8 @@
 """What can be read from a tender's id and from its product list."""
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +12,7 @@ from tendermill.functions.text import has_text
 
 def in_categories(tender_id: Column, categories: Sequence[str]) -> Column:
     """Whether the id contains one of the codes anywhere, case-sensitively; null for a null id."""
-    never = "(?!)"
-    return tender_id.rlike("|".join(map(re.escape, categories)) if categories else never)
+    return reduce(or_, map(tender_id.contains, categories), F.lit(False))
 
 
 def type_code(tender_id: Column) -> Column:

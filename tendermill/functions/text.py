@@ -31,8 +31,9 @@ PLAIN_SPELLINGS = {
 
 _COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 
-# A lone space is already right, and not matching it spares most texts any rewriting.
-_UNTIDY_SPACE = r"[\t-\r\x1c-\x20]{2,}|[\t-\r\x1c-\x1f]"
+_WHITE_SPACE = r"[\t-\r\x1c-\x20]+"
+
+_SPANISH_LETTERS = "áéíóúüñÁÉÍÓÚÜÑ"
 
 
 def _single_character_spellings() -> dict[str, str]:
@@ -60,23 +61,33 @@ def has_text(text: Column | str) -> Column:
 
 def squeeze_spaces(text: Column) -> Column:
     """Turn each run of white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
-
+    return F.trim(F.regexp_replace(text, _WHITE_SPACE, " "))
 
-def normalize_text(text: Column) -> Column:
-    """Lower case, no accents, single spaces; ``''`` for null. Other scripts pass through.
 
-    Signs are spelt out after lowercasing, so ``€`` leaves the capitals ``EUR``.
-    """
-    lowered = F.lower(text)
+def _normalize_any(text: Column) -> Column:
     # ``translate`` deletes the characters that have no counterpart, which here are the combining marks.
     plain = F.translate(
-        lowered, "".join(_SINGLE_SPELLINGS) + _COMBINING_MARKS, "".join(_SINGLE_SPELLINGS.values())
+        F.lower(text), "".join(_SINGLE_SPELLINGS) + _COMBINING_MARKS, "".join(_SINGLE_SPELLINGS.values())
     )
     for sign, spelling in PLAIN_SPELLINGS.items():
         if len(spelling) > 1:
             plain = F.replace(plain, F.lit(sign), F.lit(spelling))
-    return F.coalesce(squeeze_spaces(F.when(is_ascii(text), lowered).otherwise(plain)), F.lit(""))
+    return squeeze_spaces(plain)
+
+
+def _normalize_tidy_spanish(text: Column) -> Column:
+    bases = "".join(_SINGLE_SPELLINGS[letter.lower()] for letter in _SPANISH_LETTERS)
+    return F.trim(F.lower(F.when(is_ascii(text), text).otherwise(F.translate(text, _SPANISH_LETTERS, bases))))
+
+
+def normalize_text(text: Column) -> Column:
+    """Lower case, no accents, single spaces; ``''`` for null. Other scripts pass through.
+
+    Signs are spelt out after lowercasing, so ``€`` leaves the capitals ``EUR``.
+    """
+    # Most cells are ordinary Spanish with single spaces, for which a far cheaper expression gives the same.
+    untidy = text.rlike(f"[^ -~{_SPANISH_LETTERS}]") | text.contains("  ")
+    return F.coalesce(F.when(untidy, _normalize_any(text)).otherwise(_normalize_tidy_spanish(text)), F.lit(""))
 
 
 def normalize_wording(text: Column) -> Column:

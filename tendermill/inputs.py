@@ -8,6 +8,8 @@ from tendermill.operators.staging import stage_budgets, stage_lines
 from tendermill.operators.windows import kept_lines, replay_windows
 from tendermill.rules import DEFAULT_RULES, TenderRules
 from tendermill.sources.tables import read_table
+from tendermill.storage.scratch import output_folder, write_table
+from tendermill.storage.store import TenderStore
 
 
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,15 +22,21 @@ def staged_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_budgets(read_table(spark, data_dir, "tender_budgets"))
 
 
-def stored_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oldest stored document of every tender that has an id."""
+def stored_tenders(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The oldest document of every tender that has an id, from a loaded ``store`` or else from ``tender_store``."""
+    if store:
+        return TenderStore(spark, store).tenders()
     return distinct_tenders(read_table(spark, data_dir, "tender_store"))
 
 
 def replayed_runs(spark: SparkSession, data_dir: str, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
-    """Every snapshot's window and outcome when all are run in order from the feeds' saved states."""
+    """Every snapshot's window and outcome when all are run in order from the feeds' saved states.
+
+    The result is written out: knowing its size, Spark can join it to the lines without shuffling them.
+    """
     runs, states = read_table(spark, data_dir, "feed_snapshots"), read_table(spark, data_dir, "feed_states")
-    return replay_windows(runs, states, staged_lines(spark, data_dir), rules)
+    windows = replay_windows(runs, states, staged_lines(spark, data_dir), rules)
+    return write_table(windows, output_folder(spark, None, "windows"))
 
 
 def replayed_documents(spark: SparkSession, data_dir: str, rules: TenderRules = DEFAULT_RULES) -> DataFrame:

@@ -1,40 +1,45 @@
 """Market segments of buyers, by k-means on the kinds of products they tender."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tendermill.functions.tenders import product_descriptions, product_kind
+from tendermill.functions.text import has_text
 from tendermill.storage.scratch import materialize
 
 # Kinds grow with the data, so profiles are hashed into this many slots for clustering.
-_SLOTS = 512
+_SLOTS = 1 << 13
 
 
 def _profiles(tenders: DataFrame, min_entries: int) -> DataFrame:
-    """One row per buyer and kind, with the buyer's ``entries`` and the kind's ``share`` of them."""
-    entries = tenders.where(F.col("organism") != "").select(
+    """One row per buyer and kind, with the buyer's ``entries`` and the kind's ``count`` and ``share`` of them."""
+    entries = tenders.where(has_text("organism")).select(
         "organism", F.explode(product_descriptions(F.col("products"))).alias("description")
     )
     kinds = materialize(entries.groupBy("organism", product_kind(F.col("description")).alias("kind")).count())
     buyers = kinds.groupBy("organism").agg(F.sum("count").alias("entries")).where(F.col("entries") >= min_entries)
-    share = F.col("count") / F.col("entries")
-    return kinds.join(buyers, "organism").select("organism", "entries", "kind", share.alias("share"))
+    return kinds.join(buyers, "organism").withColumn("share", F.col("count") / F.col("entries"))
 
 
 def _vectors(profiles: DataFrame) -> DataFrame:
-    """Each buyer's profile as ``features``. Hashed signs keep distances unbiased where kinds share a slot."""
-    sign = F.when(F.xxhash64("kind") < 0, -1).otherwise(1)
-    # Decimals add up the same in any order, so equal profiles get identical vectors.
-    slots = profiles.groupBy("organism", F.pmod(F.hash("kind"), _SLOTS).alias("slot")).agg(
-        F.sum((sign * F.col("share")).cast("decimal(8,7)")).cast("double").alias("value")
+    """Each buyer's profile as the sparse vector ``features``."""
+    slots = profiles.groupBy("organism", "entries", F.pmod(F.hash("kind"), _SLOTS).alias("slot")).agg(
+        (F.sum("count") / F.col("entries")).alias("share")
     )
-    buyers = slots.groupBy("organism").agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("slots"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(_SLOTS - 1)), lambda slot: F.coalesce(F.try_element_at("slots", slot), F.lit(0.0))
+    filled = F.sort_array(F.collect_list(F.struct("slot", "share")))
+    # SQL has no constructor for sparse vectors, but it can parse their stored form without leaving the JVM.
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(_SLOTS).alias("size"),
+        filled["slot"].alias("indices"),
+        filled["share"].alias("values"),
     )
-    return buyers.select("organism", array_to_vector(dense).alias("features"))
+    as_json = F.to_json(F.struct(stored_form.alias("features")))
+    vector = F.from_json(as_json, StructType().add("features", VectorUDT()))["features"]
+    return slots.groupBy("organism").agg(vector.alias("features"))
 
 
 def _distances(members: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Queries that learn from everything before a ``cutoff`` date and predict what comes from then on."""
+"""Queries that learn from everything before a ``cutoff`` date and predict what comes from then on.
+
+Tenders come from the ``store`` that the load jobs fill if one is given, else from the ``tender_store`` table.
+"""
 
 from datetime import date
 
@@ -27,17 +30,17 @@ def _before(cutoff: date, column: str = "publish_date") -> Column:
 
 
 def predict_selected(
-    spark: SparkSession, data_dir: str, *, cutoff: date = TENDER_CUTOFF, output: str | None = None
+    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = TENDER_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Score how likely the team is to bid on each new tender. The model is saved in ``output`` for later batches."""
-    tenders = stored_tenders(spark, data_dir)
+    tenders = stored_tenders(spark, data_dir, store)
     model = SelectionModel.fit(tenders.where(_before(cutoff)), output_folder(spark, output, "selection-model"))
     return model.score(tenders.where(~_before(cutoff))).select("tender_id", "score", "selected")
 
 
-def estimate_missing_budget(spark: SparkSession, data_dir: str, *, cutoff: date = TENDER_CUTOFF) -> DataFrame:
+def estimate_missing_budget(spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = TENDER_CUTOFF) -> DataFrame:
     """Estimate undisclosed budgets. New priced tenders are estimated too, with ``known_budget`` as a check."""
-    tenders = stored_tenders(spark, data_dir)
+    tenders = stored_tenders(spark, data_dir, store)
     model = BudgetModel.fit(tenders.where(_before(cutoff)))
     undisclosed = F.coalesce("budget", F.lit(0)) == 0
     estimated = model.estimate(tenders.where(undisclosed | (is_priced() & ~_before(cutoff))))
@@ -53,21 +56,21 @@ def classify_product_segment(spark: SparkSession, data_dir: str, *, cutoff: date
     return predicted.select("snapshot_id", "sheet_row", "predicted_segment", "coded_segment")
 
 
-def segment_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_buyers(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Cluster buyers into eight market segments by the kinds of products they tender."""
-    return buyer_segments.segment_buyers(stored_tenders(spark, data_dir))
+    return buyer_segments.segment_buyers(stored_tenders(spark, data_dir, store))
 
 
-def recommend_buyer_products(spark: SparkSession, data_dir: str, *, cutoff: date = TENDER_CUTOFF) -> DataFrame:
+def recommend_buyer_products(spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = TENDER_CUTOFF) -> DataFrame:
     """The ten products that each buyer is most likely to tender for the first time."""
-    return recommend_products(stored_tenders(spark, data_dir).where(_before(cutoff)))
+    return recommend_products(stored_tenders(spark, data_dir, store).where(_before(cutoff)))
 
 
 def forecast_daily_tenders(
-    spark: SparkSession, data_dir: str, *, cutoff: date = FORECAST_CUTOFF, days: int = 28
+    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = FORECAST_CUTOFF, days: int = 28
 ) -> DataFrame:
     """Forecast each region's daily publications, next to the ``actual`` numbers so far."""
-    daily = materialize(daily_publications(stored_tenders(spark, data_dir)))
+    daily = materialize(daily_publications(stored_tenders(spark, data_dir, store)))
     actuals = daily.withColumnsRenamed({"day": "forecast_date", "tenders": "actual"})
     forecasts = forecast_publications(daily, cutoff, days)
     return forecasts.join(actuals, ["region_name", "forecast_date"], "left").fillna(0, "actual")

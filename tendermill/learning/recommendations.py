@@ -1,20 +1,24 @@
 """Products that a buyer is likely to tender for the first time.
 
-A tender's topic is the kind of its first product. A product scores for a buyer by how often the buyer tenders
-each topic, times how many of that topic's buyers include the product. Only a topic's leading products are
-scored; overall popularity then ranks all the rest, so every buyer's list is filled as far as products exist.
+Tenders are sorted into topics. A product scores for a buyer by how often the buyer tenders each topic, times
+the share of that topic's buyers who include the product. Only a topic's leading products are scored; overall
+popularity ranks all the rest after them, so every buyer's list is filled as far as products exist.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendermill.functions.aggregates import heaviest
 from tendermill.functions.tenders import product_descriptions, product_kind
 from tendermill.functions.text import has_text
 from tendermill.scaling.ordering import OrderedGroups
 from tendermill.storage.scratch import materialize
 
 _PAIR = ["organism", "description"]
-_SCORED_PER_PICK = 6
+_SCORED_PER_PICK = 3
+# Added to a topic's buyers, so that a topic with very few doesn't promote whatever they happened to list.
+_PRIOR_BUYERS = 10
+_RANKS_PER_ROW = 1000
 
 
 def _top(rows: DataFrame, key: str, score: str, limit: int) -> DataFrame:
@@ -24,39 +28,57 @@ def _top(rows: DataFrame, key: str, score: str, limit: int) -> DataFrame:
 
 
 def _purchases(tenders: DataFrame) -> DataFrame:
-    """One row per buyer, topic and product; ``led`` counts the tenders in which the product came first."""
-    lists = tenders.where(has_text("organism")).select("organism", product_descriptions(F.col("products")).alias("list"))
+    """Entries counted by buyer, product and ``lead``, the kind of their tender's first product."""
+    described = product_descriptions(F.col("products")).alias("described")
+    lists = tenders.where(has_text("organism")).select("organism", described)
     entries = lists.select(
-        "organism", product_kind(F.get("list", 0)).alias("topic"), F.posexplode("list").alias("position", "description")
+        "organism",
+        product_kind(F.get("described", 0)).alias("lead"),
+        F.posexplode("described").alias("position", "description"),
     )
-    return entries.groupBy(*_PAIR, "topic").agg(F.count_if(F.col("position") == 0).alias("led"))
+    first = F.col("position") == 0
+    return entries.groupBy(*_PAIR, "lead").agg(F.count_if(first).alias("led"), F.count_if(~first).alias("followed"))
+
+
+def _with_topic(purchases: DataFrame) -> DataFrame:
+    """Add ``topic``: the kind that most often follows the lead, which merges related leads into one topic."""
+    follower = product_kind(F.col("description")).alias("kind")
+    followers = purchases.groupBy("lead", follower).agg(F.sum("followed").alias("followed"))
+    return purchases.join(followers.groupBy("lead").agg(heaviest("kind", "followed").alias("topic")), "lead")
 
 
 def _topic_offers(purchases: DataFrame, picks: int) -> DataFrame:
     """A positive ``score`` for each buyer and the leading products of its topics."""
     interests = purchases.groupBy("organism", "topic").agg(F.sum("led").alias("tenders"))
     audiences = interests.groupBy("topic").agg(F.count("*").alias("audience"))
-    demand = purchases.groupBy("topic", "description").agg(F.count("*").alias("buyers"))
+    demand = purchases.groupBy("topic", "description").agg(F.count_distinct("organism").alias("buyers"))
     leading = _top(demand, "topic", "buyers", picks * _SCORED_PER_PICK).join(audiences, "topic")
-    # Enlarging the audience keeps a topic with few buyers from promoting whatever they happened to list.
-    chance = F.col("buyers") / (F.col("audience") + 10)
-    return interests.join(leading, "topic").groupBy(*_PAIR).agg(F.sum(F.col("tenders") * chance).alias("score"))
+    score = F.sum(F.col("tenders") * F.col("buyers") / (F.col("audience") + _PRIOR_BUYERS))
+    return interests.join(leading, "topic").groupBy(*_PAIR).agg(score.alias("score"))
 
 
-def _popular_offers(owned: DataFrame, picks: int) -> DataFrame:
-    """A negative ``score`` for enough of the most popular products that ``picks`` of them are new to the buyer."""
+def _popular_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:
+    """A negative ``score`` for each buyer in ``depths`` and the ``depth`` products that most buyers have."""
     popularity = owned.groupBy("description").agg((-F.count("*")).alias("fewer_buyers"))
     ranking = OrderedGroups.of(popularity, [], ["fewer_buyers", "description"]).with_row_number("rank").rows
-    depths = owned.groupBy("organism").count()
-    wanted = depths.select("organism", F.explode(F.sequence(F.lit(1), F.col("count") + picks)).alias("rank"))
+    # A buyer that has nearly everything needs a deep list, so its ranks are dealt out to many tasks.
+    starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
+    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "depth"))
+    wanted = starts.repartition("organism", "start").select("organism", F.explode(ranks).alias("rank"))
     return wanted.join(ranking, "rank").select(*_PAIR, (-F.col("rank")).cast("double").alias("score"))
 
 
 def recommend_products(tenders: DataFrame, picks: int = 10) -> DataFrame:
     """For each buyer in the tenders, the best ``picks`` products that others have tendered and it has not."""
-    purchases = materialize(_purchases(tenders))
-    owned = materialize(purchases.select(*_PAIR).distinct())
-    offers = _topic_offers(purchases, picks).union(_popular_offers(owned, picks))
-    new = offers.groupBy(*_PAIR).agg(F.max("score").alias("score")).join(owned, _PAIR, "left_anti")
-    best = _top(new, "organism", "score", picks)
+    purchases = materialize(_with_topic(materialize(_purchases(tenders))))
+    owned = purchases.select(*_PAIR).distinct()
+    scored = _topic_offers(purchases, picks).join(owned, _PAIR, "left_anti")
+    scored = materialize(_top(scored, "organism", "score", picks))
+
+    # Among as many products as a buyer has plus ``picks`` more, at least ``picks`` are new to it.
+    depths = owned.groupBy("organism").agg((F.count("*") + picks).alias("depth"))
+    unfilled = depths.join(scored.where(F.col("place") == picks), "organism", "left_anti")
+    fillers = _popular_offers(owned, unfilled).join(owned.union(scored.select(*_PAIR)), _PAIR, "left_anti")
+
+    best = _top(scored.drop("place").unionByName(fillers), "organism", "score", picks)
     return best.select("organism", F.col("place").cast("bigint").alias("pick_no"), "description")

@@ -26,19 +26,29 @@ PACK_UNITS = {
 }
 # Spanish articles and prepositions that don't tell goods apart. "con" and "sin" do, so they are not here.
 FILLER_WORDS = ("a", "al", "de", "del", "el", "en", "la", "las", "los", "para", "por", "y")
+# Spanish words that belong to a number, such as a size, grade or duration, by the side on which they stand.
+WORDS_BEFORE_NUMBER = ("aro", "calibre", "codigo", "etapa", "modelo", "ndeg", "no", "o", "ref", "tope", "x")
+WORDS_AFTER_NUMBER = ("categoria", "cuerpos", "dias", "eur", "hojas", "horas", "meses", "pulgadas", "unidades")
+
+
+def _allowing_a_slip(word: str) -> str:
+    """A pattern for the word with at most one letter replaced, left out or added."""
+    slips = (f"{word[:at]}[a-z]?{word[at]}?{word[at + 1 :]}" for at in range(len(word)))
+    return rf"\b(?:{'|'.join(slips)})"
+
 
 _SENTENCE_BREAK = r"\. (?=\D)"
-_BRAND = r"\bmarca ([^,.;]+)"
+_BRAND = rf"(?:\bmarca|, {_allowing_a_slip('marca')}) ([^,.;]+)"
 _PACK_CONTENT = rf"(?<![\w.,])(\d+(?:[.,]\d+)?) ?({'|'.join(PACK_UNITS)})(?![\w/])"
-_PACK_COUNT = r"\b(?:pack|caja|bolsa|juego|set) (?:x|de) ?(\d{1,9})\b"
+_PACK_COUNT = r"\b(?:pack|caja|juego|set) (?:x|de) ?(\d{1,9})\b"
 _OFFER_DETAILS = "|".join(
     [
         _BRAND,
         _PACK_COUNT,
-        r"\btalla \w+",
-        r"\b(?:ref\.?|no|ndeg|tope|o) ?(?=\d)",
+        r"\btallas? [\w-]+",
+        rf"\b(?:{'|'.join(WORDS_BEFORE_NUMBER)})\.? ?(?=\d)",
         # Any other number, with its further dimensions and its unit.
-        r"\d\S*(?: x \d\S*)*(?: (?:[a-z]{1,2}\d?(?:/\w+)?|eur|hojas|horas|meses)\b)?",
+        rf"\d\S*(?: x \d\S*)*+(?: (?:[a-z]{{1,2}}\d?(?:/\w+)?|{'|'.join(WORDS_AFTER_NUMBER)})\b)?",
     ]
 )
 

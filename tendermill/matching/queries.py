@@ -1,4 +1,7 @@
-"""Queries that connect what comparing ids and exact texts cannot."""
+"""Queries that connect what comparing ids and exact texts cannot.
+
+Tenders come from the ``store`` that the load jobs fill if one is given, else from the ``tender_store`` table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,26 +9,26 @@ from tendermill.inputs import stored_tenders
 from tendermill.matching import buyers, catalogue, precedents, reissues, typos
 
 
-def resolve_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_buyers(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Give each buyer one name, recognizing its different names by the buying units they share."""
-    return buyers.resolve_buyers(stored_tenders(spark, data_dir))
+    return buyers.resolve_buyers(stored_tenders(spark, data_dir, store))
 
 
-def reissue_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def reissue_chains(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Trace the calls that a buyer issued again under new ids, and number the attempts."""
-    return reissues.reissue_chains(stored_tenders(spark, data_dir))
+    return reissues.reissue_chains(stored_tenders(spark, data_dir, store))
 
 
-def product_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_variant_groups(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Group product descriptions that differ by typing slips, and pick each group's usual spelling."""
-    return typos.variant_groups(stored_tenders(spark, data_dir))
+    return typos.variant_groups(stored_tenders(spark, data_dir, store))
 
 
-def match_equivalent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_equivalent_products(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Map every description to a catalogue product, whatever its wording, brand and pack size."""
-    return catalogue.product_catalogue(stored_tenders(spark, data_dir))
+    return catalogue.product_catalogue(stored_tenders(spark, data_dir, store))
 
 
-def similar_past_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_past_tenders(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """For each tender, an earlier one with nearly the same products, whose bid could be reused."""
-    return precedents.find_precedents(stored_tenders(spark, data_dir))
+    return precedents.find_precedents(stored_tenders(spark, data_dir, store))

@@ -1,6 +1,6 @@
 """Checks on the exports themselves, before any window or category is applied."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.cells import is_missing_marker
@@ -37,11 +37,14 @@ def reconcile_budgets(lines: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def header_conflicts(lines: DataFrame) -> DataFrame:
     """The header fields on which the lines of one listed tender disagree, after normalizing."""
-    # Nearly all lines of a tender repeat one header, so they collapse before any text is normalized.
+    # Nearly all lines of a tender repeat one header. They collapse before the shuffle, the window sees only one
+    # sheet's distinct spellings of it, and a tender with a single spelling is never normalized.
     spellings = (
         lines.dropna(subset=["tender_id"])
         .groupBy(*LISTING_KEY, *HEADER_FIELDS)
         .agg(F.count("*").alias("lines"), F.min("sheet_row").alias("first_row"))
+        .withColumn("spellings", F.count("*").over(Window.partitionBy(*LISTING_KEY)))
+        .where(F.col("spellings") > 1)
     )
     as_text = [F.col(name).cast("string") for name in HEADER_FIELDS]
     values = (

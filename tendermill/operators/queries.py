@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.cells import parse_amount, parse_timestamp
 from tendermill.inputs import replayed_runs, staged_budgets, staged_lines
 from tendermill.operators import dedup, documents, lines, staging, windows
-from tendermill.operators.transliteration import transliterate
+from tendermill.operators.transliteration import transliterate_text_columns
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
 from tendermill.schema import LISTING_KEY
 from tendermill.sources.tables import read_table
@@ -72,7 +72,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five text columns of every line normalized and then reduced to ASCII, whatever their script."""
-    return transliterate(normalize_text(spark, data_dir), list(staging.TEXT_NORMALIZERS))
+    return transliterate_text_columns(staged_lines(spark, data_dir).select(*_LINE_KEY, *staging.TEXT_NORMALIZERS))
 
 
 def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:

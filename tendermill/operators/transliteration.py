@@ -1,6 +1,6 @@
 """Pure ASCII for text in any script.
 
-Spark finds the distinct characters that normalizing leaves. Each is spelt once, by the ICU library that ships
+Spark finds the distinct non-ASCII characters of the texts. Each is spelt once, by the ICU library that ships
 with Spark, and the resulting table is applied to every row. Unicode bounds the table, whatever the data's size.
 """
 
@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.functions.text import is_ascii, squeeze_spaces
+from tendermill.functions.text import is_ascii, normalize_text, squeeze_spaces
+from tendermill.operators.staging import TEXT_NORMALIZERS, normalize_text_columns
 
 _ICU_RULES = "NFKC; Any-Latin; Latin-ASCII; Lower"
 
@@ -50,9 +51,20 @@ def _respell(text: Column, spellings: Mapping[int, str]) -> Column:
     return F.coalesce(squeeze_spaces(translate(F.when(~is_ascii(text), text))), text)
 
 
-def transliterate(normalized: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Reduce normalized text columns to ASCII: ``ωλ`` becomes ``ol`` and ``精工`` becomes ``jing gong``."""
-    foreign = F.regexp_extract_all(F.concat_ws(" ", *columns), F.lit(r"[^\x00-\x7f]"), 0)
-    found = normalized.select(F.explode(foreign)).distinct().collect()
-    spellings = ascii_spellings(normalized.sparkSession, sorted(character for (character,) in found))
-    return normalized.withColumns({name: _respell(F.col(name), spellings) for name in columns})
+def _characters_to_spell(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Every non-ASCII character that normalizing the columns can leave.
+
+    Latin-1 is taken for granted, so the search finds nothing in nearly all rows and needs no normalizing.
+    """
+    beyond_latin_1 = F.regexp_extract_all(F.concat_ws("", *columns), F.lit(r"[^\x00-\xff]"), 0)
+    found = [character for (character,) in rows.select(F.explode(beyond_latin_1)).distinct().collect()]
+    normalized = rows.sparkSession.range(1).select(normalize_text(F.lit(" ".join(found)))).first()[0]
+    characters = {*map(chr, range(0x100)), *normalized, "\N{GREEK SMALL LETTER FINAL SIGMA}"}
+    return sorted(character for character in characters if not character.isascii())
+
+
+def transliterate_text_columns(rows: DataFrame) -> DataFrame:
+    """Normalize the text columns and reduce them to ASCII: ``Ωλ`` becomes ``ol`` and ``精工`` ``jing gong``."""
+    columns = [name for name in rows.columns if name in TEXT_NORMALIZERS]
+    spellings = ascii_spellings(rows.sparkSession, _characters_to_spell(rows, columns))
+    return normalize_text_columns(rows).withColumns({name: _respell(F.col(name), spellings) for name in columns})

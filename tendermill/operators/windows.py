@@ -21,9 +21,14 @@ from tendermill.storage.scratch import materialize
 _RUN = ["snapshot_id", "feed_id", "started_at"]
 
 
-def is_due() -> Column:
+def _never_null(condition: Column) -> Column:
+    """Keeps Spark from inferring a not-null filter, which would parse every line's date before a join as well."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def _is_due() -> Column:
     """Whether a line joined to its run was published inside the run's window."""
-    return in_window(F.col("publish_date"), F.col("from_date"), F.col("to_date"))
+    return _never_null(in_window(F.col("publish_date"), F.col("from_date"), F.col("to_date")))
 
 
 def read_states(states: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def initial_windows(runs: DataFrame, states: DataFrame) -> DataFrame:
 def with_due_lines(windows: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the number of the snapshot's lines that were published inside its window, whatever their id."""
     publications = lines.groupBy("snapshot_id", "publish_date").count()
-    due = F.sum(F.when(is_due(), F.col("count")).otherwise(0))
+    due = F.sum(F.when(_is_due(), F.col("count")).otherwise(0))
     return windows.join(publications, "snapshot_id", "left").groupBy(*windows.columns).agg(due.alias("due_lines"))
 
 
@@ -74,11 +79,10 @@ def _tenders_by_day(runs: DataFrame, lines: DataFrame, rules: TenderRules) -> Da
 
     A window's end is known in advance, so this is all that the lines contribute to any choice of its start.
     """
-    publications = of_categories(lines, rules.categories).select("snapshot_id", "tender_id", "publish_date")
     return (
-        publications.distinct()
+        of_categories(lines, rules.categories)
         .join(runs.select(*_RUN), "snapshot_id")
-        .where(F.col("publish_date") <= midnight(day_of("started_at")))
+        .where(_never_null(F.col("publish_date") <= midnight(day_of("started_at"))))
         .groupBy(*_RUN, "tender_id")
         .agg(day_of(F.max("publish_date")).alias("publish_day"))
         .groupBy(*_RUN, "publish_day")
@@ -141,5 +145,5 @@ def replay_windows(
 def kept_lines(lines: DataFrame, windows: DataFrame, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
     """The eligible lines inside their own run's window, with the run's ``started_at``."""
     bounds = windows.select("snapshot_id", "started_at", "from_date", "to_date")
-    due = of_categories(lines, rules.categories).join(bounds, "snapshot_id").where(is_due())
+    due = of_categories(lines, rules.categories).join(bounds, "snapshot_id").where(_is_due())
     return due.drop("from_date", "to_date")

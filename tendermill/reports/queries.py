@@ -1,4 +1,7 @@
-"""Queries for the bid team. Each counts a stored tender once, by its oldest document."""
+"""Queries for the bid team. Each counts a stored tender once, by its oldest document.
+
+Tenders come from the ``store`` that the load jobs fill if one is given, else from the ``tender_store`` table.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -14,54 +17,54 @@ QUEUE_MOMENT = datetime(2026, 5, 29, 9, 0)
 SEARCH_TERMS = ("Arroz", "AZÚCAR", "lentejas", "Harina de arroz")
 
 
-def open_tender_queue(spark: SparkSession, data_dir: str, *, moment: datetime = QUEUE_MOMENT) -> DataFrame:
+def open_tender_queue(spark: SparkSession, data_dir: str, *, store: str | None = None, moment: datetime = QUEUE_MOMENT) -> DataFrame:
     """The work list: open tenders of manageable size that nobody has looked at, most urgent first."""
-    return worklists.open_queue(stored_tenders(spark, data_dir), moment)
+    return worklists.open_queue(stored_tenders(spark, data_dir, store), moment)
 
 
-def search_tenders(spark: SparkSession, data_dir: str, *, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
+def search_tenders(spark: SparkSession, data_dir: str, *, store: str | None = None, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
     """The tenders that ask for a supplier's goods, scored by the share of their products that match."""
-    return worklists.search(stored_tenders(spark, data_dir), terms)
+    return worklists.search(stored_tenders(spark, data_dir, store), terms)
 
 
-def budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_rollup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Tenders, selections and budgets by region and month, with subtotals for each currency."""
-    return market.budget_rollup(stored_tenders(spark, data_dir))
+    return market.budget_rollup(stored_tenders(spark, data_dir, store))
 
 
-def top_buyers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_buyers_by_region(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """The ten buyers with the largest budgets in each region, with their market share."""
-    return market.top_buyers(stored_tenders(spark, data_dir))
+    return market.top_buyers(stored_tenders(spark, data_dir, store))
 
 
-def open_tenders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_tenders_per_day(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """How many tenders opened, closed and were open in each region on every day."""
-    return market.open_tenders_per_day(stored_tenders(spark, data_dir))
+    return market.open_tenders_per_day(stored_tenders(spark, data_dir, store))
 
 
-def bidding_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def bidding_period_stats(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """How much time each buyer leaves for bids, and how often it gives short notice."""
-    return market.bidding_periods(stored_tenders(spark, data_dir))
+    return market.bidding_periods(stored_tenders(spark, data_dir, store))
 
 
-def product_demand_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_demand_monthly(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Monthly demand for every product and unit, next to the month before."""
-    return products.monthly_demand(stored_tenders(spark, data_dir))
+    return products.monthly_demand(stored_tenders(spark, data_dir, store))
 
 
-def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_price_outliers(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Unit prices of single-product tenders, flagging those tenfold off their product's median."""
-    return products.unit_prices(stored_tenders(spark, data_dir))
+    return products.unit_prices(stored_tenders(spark, data_dir, store))
 
 
-def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def repurchase_intervals(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """The products that each buyer tenders again and again, and when the next call is due."""
-    return products.repurchase_intervals(stored_tenders(spark, data_dir))
+    return products.repurchase_intervals(stored_tenders(spark, data_dir, store))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """The bundles of two to four products that buyers often ask for together."""
-    return bundles.frequent_bundles(stored_tenders(spark, data_dir))
+    return bundles.frequent_bundles(stored_tenders(spark, data_dir, store))
 
 
 def approx_distinct_tenders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -70,9 +73,9 @@ def approx_distinct_tenders(spark: SparkSession, data_dir: str, *, output: str |
     return estimates.distinct_counts(write_table(summaries, output_folder(spark, output, "daily-summaries")))
 
 
-def approx_budget_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_budget_quantiles(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Estimated typical and large budgets for every region and currency."""
-    return estimates.budget_quantiles(stored_tenders(spark, data_dir))
+    return estimates.budget_quantiles(stored_tenders(spark, data_dir, store))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,12 @@ class DateWindow:
     from_date: date
     to_date: date
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """A window written as two ISO dates with a slash between them."""
+        from_date, to_date = map(date.fromisoformat, text.split("/"))
+        return cls(from_date, to_date)
+
 
 DEFAULT_RULES = TenderRules()
 

@@ -29,6 +29,7 @@ class CommittedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self.spark = spark
+        self.path = path
         self._schema = schema
         self._partition_by = list(partition_by)
         self._data = Folder(spark, f"{path}/data")

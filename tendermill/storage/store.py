@@ -60,6 +60,15 @@ class TenderStore:
         """Every stored document with its ``record_id`` if it was adopted, or the run that supplied it."""
         return self.read().select(*DOCUMENT_COLUMNS, "record_id", "snapshot_id")
 
+    def tenders(self) -> DataFrame:
+        """The oldest document of every tender that has an id. A store free of duplicates needs no shuffle."""
+        head = self.table.head()
+        if head.number == 0 and self._initial is None:
+            raise FileNotFoundError(f"nothing has been stored at {self.table.path}")
+        named = self._content(head).where(F.col("tender_id").isNotNull())
+        oldest = named if head.notes.get("unique") else keep_first(named, ["tender_id"], AGE_ORDER)
+        return oldest.select(*DOCUMENT_COLUMNS)
+
     def initialize(self) -> None:
         """Copy the adopted collection into the store as it is, unless the store has been written before."""
         base = self.table.head()

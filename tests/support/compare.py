@@ -1,10 +1,12 @@
 """Comparing Spark results with each other and with DuckDB's."""
 
 import math
+from collections.abc import Callable, Iterable
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tendermill.schema import TABLE_SCHEMAS
 from tendermill.statements import statement
@@ -23,6 +25,12 @@ def expected_rows(data_dir: str, name: str) -> list[dict]:
     return run_sql(data_dir, statement(name))
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column expression makes of each text."""
+    cells = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())})).coalesce(1)
+    return dict(cells.select("text", expression(cells["text"])).collect())
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
@@ -30,7 +38,7 @@ def rows_of(frame: DataFrame) -> list[dict]:
 def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all of them, as tuples in ascending order with nulls first."""
     chosen = frame.select(*columns) if columns else frame
-    return [tuple(row) for row in chosen.sort(*chosen.columns).collect()]
+    return [tuple(row) for row in chosen.sort(*range(1, len(chosen.columns) + 1)).collect()]
 
 
 def _without_floats(value: Any) -> Any:
