@@ -42,6 +42,8 @@ def _attribute(attributes: str, wanted: str) -> str:
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """``(kind, name, content)`` for each text, opening tag, closing tag and comment of a page."""
+    # Eight digits are already beyond Unicode, and thousands would make ``html.unescape`` raise.
+    page = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", re.sub(r"\r\n?", "\n", page))
     position = 0
     while markup := _MARKUP.search(page, position):
         yield "text", "", page[position : markup.start()]
@@ -64,7 +66,7 @@ def find_onclick(page: str, label: str) -> str | None:
     """The ``onclick`` of the first button whose first direct text node is the label; see ``button_onclick``."""
     open_elements: list[str] = []
     candidate, text = None, ""
-    for kind, name, content in _tokens(re.sub(r"\r\n?", "\n", page)):
+    for kind, name, content in _tokens(page):
         if kind == "text":
             if candidate is not None and open_elements[-1:] == ["button"] and "template" not in open_elements:
                 text += html.unescape(content)

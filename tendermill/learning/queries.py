@@ -30,7 +30,12 @@ def _before(cutoff: date, column: str = "publish_date") -> Column:
 
 
 def predict_selected(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = TENDER_CUTOFF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    cutoff: date = TENDER_CUTOFF,
+    output: str | None = None,
 ) -> DataFrame:
     """Score how likely the team is to bid on each new tender. The model is saved in ``output`` for later batches."""
     tenders = stored_tenders(spark, data_dir, store)
@@ -38,7 +43,9 @@ def predict_selected(
     return model.score(tenders.where(~_before(cutoff))).select("tender_id", "score", "selected")
 
 
-def estimate_missing_budget(spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = TENDER_CUTOFF) -> DataFrame:
+def estimate_missing_budget(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = TENDER_CUTOFF
+) -> DataFrame:
     """Estimate undisclosed budgets. New priced tenders are estimated too, with ``known_budget`` as a check."""
     tenders = stored_tenders(spark, data_dir, store)
     model = BudgetModel.fit(tenders.where(_before(cutoff)))
@@ -61,7 +68,9 @@ def segment_buyers(spark: SparkSession, data_dir: str, *, store: str | None = No
     return buyer_segments.segment_buyers(stored_tenders(spark, data_dir, store))
 
 
-def recommend_buyer_products(spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = TENDER_CUTOFF) -> DataFrame:
+def recommend_buyer_products(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = TENDER_CUTOFF
+) -> DataFrame:
     """The ten products that each buyer is most likely to tender for the first time."""
     return recommend_products(stored_tenders(spark, data_dir, store).where(_before(cutoff)))
 

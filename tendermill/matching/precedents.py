@@ -118,7 +118,8 @@ def _similar_earlier_sets(sets: DataFrame, threshold: Fraction, min_products: in
     remaining = (
         leads.join(settled, "tender_id", "left_anti")
         .join(partners, shape)
-        .where((F.col("partner_date") < F.col("publish_date")) & (F.col("precedent_id") != F.col("earliest.precedent_id")))
+        .where(F.col("partner_date") < F.col("publish_date"))
+        .where(F.col("precedent_id") != F.col("earliest.precedent_id"))
     )
     return settled.unionByName(_best_precedents(remaining, sets, threshold))
 

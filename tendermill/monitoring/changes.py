@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.dedup import distinct_tenders
-from tendermill.operators.documents import nest_documents
+from tendermill.operators.documents import document_headers
 from tendermill.operators.lines import of_categories
 from tendermill.operators.windows import in_run_order
 from tendermill.rules import DEFAULT_RULES, TenderRules
@@ -77,7 +77,7 @@ def version_history(
     """Every version of each eligible tender's header, with the period in which its feed showed it."""
     key = ["feed_id", "tender_id"]
     dated = of_categories(lines, rules.categories).where(F.col("publish_date").isNotNull())
-    headers = nest_documents(dated, budgets, rules).select(*LISTING_KEY, F.struct(*VERSIONED_FIELDS).alias("header"))
+    headers = document_headers(dated, budgets).select(*LISTING_KEY, F.struct(*VERSIONED_FIELDS).alias("header"))
 
     begins = ~F.col("header").eqNullSafe(F.col("previous.header"))
     sightings = (

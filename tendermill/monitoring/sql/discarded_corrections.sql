@@ -1,6 +1,7 @@
 WITH yielded AS (${replayed_documents}),
 latest AS (
-    SELECT * FROM yielded QUALIFY row_number() OVER (PARTITION BY tender_id ORDER BY started_at DESC, snapshot_id DESC) = 1
+    SELECT * FROM yielded
+        QUALIFY row_number() OVER (PARTITION BY tender_id ORDER BY started_at DESC, snapshot_id DESC) = 1
 )
 SELECT
     tender_id,

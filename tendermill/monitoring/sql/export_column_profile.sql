@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT started_at::DATE AS run_date, column_name, cell, cell IN (${missing_markers}) AS is_marker
-    FROM (FROM tender_lines UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (snapshot_id, sheet_row)))))
+    FROM (FROM tender_lines
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (snapshot_id, sheet_row)))))
     LEFT JOIN feed_snapshots USING (snapshot_id)
 )
 SELECT

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT snapshot_id, tender_id, sheet_row,
         unnest(['tender_name', 'organism', 'region_name', 'publish_date', 'close_date']) AS field_name,
-        unnest([plain.tender_name, plain.organism, plain.region_name, publish_date::VARCHAR, close_date::VARCHAR]) AS cell
+        unnest([plain.tender_name, plain.organism, plain.region_name,
+            publish_date::VARCHAR, close_date::VARCHAR]) AS cell
     FROM (${stage_lines}) JOIN (${normalize_text}) AS plain USING (snapshot_id, sheet_row)
     WHERE tender_id IS NOT NULL
 ),

@@ -3,7 +3,8 @@ SELECT
     surplus.tender_id,
     kept.record_id AS kept_record_id,
     surplus.selected IS TRUE AND kept.selected IS NOT TRUE AS selection_lost,
-    coalesce(surplus.control_lic_obs, '') <> '' AND surplus.control_lic_obs IS DISTINCT FROM kept.control_lic_obs AS note_lost,
+    coalesce(surplus.control_lic_obs, '') <> ''
+        AND surplus.control_lic_obs IS DISTINCT FROM kept.control_lic_obs AS note_lost,
     surplus.control_lic_obs
 FROM tender_store AS surplus
 JOIN (${dedup_keep_oldest}) AS kept ON kept.tender_id IS NOT DISTINCT FROM surplus.tender_id

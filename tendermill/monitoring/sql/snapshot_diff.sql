@@ -1,6 +1,7 @@
 -- Compares the sorted lines themselves, not fingerprints of them.
 WITH pairs AS (
-    SELECT feed_id, snapshot_id, lag(snapshot_id) OVER (PARTITION BY feed_id ORDER BY started_at, snapshot_id) AS previous_snapshot_id
+    SELECT feed_id, snapshot_id, lag(snapshot_id)
+        OVER (PARTITION BY feed_id ORDER BY started_at, snapshot_id) AS previous_snapshot_id
     FROM feed_snapshots SEMI JOIN tender_lines USING (snapshot_id)
     QUALIFY previous_snapshot_id IS NOT NULL
 ),
@@ -15,7 +16,8 @@ earlier AS (SELECT pairs.*, tender_id, lines FROM pairs JOIN listings ON listed_
 later AS (SELECT pairs.*, tender_id, lines FROM pairs JOIN listings ON listed_in = snapshot_id)
 SELECT
     snapshot_id, tender_id, feed_id, previous_snapshot_id,
-    CASE WHEN earlier.lines IS NULL THEN 'added' WHEN later.lines IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    CASE WHEN earlier.lines IS NULL THEN 'added' WHEN later.lines IS NULL THEN 'removed'
+        ELSE 'changed' END AS change_kind,
     coalesce(len(earlier.lines), 0) AS lines_before,
     coalesce(len(later.lines), 0) AS lines_after
 FROM earlier FULL JOIN later USING (feed_id, snapshot_id, previous_snapshot_id, tender_id)

@@ -10,7 +10,8 @@ compared AS (
     FROM sightings
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY feed_id, tender_id ORDER BY started_at, snapshot_id) AS version_no
+    SELECT *, count(*) FILTER (begins)
+        OVER (PARTITION BY feed_id, tender_id ORDER BY started_at, snapshot_id) AS version_no
     FROM compared
 ),
 versions AS (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.aggregates import first_non_null
 from tendermill.functions.tenders import detail_link
-from tendermill.operators.lines import eligible_lines, with_oversize_flag
+from tendermill.operators.lines import count_products, eligible_lines, with_oversize_flag
 from tendermill.operators.staging import TEXT_NORMALIZERS, normalize_text_columns
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
 from tendermill.schema import DOCUMENT_COLUMNS, LISTING_KEY
@@ -68,9 +68,31 @@ def with_link(tenders: DataFrame, prefix: str = DEFAULT_RULES.link_prefix) -> Da
     return tenders.withColumn("link", detail_link(F.col("tender_id"), prefix))
 
 
+def _priced_listings(
+    lines: DataFrame, budgets: DataFrame, *aggregates: Column, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per listed tender with its normalized header, its budget and further aggregates of its lines.
+
+    Lines and budgets are each reduced to one row per tender before they meet. So each is shuffled once, the
+    join can't be skewed, and header text is normalized per tender instead of per line.
+    """
+    listings = lines.groupBy(*LISTING_KEY).agg(
+        *(F.min_by(name, "sheet_row").alias(name) for name in (*_FROM_FIRST_LINE, *carry)),
+        first_non_null("close_date", F.col("sheet_row")),
+        *aggregates,
+    )
+    priced = listings.join(budgets.groupBy(*LISTING_KEY).agg(*budget_aggregates()), LISTING_KEY, "left")
+    return normalize_text_columns(priced.fillna(0, "budget"))
+
+
+def document_headers(lines: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The header fields, budget and ``prod_count`` of ``nest_documents``, without gathering any lines."""
+    return _priced_listings(lines, budgets).join(count_products(lines), LISTING_KEY)
+
+
 def _normalized_product(line: Column) -> Column:
-    fields = (TEXT_NORMALIZERS.get(name, lambda same: same)(line[name]).alias(name) for name in _PRODUCT_FIELDS)
-    return F.struct(*fields)
+    description, unit = (TEXT_NORMALIZERS[name](line[name]).alias(name) for name in ("description", "unit"))
+    return F.struct(description, line["qty"].alias("qty"), unit)
 
 
 def nest_documents(
@@ -78,32 +100,18 @@ def nest_documents(
 ) -> DataFrame:
     """The documents of staged lines that have already been selected. ``carry`` names per-snapshot columns to keep.
 
-    The result equals ``enrich_lines`` followed by the single steps above, but lines and budgets are each
-    reduced to one row per tender before they meet. So each is shuffled once, the join can't be skewed, and
-    header text is normalized per document instead of per line.
+    The result equals ``enrich_lines`` followed by the single steps above, at a fraction of their shuffling.
     """
-    listings = lines.groupBy(*LISTING_KEY).agg(
-        F.min_by(F.struct(*_FROM_FIRST_LINE, *carry), "sheet_row").alias("first_line"),
-        first_non_null("close_date", F.col("sheet_row")),
-        F.sort_array(F.collect_list(F.struct("sheet_row", *_PRODUCT_FIELDS))).alias("lines"),
-    )
-    priced = listings.join(budgets.groupBy(*LISTING_KEY).agg(*budget_aggregates()), LISTING_KEY, "left")
+    in_order = F.sort_array(F.collect_list(F.struct("sheet_row", *_PRODUCT_FIELDS)))
+    listings = _priced_listings(lines, budgets, in_order.alias("lines"), carry=carry)
 
     # A tender with several budget records lists each product once for every record.
     repeats = F.coalesce("budget_rows", F.lit(1)).cast("int")
     products = F.flatten(F.transform("lines", lambda line: F.array_repeat(_normalized_product(line), repeats)))
-    descriptions = F.array_distinct(F.array_compact(F.col("lines")["description"]))
-    tenders = priced.select(
-        *LISTING_KEY,
-        "first_line.*",
-        "close_date",
-        F.array_size(descriptions).cast("bigint").alias("prod_count"),
-        F.coalesce("budget", F.lit(0)).alias("budget"),
-        "currency",
-        products.alias("products"),
-    )
-    flagged = with_oversize_flag(normalize_text_columns(tenders), rules.product_limit)
-    finished = with_link(with_review_defaults(flagged), rules.link_prefix)
+    descriptions = F.array_distinct(F.array_compact("lines.description"))
+    tenders = listings.withColumns({"products": products, "prod_count": F.array_size(descriptions).cast("bigint")})
+
+    finished = with_link(with_review_defaults(with_oversize_flag(tenders, rules.product_limit)), rules.link_prefix)
     return finished.select("snapshot_id", *DOCUMENT_COLUMNS, *carry)
 
 

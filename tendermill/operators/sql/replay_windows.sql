@@ -16,7 +16,8 @@ steps AS (
     UNION ALL
     SELECT feed_id, step, snapshot_id, start, to_date, found, if(found > 0, to_date, saved)
     FROM (
-        SELECT *, coalesce(list_unique([t.id FOR t IN listed IF t.published BETWEEN start AND to_date]), 0)::BIGINT AS found
+        SELECT *, coalesce(list_unique([t.id FOR t IN listed IF t.published BETWEEN start
+            AND to_date]), 0)::BIGINT AS found
         FROM (
             SELECT numbered.*, steps.saved, coalesce(steps.saved, numbered.from_date) AS start
             FROM steps JOIN numbered ON numbered.feed_id = steps.feed_id AND numbered.step = steps.step + 1

@@ -1,6 +1,7 @@
 -- Whether each feed's state is a JSON object, and the date that it holds.
 WITH objects AS (
-    SELECT feed_id, CASE WHEN json_valid(state_json) AND regexp_matches(state_json, '^\s*\{') THEN state_json END AS state
+    SELECT feed_id, CASE WHEN json_valid(state_json)
+        AND regexp_matches(state_json, '^\s*\{') THEN state_json END AS state
     FROM feed_states
 ),
 date_cells AS (

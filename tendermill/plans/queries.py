@@ -215,14 +215,18 @@ def refresh_keep_reviews(
     return open_store(spark, data_dir, store).refresh(latest)
 
 
-def export_documents_json(spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None) -> DataFrame:
+def export_documents_json(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None
+) -> DataFrame:
     """Write the stored tenders as JSON lines for a document database, and return them as read back."""
     output = output_folder(spark, output, "documents")
     write_json_documents(stored_tenders(spark, data_dir, store), output)
     return read_json_documents(spark, output)
 
 
-def product_lines_table(spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None) -> DataFrame:
+def product_lines_table(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None
+) -> DataFrame:
     """Publish the stored tenders' products as a flat table divided by publication month."""
     table = ProductTable(spark, output_folder(spark, output, "products"))
     table.write(stored_tenders(spark, data_dir, store))

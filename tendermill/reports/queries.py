@@ -17,12 +17,16 @@ QUEUE_MOMENT = datetime(2026, 5, 29, 9, 0)
 SEARCH_TERMS = ("Arroz", "AZÚCAR", "lentejas", "Harina de arroz")
 
 
-def open_tender_queue(spark: SparkSession, data_dir: str, *, store: str | None = None, moment: datetime = QUEUE_MOMENT) -> DataFrame:
+def open_tender_queue(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, moment: datetime = QUEUE_MOMENT
+) -> DataFrame:
     """The work list: open tenders of manageable size that nobody has looked at, most urgent first."""
     return worklists.open_queue(stored_tenders(spark, data_dir, store), moment)
 
 
-def search_tenders(spark: SparkSession, data_dir: str, *, store: str | None = None, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
+def search_tenders(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, terms: Sequence[str] = SEARCH_TERMS
+) -> DataFrame:
     """The tenders that ask for a supplier's goods, scored by the share of their products that match."""
     return worklists.search(stored_tenders(spark, data_dir, store), terms)
 

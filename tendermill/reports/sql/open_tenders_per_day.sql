@@ -5,7 +5,8 @@ WITH periods AS (
 ),
 calendar AS (
     SELECT region_name,
-        unnest((SELECT generate_series(min(first_day), max(first_day), INTERVAL 1 DAY) FROM periods))::DATE AS calendar_date
+        unnest((SELECT generate_series(min(first_day),
+            max(first_day), INTERVAL 1 DAY) FROM periods))::DATE AS calendar_date
     FROM (SELECT DISTINCT region_name FROM periods)
 )
 SELECT

@@ -8,7 +8,7 @@ analysis", 2020). Passes use only pre-aggregated groupings and equi-joins.
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,20 +37,19 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label the nodes of at most ``FINISHING_EDGES`` edges by hooking roots together and flattening."""
-    frames = list(batches)
-    if not frames:
+    edges = list(batches)
+    if not edges:
         return
-    edges = pd.concat(frames)
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    first, second = np.split(codes, 2)
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in edges]).dictionary_encode()
+    nodes, (first, second) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
     root = np.arange(len(nodes))
     while (root[first] != root[second]).any():
         np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
         while (root != root[root]).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
 
 def connected_components(links: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
@@ -65,7 +64,7 @@ def connected_components(links: DataFrame, finishing_edges: int = FINISHING_EDGE
         edges = materialize(_contract(edges, merges[-1]))
 
     node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.repartition(1).mapInPandas(_finish, f"node {node_type}, component {node_type}")
+    labels = edges.repartition(1).mapInArrow(_finish, f"node {node_type}, component {node_type}")
     for targets in reversed(merges):
         merged = with_component(targets.toDF("member", "target"), "target", labels)
         labels = materialize(merged.select(F.col("member").alias("node"), "component"))

@@ -30,5 +30,6 @@ def exact_quantiles(
     for name, quantile in quantiles.items():
         position = (F.col("group_size") - 1) * quantile
         below, above = _value_at(value, F.floor(position)), _value_at(value, F.ceil(position))
-        results.append((below + (above - below) * (position - F.floor(position))).alias(name))
+        between = below + (above - below) * (position - F.floor(position))
+        results.append(F.when(below == above, below).otherwise(between).alias(name))
     return ranked.groupBy(*keys, "group_size").agg(*results)

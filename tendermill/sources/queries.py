@@ -32,11 +32,11 @@ def zip_member_scan(spark: SparkSession, data_dir: str, *, folder: str | None =
 def xlsx_scan(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Decode the zipped workbooks into the table ``output/lines``, listing failures in ``output/unreadable``."""
+    """Decode the zipped workbooks into a table under ``output/decoded``, listing failures in ``output/unreadable``."""
     output = output_folder(spark, output, "workbooks")
-    decoded = write_table(archives.decode_workbooks(_archives(spark, data_dir, folder)), f"{output}/lines")
-    _report_unreadable(archives.workbook_statuses(decoded), "status", output)
-    return archives.workbook_lines(decoded)
+    decoded = archives.decode_workbooks(_archives(spark, data_dir, folder), f"{output}/decoded")
+    _report_unreadable(decoded.statuses, "status", output)
+    return decoded.lines
 
 
 def csv_scan(

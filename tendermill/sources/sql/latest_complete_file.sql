@@ -1,5 +1,6 @@
 WITH fresh AS (
-    SELECT download_listings.* FROM download_listings JOIN feed_snapshots USING (snapshot_id) WHERE modified_at >= started_at
+    SELECT download_listings.* FROM download_listings JOIN feed_snapshots USING (snapshot_id)
+        WHERE modified_at >= started_at
 ),
 wanted AS (SELECT snapshot_id, unnest(['.csv', '.zip']) AS suffix FROM feed_snapshots),
 newest AS (

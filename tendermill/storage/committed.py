@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.storage.files import Folder, FreshFolder
 
+# ``compact`` leaves a table alone until it has more live folders than this.
+MAX_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -71,6 +74,7 @@ class CommittedTable:
 
     def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Add the rows whose key the table lacks, which makes repeating the call harmless."""
+        self.compact()
         base = self.head()
         return self.append(base, rows.join(self.read(base.folders), list(keys), "left_anti"))
 
@@ -78,6 +82,13 @@ class CommittedTable:
         """Make the rows the table's whole content."""
         self.commit(base, [self.draft(rows).name], **notes)
 
+    def compact(self) -> None:
+        """Merge the folders of many appends into one. The first folder, usually far the largest, is not rewritten."""
+        base = self.head()
+        if len(base.folders) > MAX_FOLDERS:
+            first, *appended = base.folders
+            self.commit(base, [first, self.draft(self.read(appended)).name], **base.notes)
+
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned data folders, which an operator may remove while no job uses the table."""
         live = {name.partition("/")[0] for name in self.head().folders}

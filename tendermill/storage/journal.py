@@ -33,6 +33,7 @@ class JournalEntry:
     def commit(self) -> None:
         """Mark the runs as consumed and save their feeds' dates, in one step."""
         self.table.commit(self.base, [*self.base.folders, self.folder])
+        self.table.compact()
 
 
 class RunJournal:

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +39,9 @@ def work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.discard()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if the path exists."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -78,6 +78,7 @@ class TenderStore:
     def append(self, documents: DataFrame) -> int:
         """Add documents as younger than all stored ones, duplicates included, and return their number."""
         self.initialize()
+        self.table.compact()
         base = self.table.head()
         return self.table.append(base, _stamped(documents, base.number + 1))
 
@@ -87,6 +88,7 @@ class TenderStore:
         A store known to be free of duplicates only has its ids read and is appended to. Any other is
         rewritten once, and shrinks if it held more duplicates than there are new tenders.
         """
+        self.table.compact()
         base = self.table.head()
         stored, new = self._content(base), _stamped(documents, base.number + 1)
         if base.notes.get("unique"):

@@ -121,8 +121,8 @@ def track_deadlines(lines: DataFrame, current_runs: Callable[[], DataFrame], fol
 
     def recount(batch: DataFrame) -> None:
         runs = current_runs()
-        touched = seen.upsert(batch).select("tender_id").distinct()
-        histories = seen.read().join(touched, "tender_id", "left_semi").join(runs, "snapshot_id")
+        touched = seen.upsert(batch).join(runs, "snapshot_id").select(*key).distinct()
+        histories = seen.read().join(runs, "snapshot_id").join(touched, key, "left_semi")
         changes.upsert(_deadline_changes(histories, runs))
 
     def moved() -> DataFrame:
@@ -135,4 +135,8 @@ def track_downloads(listings: DataFrame, current_runs: Callable[[], DataFrame],
     """The runs whose CSV and ZIP are both complete. A partial file that is listed later withdraws its run."""
     summaries = summarize_listings(listings)
     table = LiveTable(f"{folder}/files", summaries, ["snapshot_id"])
-    return StreamJob(summaries, table.upsert, f"{folder}/checkpoint", lambda: ready_downloads(table.read(), current_runs()))
+
+    def ready() -> DataFrame:
+        return ready_downloads(table.read(), current_runs())
+
+    return StreamJob(summaries, table.upsert, f"{folder}/checkpoint", ready)

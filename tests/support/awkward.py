@@ -14,7 +14,7 @@ _IDS = [
     *["2-1-le26", "2-1-LE26 ", " 3-1-L126", "2-1-LE26\n", "CO7-7-LS26", "LP", "NA", "", None, "9-😀-H226"],
 ]
 _TEXTS = [
-    *["Azúcar", "AZÚCAR", " azúcar  rubia\t", "Arroz", "ARROZ", "arrozales", "Harina de  arroz"],
+    *["Azúcar", "AZU\u0301CAR", " azúcar\u00a0 rubia\t", "Arroz", "ARROZ", "arrozales", "Harina de  arroz"],
     *["lentejas/arroz", "5 € ° ß Œ ǿ ǽ", "Ωλ ά й 精工 😀", "“N°” ‘2’ – 3²×µ", "N/A", " N/A", "null", "", " ", None],
 ]
 _JUNK_DATES = [
@@ -105,7 +105,7 @@ def _record(random: Random, record_id: int) -> dict:
     ]
     fields = record(
         random.choice([random.choice(_IDS[:16]), f"{random.randrange(60) or ''}-{record_id}-LE26", f"{record_id}"]),
-        tender_name=random.choice(["compra", "venta", 'a "b"\n\\  ', ""]),
+        tender_name=random.choice(["compra", "venta", 'a "b"\n\\ \u2028', ""]),
         organism=random.choice(["liceo", "liceo", "😀", "～", "", f"posta {random.randrange(40)}"]),
         region_name=random.choice(["norte", "norte", "sur", ""]),
         publish_date=published,
@@ -118,7 +118,8 @@ def _record(random: Random, record_id: int) -> dict:
         control_lic_obs=random.choice(["", "", "", "visto", " "]),
         selected=random.random() < 0.3,
     )
-    return {"record_id": record_id, **{name: None if random.random() < 0.04 else value for name, value in fields.items()}}
+    holed = {name: None if random.random() < 0.04 else value for name, value in fields.items()}
+    return {"record_id": record_id, **holed}
 
 
 def _listings(random: Random, run: dict) -> list[dict]:
@@ -144,7 +145,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     pages = [None, "<p>", *(f"<button onclick=\"go('/{name}.zip')\">Descargar</button>" for name in "aaab")]
     tables = {
         "feed_snapshots": known,
-        "feed_states": [{"feed_id": feed_id, "state_json": text} for feed_id, text in [*enumerate(_STATES, 1), (99, "")]],
+        "feed_states": [{"feed_id": feed, "state_json": text} for feed, text in [*enumerate(_STATES, 1), (99, "")]],
         "tender_lines": lines,
         "tender_budgets": budgets,
         "landed_exports": [export(run, lines, budgets) for run in known],

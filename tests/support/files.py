@@ -10,6 +10,7 @@ from tendermill.schema import BUDGET_HEADERS, SHEET_HEADERS
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 # Columns D and I of the portal's sheet are blank.
 SHEET_LETTERS = "BCEFGHJKLMNO"
@@ -35,7 +36,7 @@ def _relationships(*links: tuple[str, str]) -> str:
         f'<Relationship Id="r{number}" Type="{_KINDS}/{kind}" Target="{target}"/>'
         for number, (kind, target) in enumerate(links)
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+    return f'<Relationships xmlns="{_PACKAGE}">{entries}</Relationships>'
 
 
 def workbook(rows_xml: str, shared_xml: str = "", from_1904: bool = False) -> bytes:

@@ -24,6 +24,7 @@ _REAL = '<button onclick="yes">Descargar</button>'
         '<button onclick="y&#101;s"><i class="icon">x</i><img src=a>Descargar<b> ahora</b> ya</button>',
         '<button onclick="yes"><!-- note -->Descargar<!-- note --> planilla</button>',
         '<button onclick="yes">Descar</span>gar</button>',
+        pytest.param(f"<button>&#{'9' * 5000};</button>{_REAL}", id="endless entity"),
         f"<!-- {_DECOY} --><!-->{_REAL}",
         f"<script>var b = `{_DECOY}`; // </scripts>{_DECOY}</SCRIPT >{_REAL}",
         f"<textarea>{_DECOY}</textarea><title>{_DECOY}</title><template>{_DECOY}</template>{_REAL}",
@@ -39,9 +40,10 @@ def test_the_button_is_the_one_a_browser_would_find(page):
     assert find_onclick(page, "Descargar") == "yes"
 
 
-@pytest.mark.parametrize("page", [f"<!-- {_DECOY}", f"<script>{_DECOY}", f"<a title='{_DECOY}", "<a " * 50_000])
-def test_unclosed_markup_hides_the_rest_of_the_page(page):
-    assert find_onclick(page, "Descargar") is None
+@pytest.mark.parametrize("opening", ["<!-- ", "<script>", "<a title='", "<a "])
+def test_unclosed_markup_hides_the_rest_of_the_page(opening):
+    assert find_onclick(opening + _DECOY, "Descargar") is None
+    assert find_onclick(opening * 50_000, "Descargar") is None
 
 
 def test_address_and_status(spark):
@@ -121,7 +123,9 @@ def test_link_changes_when_feeds_are_split(spark, awkward, as_if_large):
 
 def test_only_a_partial_file_of_this_run_blocks_it(spark):
     def statuses(files):
-        listings = [{"snapshot_id": 1, "file_name": name, "modified_at": at(f"2026-06-01 {time}")} for name, time in files]
+        listings = [
+            {"snapshot_id": 1, "file_name": name, "modified_at": at(f"2026-06-01 {time}")} for name, time in files
+        ]
         summaries = summarize_listings(frame(spark, "download_listings", listings))
         runs = frame(spark, "feed_snapshots", [run(1, "2026-06-01 10:00")])
         return tuples_of(latest_complete_files(summaries, runs), "suffix", "status", "file_name")

@@ -67,7 +67,8 @@ def test_selection_scores_cover_every_new_tender_and_ignore_its_review(spark, aw
 @pytest.mark.parametrize("tables", ["generated", "large"])
 def test_budget_estimates_beat_the_median(spark, request, tables):
     data = request.getfixturevalue(tables)
-    median = _table(data, "stored_tenders").query("currency == 'CLP' and budget > 0 and publish_date < @CUTOFF")["budget"].median()
+    training = _table(data, "stored_tenders").query("currency == 'CLP' and budget > 0 and publish_date < @CUTOFF")
+    median = training["budget"].median()
     known = queries.estimate_missing_budget(spark, data).dropna().toPandas()
     error, plain_error = (np.log(guess / known["known_budget"]).abs().median() for guess in (known["estimate"], median))
     assert error <= 0.7 * plain_error
@@ -84,7 +85,8 @@ def test_budget_estimates_are_finite_and_ignore_the_estimated_budget(spark, awkw
     assert all(0 < estimate < math.inf for (estimate,) in tuples_of(estimated, "estimate"))
 
     changed = _with_new_tenders_changed(tmp_path, budget=lambda old: 77 if (old or 0) > 0 else old)
-    assert_same_rows(queries.estimate_missing_budget(spark, changed).drop("known_budget"), estimated.drop("known_budget"))
+    again = queries.estimate_missing_budget(spark, changed)
+    assert_same_rows(again.drop("known_budget"), estimated.drop("known_budget"))
 
 
 def test_models_without_any_history_still_answer(spark, tmp_path):
@@ -103,7 +105,8 @@ def test_product_segments_match_codes_also_for_unseen_wordings(spark, request, t
     data, key = request.getfixturevalue(tables), ["snapshot_id", "sheet_row"]
     sql = f"SELECT snapshot_id, sheet_row, description, started_at FROM ({statement('normalize_text')})"
     wordings = pd.DataFrame(run_sql(data, f"{sql} JOIN feed_snapshots USING (snapshot_id)"))
-    coded = queries.classify_product_segment(spark, data).dropna(subset=["coded_segment"]).toPandas().merge(wordings, on=key)
+    predicted = queries.classify_product_segment(spark, data)
+    coded = predicted.dropna(subset=["coded_segment"]).toPandas().merge(wordings, on=key)
     right = coded["predicted_segment"] == coded["coded_segment"]
     unseen = ~coded["description"].isin(wordings[wordings["started_at"] < "2026-06-08"]["description"])
     assert right.mean() >= 0.85 and right[unseen].mean() >= 0.75
@@ -177,7 +180,8 @@ def test_forecasts_beat_each_regions_mean(spark, large):
     found = queries.forecast_daily_tenders(spark, large).toPandas()
     actuals = tenders.groupby(["region_name", "day"]).size()
     grid = [(region, date(2026, 5, day)) for region in means.index for day in range(4, 32)]
-    assert found.set_index(["region_name", "forecast_date"])["actual"].to_dict() == {cell: actuals.get(cell, 0) for cell in grid}
+    reported = found.set_index(["region_name", "forecast_date"])["actual"].to_dict()
+    assert reported == {cell: actuals.get(cell, 0) for cell in grid}
     plain_error = (found["region_name"].map(means) - found["actual"]).abs().sum()
     assert (found["forecast"] - found["actual"]).abs().sum() <= 0.7 * plain_error
 

@@ -73,7 +73,8 @@ def test_variant_groups_equal_those_from_comparing_all_pairs(spark):
             for _ in range(6):
                 texts.add(text)
                 position = min(len(text), random.choice([0, 62, 63, 64, 127, 128, random.randrange(length), length]))
-                text = text[:position] + random.choice(["", "a", "😀", "2", "xy"]) + text[position + random.randint(0, 1) :]
+                inserted = random.choice(["", "a", "😀", "2", "xy"])
+                text = text[:position] + inserted + text[position + random.randint(0, 1) :]
     links = [pair for pair in combinations_with_replacement(texts, 2) if pair[0] == pair[1] or _linked_by_hand(*pair)]
 
     found = variant_groups(_tenders(spark, record("1", *texts)))
@@ -90,7 +91,8 @@ def _assert_one_true_precedent_each(found, similarities: dict[tuple[str, str], f
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_every_generated_tender_with_a_precedent_gets_one(spark, data_root, size):
     data = f"{data_root}/{size}"
-    pairs = {(row["tender_id"], row["precedent_id"]): row["similarity"] for row in expected_rows(data, "all_precedents")}
+    precedents = expected_rows(data, "all_precedents")
+    pairs = {(row["tender_id"], row["precedent_id"]): row["similarity"] for row in precedents}
     _assert_one_true_precedent_each(queries.similar_past_tenders(spark, data), pairs)
 
 

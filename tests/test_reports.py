@@ -52,7 +52,7 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
     )
     estimated = rows_of(queries.approx_distinct_tenders(spark, tables).sort("run_date"))
     for estimate, truth in zip(estimated, exact, strict=True):
-        assert (estimate.pop("run_date"), estimate.pop("line_count")) == (truth.pop("run_date"), truth.pop("line_count"))
+        assert all(estimate.pop(name) == truth.pop(name) for name in ("run_date", "line_count"))
         assert estimate == pytest.approx(truth, rel=0.05, abs=2)
 
 
@@ -98,14 +98,13 @@ def _assert_frequent_products(found, counts: dict[str, int], total: int) -> None
 
 
 def test_frequent_products_are_all_found_and_closely_counted(spark, tables):
-    exact = run_sql(
-        tables, f"SELECT description, count(*) FROM ({statement('normalize_text')}) WHERE description <> '' GROUP BY ALL"
-    )
+    described = f"FROM ({statement('normalize_text')}) WHERE description <> ''"
+    exact = run_sql(tables, f"SELECT description, count(*) {described} GROUP BY ALL")
     counts = dict(row.values() for row in exact)
     _assert_frequent_products(queries.approx_frequent_products(spark, tables), counts, sum(counts.values()))
 
 
 def test_frequent_products_in_a_tail_far_longer_than_the_sketch(spark):
-    wording = "CASE WHEN id < 2000 THEN 'early' WHEN id >= 998000 THEN 'late' WHEN id % 700 = 0 THEN 'rare' ELSE string(id) END"
+    wording = "if(id < 2000, 'early', if(id >= 998000, 'late', if(id % 700 = 0, 'rare', string(id))))"
     lines = spark.range(1_000_000).selectExpr(f"{wording} AS description")
     _assert_frequent_products(estimates.frequent_products(lines), {"early": 2000, "late": 2000}, 1_000_000)

@@ -43,8 +43,8 @@ def test_split_groups_give_what_plain_windows_give(skewed, as_if_large, keys):
 
 def test_a_hot_group_is_shared_among_tasks(skewed, as_if_large):
     numbered = OrderedGroups.of(skewed, ["key"], ["step"]).with_row_number("place").rows
-    tasks = {row["task"] for row in numbered.withColumn("task", F.spark_partition_id()).collect() if row["key"] == "hot"}
-    assert len(tasks) > 2
+    rows = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row["task"] for row in rows if row["key"] == "hot"}) > 2
 
 
 def test_quantiles_equal_numpys(skewed, as_if_large):

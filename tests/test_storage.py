@@ -12,6 +12,7 @@ from tendermill.operators.dedup import latest_documents
 from tendermill.plans import queries
 from tendermill.plans.locations import open_store
 from tendermill.schema import DOCUMENT_COLUMNS
+from tendermill.storage import committed
 from tendermill.storage.committed import CommittedTable
 from tendermill.storage.product_table import ProductTable
 from tendermill.storage.scratch import materialize, shared_folder, work_folder
@@ -27,7 +28,7 @@ def _records(spark, *records):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = CommittedTable(spark, str(tmp_path), "id bigint")
     table.append(table.head(), spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("lost")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id")
     with pytest.raises(Exception, match="lost"):
         table.replace(table.head(), failing)
     abandoned = table.draft(spark.range(7))
@@ -44,6 +45,16 @@ def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     assert table.read().count() == 1
 
 
+def test_many_appends_are_merged_without_rewriting_the_first_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(committed, "MAX_FOLDERS", 2)
+    store, first_folders = TenderStore(spark, str(tmp_path)), set()
+    for tender_id in "abcde":
+        assert store.insert_absent(_records(spark, record("a", budget=ord(tender_id)), record(tender_id))) == 1
+        first_folders.add(store.table.head().folders[0])
+    assert len(first_folders) == 1 and len(store.table.head().folders) == 3
+    assert tuples_of(store.read(), "tender_id", "budget") == [("a", ord("a")), *((name, 1000) for name in "bcde")]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
@@ -113,7 +124,7 @@ def test_the_published_json_layout(spark, tmp_path):
         organism="",
         region_name=None,
         close_date=at("2025-09-07 00:30:00.25"),
-        products=[product("arroz", 2.5, None), None, product("sal", math.inf)],
+        products=[product("arroz", 2.5, None), None, product("sal", math.inf, "kg")],
     )
     data = write_tables(tmp_path / "data", tender_store=collection(stored))
     [row] = queries.export_documents_json(spark, data, output=f"{tmp_path}/json").collect()
@@ -131,7 +142,7 @@ def test_the_published_json_layout(spark, tmp_path):
         ("filtered_out", False),
         ("budget", 1000),
         ("currency", "CLP"),
-        ("products", [{"desc": "arroz", "qty": 2.5, "unit": None}, None, {"desc": "sal", "qty": None, "unit": "unidad"}]),
+        ("products", [{"desc": "arroz", "qty": 2.5, "unit": None}, None, {"desc": "sal", "qty": None, "unit": "kg"}]),
         ("control_lic_obs", ""),
         ("selected", False),
         ("link", "http://portal.example/tender?id=1-1-LE26"),
