@@ -45,16 +45,29 @@ def _rules(options: argparse.Namespace) -> TenderRules:
     return TenderRules(tuple(options.categories), options.product_limit, options.link_prefix)
 
 
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--save", metavar="FOLDER", help="write the result as a new Parquet table")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise print this many rows")
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    elif options.show:
+        result.show(options.show, truncate=40)
+
+
 def _run_query(query: Callable[..., DataFrame], spark: SparkSession, options: argparse.Namespace) -> None:
     keywords = {
         parameter.name: _rules(options) if parameter.annotation is TenderRules else getattr(options, parameter.name)
         for parameter in _keyword_parameters(query)
     }
-    result = query(spark, options.data, **keywords)
-    if options.save:
-        result.write.parquet(options.save)
-    elif options.show:
-        result.show(options.show, truncate=40)
+    _deliver(query(spark, options.data, **keywords), options)
+
+
+def _list_runs(spark: SparkSession, options: argparse.Namespace) -> None:
+    runs = open_journal(spark, options.data, options.state).runs()
+    _deliver(runs.where(F.col("outcome") == options.outcome) if options.outcome else runs, options)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,8 +102,7 @@ def _build_parser() -> argparse.ArgumentParser:
 
     for name, query in QUERIES.items():
         command = add_command(name, inspect.getdoc(query).replace("``", ""), partial(_run_query, query))
-        command.add_argument("--save", metavar="FOLDER", help="write the result as a new Parquet table")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise print this many rows")
+        _add_result_options(command)
         for parameter in _keyword_parameters(query):
             if parameter.annotation is TenderRules:
                 _add_rule_options(command)
@@ -107,6 +119,11 @@ def _build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-batch", type=int)
     _add_rule_options(watch)
 
+    list_runs = add_command("list_runs", "List the consumed runs with their windows and why any failed.", _list_runs)
+    list_runs.add_argument("--state", required=True, metavar="FOLDER")
+    list_runs.add_argument("--outcome", choices=["loaded", "empty", "failed"])
+    _add_result_options(list_runs)
+
     set_state = add_command("set_state", "Set a feed's saved date, e.g. to repair an unreadable state.", _set_state)
     set_state.add_argument("--state", required=True, metavar="FOLDER")
     set_state.add_argument("--feed", required=True, type=int)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tendermill.functions.aggregates import heaviest
 from tendermill.functions.tenders import product_kind
 from tendermill.functions.text import has_text, squeeze_spaces
-from tendermill.matching.typos import count_descriptions, one_edit_links, with_text_ids
-from tendermill.storage.scratch import materialize
+from tendermill.matching.typos import count_descriptions, one_edit_links
+from tendermill.storage.scratch import materialize, with_row_ids
 
 # Units of a pack's content, with the base unit that each converts to and the factor.
 PACK_UNITS = {
@@ -110,7 +110,7 @@ def _with_corrections(names: DataFrame) -> DataFrame:
 
     Corrections are not chained, so two common names such as ``arena`` and ``avena`` stay apart.
     """
-    names = with_text_ids(names)
+    names = with_row_ids(names, "text_id")
     links = one_edit_links(names, "name", _MIN_CORRECTED_LENGTH)
     rare, common = F.least("node", "neighbour"), F.greatest("node", "neighbour")
     slips = (
@@ -136,7 +136,8 @@ def product_catalogue(tenders: DataFrame) -> DataFrame:
     ``product_name`` is the product's most common name and ``family`` that name's first word. ``pack_amount`` is
     in grams or millilitres, so that prices of different packs compare.
     """
-    offers = materialize(_with_offer_details(_without_boilerplate(with_text_ids(count_descriptions(tenders)))))
+    wordings = with_row_ids(count_descriptions(tenders), "text_id")
+    offers = materialize(_with_offer_details(_without_boilerplate(wordings)))
     names = _with_corrections(offers.groupBy("name").agg(F.sum("entries").alias("entries")))
     names = materialize(names.withColumn("product_id", F.md5(_word_set(F.col("corrected")))))
     products = names.groupBy("product_id").agg(

@@ -1,14 +1,15 @@
 """For each tender, an earlier one with nearly the same products. The search is exact: none is missed.
 
 Tenders with equal product sets are first reduced to the earliest. The remaining sets meet only if they share a
-signature, a triple of their rarest products (prefix filtering with partitioned k-wise signatures; Wang et al.,
-"Local similarity search for unstructured text", 2016). Each set first tries just the earliest set under each of
-its signatures, which settles any large group of near copies in linear time. Only sets that this leaves without
-a precedent go on to their other candidates.
+signature, a few of their rarest products, and have enough products after those to be similar (prefix and
+positional filtering; Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Where many
+sets meet, each first tries one of them, then a few, and so on, dropping out as soon as it has a precedent. That
+settles a large group of near copies in linear time. Only the sets left over try all their candidates.
 """
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 from tendermill.functions.tenders import product_set
 from tendermill.storage.scratch import materialize
 
-_SIGNATURE_SIZE = 3
+# Longer signatures are more selective, but a large set would have too many of them. They have three products,
+# and one fewer for each of these numbers that two sets' overlap reaches.
+_SHORTER_FROM = (24, 192)
+_LONGEST_SIGNATURE = len(_SHORTER_FROM) + 1
+
 _AGE = ["publish_date", "tender_id"]
+_BUCKET = ["signature", "partner_size", "partner_room"]
+_WIDENING = 8
 
 
 def _ceil_times(count: Column, share: Fraction) -> Column:
@@ -29,9 +36,8 @@ def _needed_overlap(size: Column, other_size: Column, threshold: Fraction) -> Co
     return _ceil_times(size + other_size, threshold / (1 + threshold))
 
 
-def _class_exponent(overlap: Column) -> Column:
-    """Sets with this many common members are compared with their members dealt into 2^exponent classes."""
-    return F.floor(F.log2(F.greatest(overlap / 4, F.lit(1)))).cast("int")
+def _signature_length(overlap: Column) -> Column:
+    return _LONGEST_SIGNATURE - sum((overlap >= bound).cast("int") for bound in _SHORTER_FROM)
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
         members.join(frequencies, "member")
         .groupBy(*_AGE)
         .agg(
-            F.sort_array(F.collect_list(F.struct("sets", "member"))).alias("ranked"),
+            F.sort_array(F.collect_list(F.struct("sets", "member")))["member"].alias("ranked"),
             F.count("*").alias("size"),
             F.count_if(F.col("sets") > 1).alias("shared"),
         )
@@ -50,36 +56,25 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, threshold: Fraction, min_products: int) -> DataFrame:
-    """Each set's signatures. ``room`` bounds its overlap with a set whose first common signature this is.
+    """Every choice of members that could be the rarest ones a set has in common with a similar set.
 
-    With c classes, three of the first 2c + 1 common members of two sets fall into one class. In a similar set
-    those members come after at most ``size - overlap`` others. More classes for larger sets keep the number of
-    triples proportional to the size.
+    ``room`` is the greatest overlap possible in that case: the chosen members and all that come after them.
     """
-    size = F.col("size")
-    overlap = _needed_overlap(size, F.greatest(_ceil_times(size, threshold), F.lit(min_products)), threshold)
-    classes = F.pow(2, "exponent").cast("bigint")
-    leading = (_SIGNATURE_SIZE - 1) * classes + 1
+    size, rank, length = F.col("size"), F.col("rank"), F.col("length")
+    least_overlap = _needed_overlap(size, F.greatest(_ceil_times(size, threshold), F.lit(min_products)), threshold)
+    lengths = F.sequence(_signature_length(size), _signature_length(least_overlap))
     choices = (
         _rarest_first(sets)
-        .where(F.col("shared") >= overlap)
-        .withColumn("exponent", F.explode(F.sequence(_class_exponent(overlap), _class_exponent(size))))
-        .select("*", F.posexplode(F.slice("ranked", 1, (size - overlap + leading).cast("int"))).alias("rank", "entry"))
-        .where(F.col("entry.sets") > 1)
-        .groupBy(*_AGE, "size", "shared", "exponent", F.pmod("entry.member", classes))
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "entry.member"))).alias("rest"))
-        .withColumn("signature", F.xxhash64("exponent"))
+        .where(F.col("shared") >= least_overlap)
+        .withColumns({"spare": size - least_overlap, "rank": size - F.col("shared") - 1})
+        .withColumn("length", F.explode(lengths))
+        .withColumn("signature", F.xxhash64(length))
     )
-    for _ in range(_SIGNATURE_SIZE):
-        choices = choices.select("*", F.posexplode("rest").alias("position", "chosen")).withColumns(
-            {
-                "signature": F.xxhash64("signature", "chosen.member"),
-                "after": size - 1 - F.col("chosen.rank"),
-                "rest": F.slice("rest", F.col("position") + 2, F.array_size("rest")),
-            }
-        )
-        choices = choices.drop("position", "chosen")
-    return choices.select(*_AGE, "signature", "size", F.least("shared", leading + F.col("after")).alias("room"))
+    for chosen in range(_LONGEST_SIGNATURE):
+        next_ranks = F.when(length > chosen, F.sequence(rank + 1, F.col("spare") + chosen)).otherwise(F.array(rank))
+        choices = choices.withColumn("rank", F.explode(next_ranks))
+        choices = choices.withColumn("signature", F.xxhash64("signature", F.col("ranked")[rank]))
+    return choices.select(*_AGE, "signature", "size", (length + size - 1 - rank).alias("room"))
 
 
 def _best_precedents(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -99,35 +94,45 @@ def _best_precedents(candidates: DataFrame, sets: DataFrame, threshold: Fraction
     return best.where(F.col("match.similarity") >= float(threshold))
 
 
+def _leads(signed: DataFrame, partners: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with the buckets that could hold a precedent for it, and their ``bucket_size``.
+
+    A bucket is the sets of one signature, size and room, so it is ruled in or out without looking inside.
+    """
+    buckets = partners.groupBy(*_BUCKET).agg(F.min("partner_date").alias("since"), F.count("*").alias("bucket_size"))
+    needed = _needed_overlap(F.col("size"), F.col("partner_size"), threshold)
+    promising = (F.col("since") < F.col("publish_date")) & (F.least("room", "partner_room") >= needed)
+    return signed.join(buckets, "signature").where(promising).select(*_AGE, *_BUCKET, "bucket_size")
+
+
+def _earliest_of_slices(partners: DataFrame, slices: int) -> DataFrame:
+    """At most ``slices`` sets of each bucket: the earliest in each of as many random slices."""
+    earliest = F.min(F.struct("partner_date", "precedent_id")).alias("earliest")
+    sliced = partners.groupBy(*_BUCKET, F.pmod(F.xxhash64("precedent_id", "signature"), slices))
+    return sliced.agg(earliest).select(*_BUCKET, "earliest.*")
+
+
 def _similar_earlier_sets(sets: DataFrame, threshold: Fraction, min_products: int) -> DataFrame:
     """A ``match`` for every distinct set that has a similar one published earlier."""
     signed = materialize(_signatures(sets, threshold, min_products))
-    partners = signed.toDF("partner_date", "precedent_id", "signature", "partner_size", "partner_room")
+    partners = signed.toDF("partner_date", "precedent_id", *_BUCKET)
 
-    # Sets of one size and room are ruled in or out together, before any of them is paired with anything.
-    shape = ["signature", "partner_size", "partner_room"]
-    earliest = partners.groupBy(*shape).agg(F.min(F.struct("partner_date", "precedent_id")).alias("earliest"))
-    needed = _needed_overlap(F.col("size"), F.col("partner_size"), threshold)
-    leads = materialize(
-        signed.join(earliest, "signature").where(
-            (F.col("earliest.partner_date") < F.col("publish_date")) & (F.least("room", "partner_room") >= needed)
-        )
-    )
-    settled = materialize(_best_precedents(leads.select("tender_id", "earliest.precedent_id"), sets, threshold))
+    def compare(leads: DataFrame, chosen: DataFrame) -> DataFrame:
+        earlier = leads.join(chosen, _BUCKET).where(F.col("partner_date") < F.col("publish_date"))
+        return _best_precedents(earlier, sets, threshold)
 
-    remaining = (
-        leads.join(settled, "tender_id", "left_anti")
-        .join(partners, shape)
-        .where(F.col("partner_date") < F.col("publish_date"))
-        .where(F.col("precedent_id") != F.col("earliest.precedent_id"))
-    )
-    return settled.unionByName(_best_precedents(remaining, sets, threshold))
+    leads, matches, slices = materialize(_leads(signed, partners, threshold)), [], 1
+    while (leads.agg(F.avg("bucket_size")).first()[0] or 0) > slices * _WIDENING:
+        matches.append(materialize(compare(leads, _earliest_of_slices(partners, slices))))
+        leads = materialize(leads.join(matches[-1], "tender_id", "left_anti"))
+        slices *= _WIDENING
+    return reduce(DataFrame.unionByName, matches, compare(leads, partners))
 
 
 def find_precedents(tenders: DataFrame, threshold: Fraction = Fraction(7, 10), min_products: int = 5) -> DataFrame:
     """One strictly earlier tender, and the exact Jaccard similarity, for every tender that has a similar one."""
-    if math.ceil(2 * min_products * threshold / (1 + threshold)) < _SIGNATURE_SIZE:
-        raise ValueError(f"similar tenders must share at least {_SIGNATURE_SIZE} products")
+    if math.ceil(2 * min_products * threshold / (1 + threshold)) < _LONGEST_SIGNATURE:
+        raise ValueError(f"similar tenders must share at least {_LONGEST_SIGNATURE} products")
     members = F.transform(product_set(F.col("products")), lambda description: F.xxhash64(description))
     dated = tenders.dropna(subset=["publish_date"]).select(*_AGE, members.alias("members"))
     dated = materialize(dated.where(F.array_size("members") >= min_products))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.aggregates import heaviest
 from tendermill.functions.tenders import product_descriptions
 from tendermill.scaling.components import connected_components, with_component
-from tendermill.storage.scratch import materialize
+from tendermill.storage.scratch import materialize, with_row_ids
 
 # A key spells out one block of the text and stands for the rest with a digest, so keys of long texts stay short.
 _BLOCK = 64
@@ -23,11 +23,6 @@ def count_descriptions(tenders: DataFrame) -> DataFrame:
     return entries.groupBy("description").agg(F.count("*").alias("entries"))
 
 
-def with_text_ids(texts: DataFrame) -> DataFrame:
-    """Give each row a ``text_id``, fixed by a checkpoint so that a recomputed task can't renumber it."""
-    return materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
-
-
 def _surroundings(block_length: int) -> Column:
     """A digest of the text before and after a block; ``''`` if the block is all of it."""
     before, after = F.left("text", F.col("start")), F.substr("text", F.col("start") + block_length + 1)
@@ -81,7 +76,7 @@ def variant_groups(tenders: DataFrame, min_length: int = 8) -> DataFrame:
 
     Short descriptions and differences in digits are left alone, since there one character changes the product.
     """
-    wordings = with_text_ids(count_descriptions(tenders))
+    wordings = with_row_ids(count_descriptions(tenders), "text_id")
     links = one_edit_links(wordings, "description", min_length).select("node.text_id", "neighbour.text_id")
     members = materialize(with_component(wordings, "text_id", connected_components(links)))
     groups = members.groupBy("component").agg(

@@ -15,7 +15,7 @@ from tendermill.operators.dedup import keep_first
 from tendermill.operators.lines import of_categories
 from tendermill.rules import DEFAULT_RULES, TenderRules
 from tendermill.scaling.ordering import OrderedGroups, largest_group
-from tendermill.schema import RUN_ORDER
+from tendermill.schema import LISTING_KEY, RUN_ORDER
 from tendermill.storage.scratch import materialize
 
 _RUN = ["snapshot_id", "feed_id", "started_at"]
@@ -75,44 +75,51 @@ def with_due_lines(windows: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _tenders_by_day(runs: DataFrame, lines: DataFrame, rules: TenderRules) -> DataFrame:
-    """Per run and ``publish_day``: the eligible ``tenders`` last published that day, up to the run's midnight.
+    """Per snapshot, the list ``days``: how many eligible ``tenders`` were last published on each ``day``.
 
-    A window's end is known in advance, so this is all that the lines contribute to any choice of its start.
+    Lines after the run's midnight are left out. A window's end is known in advance, so this list is all that
+    the lines contribute, wherever the window turns out to start.
     """
     return (
         of_categories(lines, rules.categories)
-        .join(runs.select(*_RUN), "snapshot_id")
+        .join(runs.select(*RUN_ORDER), "snapshot_id")
         .where(_never_null(F.col("publish_date") <= midnight(day_of("started_at"))))
-        .groupBy(*_RUN, "tender_id")
-        .agg(day_of(F.max("publish_date")).alias("publish_day"))
-        .groupBy(*_RUN, "publish_day")
+        .groupBy(*LISTING_KEY)
+        .agg(day_of(F.max("publish_date")).alias("day"))
+        .groupBy("snapshot_id", "day")
         .agg(F.count("*").alias("tenders"))
+        .groupBy("snapshot_id")
+        .agg(F.collect_list(F.struct("day", "tenders")).alias("days"))
     )
 
 
-def _advancing_runs(tenders_by_day: DataFrame, states: DataFrame) -> DataFrame:
+def _last_saved(advances: Column) -> Column:
+    """The date saved by the last of a list of runs; null if the list is empty."""
+    return day_of(F.try_element_at(advances, F.lit(-1))["started_at"])
+
+
+def _advancing_runs(initial: DataFrame) -> DataFrame:
     """Per feed, the ordered list ``advances`` of each day's first run that loaded something.
 
-    This is the one sequential step. Among runs of one day that offer the same publication day, only the first
-    can move the saved date, so the list to fold is bounded by the calendar and not by the number of runs.
+    This is the one sequential step. A run loads if its ``newest`` tender is not before its window. Of the runs
+    of one day with the same ``newest``, only the first can move the saved date, so the list to fold is bounded
+    by the calendar and not by the number of runs.
     """
-    offers = tenders_by_day.groupBy("feed_id", day_of("started_at").alias("run_day"), "publish_day").agg(
-        F.min(F.struct(*RUN_ORDER)).alias("run")
-    )
-    feeds = offers.groupBy("feed_id").agg(
-        F.sort_array(F.collect_list(F.struct("run", "run_day", "publish_day"))).alias("offers")
+    contenders = (
+        initial.dropna(subset=["from_date", "days"])
+        .groupBy("feed_id", "from_date", "to_date", F.array_max("days.day").alias("newest"))
+        .agg(F.min(F.struct(*RUN_ORDER)).alias("run"))
     )
 
-    def take(advances: Column, offer: Column) -> Column:
-        last_day = day_of(F.try_element_at(advances, F.lit(-1))["started_at"])
-        start = F.coalesce(last_day, "saved_date", fallback_date(offer["run_day"]))
-        moves = (offer["publish_day"] >= start) & ~last_day.eqNullSafe(offer["run_day"])
-        return F.when(moves, F.array_append(advances, offer["run"])).otherwise(advances)
+    def take(advances: Column, contender: Column) -> Column:
+        saved = _last_saved(advances)
+        loads = contender["newest"] >= F.coalesce(saved, contender["from_date"])
+        moves = loads & ~saved.eqNullSafe(contender["to_date"])
+        return F.when(moves, F.array_append(advances, contender["run"])).otherwise(advances)
 
+    in_order = F.sort_array(F.collect_list(F.struct("run", "from_date", "to_date", "newest")))
     none_yet = F.array().cast("array<struct<started_at:timestamp_ntz,snapshot_id:bigint>>")
-    return feeds.join(read_states(states), "feed_id", "left").select(
-        "feed_id", F.aggregate("offers", none_yet, take).alias("advances")
-    )
+    return contenders.groupBy("feed_id").agg(F.aggregate(in_order, none_yet, take).alias("advances"))
 
 
 def replay_windows(
@@ -122,24 +129,19 @@ def replay_windows(
 
     The outcome is loaded, empty, or failed for a feed whose state is unreadable.
     """
-    tenders_by_day = materialize(_tenders_by_day(runs, lines, rules))
+    initial = initial_windows(runs, states).join(_tenders_by_day(runs, lines, rules), "snapshot_id", "left")
+    initial = materialize(initial)
 
     earlier = F.filter("advances", lambda run: run < F.struct(*RUN_ORDER))
-    last_saved = day_of(F.try_element_at(earlier, F.lit(-1))["started_at"])
-    from_date = F.when(F.col("from_date").isNotNull(), F.coalesce(last_saved, "from_date"))
-    windows = (
-        initial_windows(runs, states)
-        .join(_advancing_runs(tenders_by_day, states), "feed_id", "left")
-        .select(*_RUN, from_date.alias("from_date"), "to_date")
+    windows = initial.join(_advancing_runs(initial), "feed_id", "left").withColumn(
+        "from_date", F.coalesce(_last_saved(earlier), "from_date")
     )
 
-    documents = F.sum(F.when(F.col("publish_day") >= F.col("from_date"), F.col("tenders")).otherwise(0))
-    outcome = F.when(F.col("from_date").isNull(), "failed").when(documents > 0, "loaded").otherwise("empty")
-    return (
-        windows.join(tenders_by_day.drop("feed_id", "started_at"), "snapshot_id", "left")
-        .groupBy(*windows.columns)
-        .agg(outcome.alias("outcome"), documents.alias("documents"))
-    )
+    due_days = F.filter("days", lambda entry: entry["day"] >= F.col("from_date"))
+    due = F.aggregate(due_days, F.lit(0).cast("bigint"), lambda total, entry: total + entry["tenders"])
+    counted = windows.withColumn("documents", F.coalesce(due, F.lit(0)))
+    outcome = F.when(F.isnull("from_date"), "failed").when(F.col("documents") > 0, "loaded").otherwise("empty")
+    return counted.select(*_RUN, "from_date", "to_date", outcome.alias("outcome"), "documents")
 
 
 def kept_lines(lines: DataFrame, windows: DataFrame, rules: TenderRules = DEFAULT_RULES) -> DataFrame:

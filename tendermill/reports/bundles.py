@@ -12,31 +12,40 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.tenders import product_set
 from tendermill.rules import DEFAULT_RULES
-from tendermill.storage.scratch import materialize
+from tendermill.storage.scratch import materialize, with_row_ids
 
 
-def _frequent_baskets(baskets: DataFrame, threshold: int) -> DataFrame:
-    """The distinct baskets cut down to their frequent members, each member with its own number of tenders."""
-    members = baskets.select("tender_id", F.explode("basket").alias("description"))
-    frequent = members.groupBy("description").agg(F.count("*").alias("alone")).where(F.col("alone") >= threshold)
+def _distinct_baskets(members: DataFrame, products: DataFrame) -> DataFrame:
+    """The baskets as sorted ``items`` of frequent products. Equal ones collapse and count their ``copies``."""
     return (
-        members.join(frequent, "description")
+        members.join(products, "description")
         .groupBy("tender_id")
-        .agg(F.sort_array(F.collect_list(F.struct("description", "alone"))).alias("rest"))
-        .where(F.array_size("rest") > 1)
-        .groupBy("rest")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.array_size("items") > 1)
+        .groupBy("items")
         .agg(F.count("*").alias("copies"))
     )
 
 
-def _extend(occurrences: DataFrame) -> DataFrame:
-    """Grow each occurring ``bundle`` by every later member of its basket."""
-    choices = occurrences.select("*", F.posexplode("rest").alias("position", "member"))
-    return choices.select(
-        F.array_append("bundle", F.col("member")).alias("bundle"),
-        F.slice("rest", F.col("position") + 2, F.array_size("rest")).alias("rest"),
-        "copies",
-    )
+def _extend(occurrences: DataFrame, name: str) -> DataFrame:
+    """Repeat each row for every item after its ``position`` in the basket, with that item in the named column."""
+    last = F.array_size("items") - 1
+    later = F.when(F.col("position") < last, F.sequence(F.col("position") + 1, last))
+    return occurrences.withColumn("position", F.explode(later)).withColumn(name, F.col("items")[F.col("position")])
+
+
+def _frequent_item_sets(baskets: DataFrame, threshold: int, max_size: int) -> DataFrame:
+    """Every frequent ``bundle`` of items with its number of ``tenders``. Only frequent bundles are extended."""
+    chosen = ["item_1"]
+    occurrences, levels = _extend(baskets.withColumn("position", F.lit(-1)), chosen[0]), []
+    for size in range(2, max_size + 1):
+        chosen.append(f"item_{size}")
+        occurrences = _extend(occurrences, chosen[-1])
+        counts = occurrences.groupBy(*chosen).agg(F.sum("copies").alias("tenders"))
+        frequent = materialize(counts.where(F.col("tenders") >= threshold))
+        levels.append(frequent.select(F.array(*chosen).alias("bundle"), "tenders"))
+        occurrences = occurrences.join(frequent, chosen, "left_semi")
+    return reduce(DataFrame.union, levels)
 
 
 def frequent_bundles(
@@ -48,28 +57,27 @@ def frequent_bundles(
 ) -> DataFrame:
     """Every set of 2 to ``max_size`` products that enough tenders share, with its support and lift.
 
-    Oversize tenders take no part. That limit, and extending only bundles that are themselves frequent, bound
-    the work per tender by a constant.
+    Oversize tenders take no part, which bounds the work per tender by a constant.
     """
     baskets = tenders.select("tender_id", product_set(F.col("products")).alias("basket"))
     baskets = materialize(baskets.where(F.array_size("basket").between(1, product_limit)))
     total = baskets.count()
     threshold = max(min_tenders, math.ceil(total * min_share))
 
-    reduced = materialize(_frequent_baskets(baskets, threshold))
-    occurrences = _extend(reduced.withColumn("bundle", F.slice("rest", 1, 0)))
-    levels = []
-    for _ in range(2, max_size + 1):
-        occurrences = _extend(occurrences)
-        counts = occurrences.groupBy("bundle").agg(F.sum("copies").alias("tenders"))
-        levels.append(materialize(counts.where(F.col("tenders") >= threshold)))
-        occurrences = occurrences.join(levels[-1], "bundle", "left_semi")
+    members = baskets.select("tender_id", F.explode("basket").alias("description"))
+    products = members.groupBy("description").agg(F.count("*").alias("alone"))
+    products = with_row_ids(products.where(F.col("alone") >= threshold), "item")
+    bundles = _frequent_item_sets(materialize(_distinct_baskets(members, products)), threshold, max_size)
 
-    support = F.col("tenders") / total
-    by_chance = F.aggregate(F.col("bundle")["alone"], F.lit(1.0), lambda share, alone: share * alone / total)
-    return reduce(DataFrame.union, levels).select(
-        F.col("bundle")["description"].alias("descriptions"),
-        "tenders",
-        support.alias("support"),
-        (support / by_chance).alias("lift"),
+    named = (
+        bundles.withColumn("item", F.explode("bundle"))
+        .join(products, "item")
+        .groupBy("bundle", "tenders")
+        .agg(
+            F.sort_array(F.collect_list("description")).alias("descriptions"),
+            F.product(F.col("alone") / total).alias("by_chance"),
+        )
     )
+    support = F.col("tenders") / total
+    lift = support / F.col("by_chance")
+    return named.select("descriptions", "tenders", support.alias("support"), lift.alias("lift"))

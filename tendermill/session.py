@@ -9,12 +9,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next aggregation must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Remove each checkpoint once nothing uses it, or a long-running stream would fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep state for every tender ever seen, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load generates more classes than the default cache holds, so a stream would recompile them every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

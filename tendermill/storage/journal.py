@@ -30,9 +30,9 @@ class JournalEntry:
         """The entry's runs with their windows and outcomes."""
         return self.table.read([self.folder]).where(F.col("snapshot_id").isNotNull())
 
-    def commit(self) -> None:
-        """Mark the runs as consumed and save their feeds' dates, in one step."""
-        self.table.commit(self.base, [*self.base.folders, self.folder])
+    def commit(self, **counts: int) -> None:
+        """Mark the runs as consumed and save their feeds' dates, in one step. The commit notes the ``counts``."""
+        self.table.commit(self.base, [*self.base.folders, self.folder], **counts)
         self.table.compact()
 
 

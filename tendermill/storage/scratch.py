@@ -49,3 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique 64-bit id to each row, fixed by a checkpoint so that a recomputed task can't renumber it."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

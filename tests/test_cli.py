@@ -46,3 +46,6 @@ def test_watching_from_a_date_that_was_set_by_hand(spark, data, tmp_path, table)
     main(["watch", table, "--data", data, "--store", store, "--state", state, "--checkpoint", f"{tmp_path}/progress"])
     assert tuples_of(TenderStore(spark, store).read(), "tender_id") == [("1-1-LE26",), ("1-3-LE26",), ("9-9-LE26",)]
     assert tuples_of(RunJournal(spark, state).states()) == [(1, '{"last_run_date":"2026-06-02"}')]
+
+    main(["list_runs", "--data", data, "--state", state, "--outcome", "loaded", "--save", f"{tmp_path}/runs"])
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/runs"), "snapshot_id", "documents") == [(1, 2)]

@@ -96,6 +96,23 @@ def test_every_generated_tender_with_a_precedent_gets_one(spark, data_root, size
     _assert_one_true_precedent_each(queries.similar_past_tenders(spark, data), pairs)
 
 
+def _assert_precedents_equal_those_of_all_pairs(spark, sets: dict[str, set], days: dict[str, int], threshold) -> None:
+    pairs = {}
+    for later, earlier in permutations([tender_id for tender_id in sets if len(sets[tender_id]) >= 5], 2):
+        similarity = Fraction(len(sets[later] & sets[earlier]), len(sets[later] | sets[earlier]))
+        if days[earlier] < days[later] and similarity >= threshold:
+            pairs[later, earlier] = float(similarity)
+    records = (record(name, *map(str, members), publish_date=_day(days[name])) for name, members in sets.items())
+    _assert_one_true_precedent_each(find_precedents(_tenders(spark, *records), threshold), pairs)
+
+
+def test_no_precedent_in_one_large_group_of_variations_is_missed(spark):
+    random = Random(5)
+    sets = {str(number): {*random.sample(range(12), 10), *random.sample(range(12, 40), 2)} for number in range(900)}
+    days = {tender_id: random.randrange(300) for tender_id in sets}
+    _assert_precedents_equal_those_of_all_pairs(spark, sets, days, Fraction(7, 10))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(1, 2)])
 def test_no_precedent_near_the_threshold_is_missed(spark, threshold):
     random = Random(4)
@@ -108,15 +125,7 @@ def test_no_precedent_near_the_threshold_is_missed(spark, threshold):
             kept = random.sample(base, size - random.randint(0, size * 3 // 10))
             sets[f"{family}-{copy}"] = {*kept, *random.sample(catalogue, random.randint(0, size // 5))}
     days = {tender_id: random.randrange(4) for tender_id in sets}
-
-    pairs = {}
-    for later, earlier in permutations([tender_id for tender_id in sets if len(sets[tender_id]) >= 5], 2):
-        similarity = Fraction(len(sets[later] & sets[earlier]), len(sets[later] | sets[earlier]))
-        if days[earlier] < days[later] and similarity >= threshold:
-            pairs[later, earlier] = float(similarity)
-
-    records = (record(name, *map(str, members), publish_date=_day(days[name])) for name, members in sets.items())
-    _assert_one_true_precedent_each(find_precedents(_tenders(spark, *records), threshold), pairs)
+    _assert_precedents_equal_those_of_all_pairs(spark, sets, days, threshold)
 
 
 def test_the_catalogue_joins_wordings_brands_and_packs_but_not_different_goods(spark):
