@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.operators.dedup import distinct_tenders
-from tendermill.operators.documents import nest_documents
 from tendermill.operators.staging import stage_budgets, stage_lines
-from tendermill.operators.windows import kept_lines, replay_windows
+from tendermill.operators.windows import replay_windows, run_documents
 from tendermill.rules import DEFAULT_RULES, TenderRules
 from tendermill.sources.tables import read_table
 from tendermill.storage.scratch import output_folder, write_table
@@ -41,5 +40,5 @@ def replayed_runs(spark: SparkSession, data_dir: str, rules: TenderRules = DEFAU
 
 def replayed_documents(spark: SparkSession, data_dir: str, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
     """The documents that those runs yield, each with its run's ``snapshot_id`` and ``started_at``."""
-    kept = kept_lines(staged_lines(spark, data_dir), replayed_runs(spark, data_dir, rules), rules)
-    return nest_documents(kept, staged_budgets(spark, data_dir), rules, carry=["started_at"])
+    lines, budgets = read_table(spark, data_dir, "tender_lines"), read_table(spark, data_dir, "tender_budgets")
+    return run_documents(lines, budgets, replayed_runs(spark, data_dir, rules), rules)

@@ -39,9 +39,12 @@ def rename_raw_columns(raw: DataFrame) -> DataFrame:
 
 
 def stage_lines(raw_lines: DataFrame) -> DataFrame:
-    """Typed product lines. Missing markers and junk dates or quantities become null; text stays untouched."""
-    typed = [parse(F.col(name)).alias(name) for name, parse in _LINE_PARSERS.items()]
-    return rename_raw_columns(drop_unused_columns(raw_lines)).select("snapshot_id", "sheet_row", *typed)
+    """Typed product lines. Missing markers and junk dates or quantities become null; text stays untouched.
+
+    Columns that don't come from the sheet pass through.
+    """
+    typed = {name: parse(F.col(name)) for name, parse in _LINE_PARSERS.items()}
+    return rename_raw_columns(drop_unused_columns(raw_lines)).withColumns(typed)
 
 
 def stage_budgets(raw_budgets: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tendermill.functions.state import fallback_date, parse_state, saved_date
 from tendermill.functions.times import day_of, in_window, midnight
 from tendermill.operators.dedup import keep_first
+from tendermill.operators.documents import nest_documents
 from tendermill.operators.lines import of_categories
+from tendermill.operators.staging import stage_budgets, stage_lines
 from tendermill.rules import DEFAULT_RULES, TenderRules
 from tendermill.scaling.ordering import OrderedGroups, largest_group
 from tendermill.schema import LISTING_KEY, RUN_ORDER
@@ -144,8 +146,17 @@ def replay_windows(
     return counted.select(*_RUN, "from_date", "to_date", outcome.alias("outcome"), "documents")
 
 
-def kept_lines(lines: DataFrame, windows: DataFrame, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
-    """The eligible lines inside their own run's window, with the run's ``started_at``."""
-    bounds = windows.select("snapshot_id", "started_at", "from_date", "to_date")
-    due = of_categories(lines, rules.categories).join(bounds, "snapshot_id").where(_is_due())
-    return due.drop("from_date", "to_date")
+def kept_lines(lines: DataFrame, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
+    """Of staged lines that carry their run's window, the eligible ones inside it."""
+    return of_categories(lines, rules.categories).where(_is_due())
+
+
+def run_documents(
+    raw_lines: DataFrame, raw_budgets: DataFrame, windows: DataFrame, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
+    """The documents that the runs of ``replay_windows`` yield, each with its run's ``started_at``."""
+    loaded = windows.where(F.col("outcome") == "loaded").select(*RUN_ORDER, "from_date", "to_date")
+    # Joining comes before staging, so that the rows of other snapshots are never parsed.
+    lines = stage_lines(raw_lines.join(loaded, "snapshot_id"))
+    budgets = stage_budgets(raw_budgets.join(loaded, "snapshot_id"))
+    return nest_documents(kept_lines(lines, rules), budgets, rules, carry=["started_at"])
