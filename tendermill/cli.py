@@ -16,6 +16,7 @@ from tendermill.plans.locations import open_journal, open_loader, open_quarantin
 from tendermill.registry import QUERIES
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
 from tendermill.session import build_session
+from tendermill.sources.collection_dump import read_collection_dump
 from tendermill.sources.tables import stream_table
 from tendermill.streaming.ingest import ingest_exports, ingest_snapshots
 
@@ -28,6 +29,21 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     Sequence[str]: {"nargs": "+"},
     DateWindow: {"type": DateWindow.parse, "metavar": "FROM/TO"},
 }
+_OPTION_HELP = {
+    "advance": "run each feed's earliest snapshot that is not yet consumed",
+    "cutoff": "learn from what came before this date",
+    "days": "how many days to forecast",
+    "folder": "read the files in this folder instead of the landed_exports table",
+    "interrupted_before": "the interrupted load gets the snapshots started before this date",
+    "landing": "read the pairs in this landing folder instead of the landed_exports table",
+    "moment": "the local time at which tenders must be open",
+    "output": "where the job keeps what it writes",
+    "quarantine": "where rejected input is kept",
+    "state": "the run journal",
+    "store": "the document store",
+    "terms": "the words or phrases to look for",
+    "window": "the publication dates to take, from midnight to midnight",
+}
 
 
 def _keyword_parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -35,6 +51,15 @@ def _keyword_parameters(query: Callable[..., DataFrame]) -> list[inspect.Paramet
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
+def _add_parameter_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    command.add_argument(
+        "--" + parameter.name.replace("_", "-"),
+        default=parameter.default,
+        help=_OPTION_HELP[parameter.name] + (" (default: %(default)s)" if parameter.default else ""),
+        **_OPTION_STYLES[parameter.annotation],
+    )
+
+
 def _add_rule_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--categories", nargs="+", default=DEFAULT_RULES.categories, help="type codes to take")
     command.add_argument("--product-limit", type=int, default=DEFAULT_RULES.product_limit, help="oversize above this")
@@ -89,6 +114,10 @@ def _set_state(spark: SparkSession, options: argparse.Namespace) -> None:
     open_journal(spark, options.data, options.state).repair(states)
 
 
+def _import_collection(spark: SparkSession, options: argparse.Namespace) -> None:
+    read_collection_dump(spark, options.dump).write.parquet(f"{options.data}/tender_store.parquet")
+
+
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tendermill", description="Load, monitor and analyse public-tender exports.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -107,8 +136,7 @@ def _build_parser() -> argparse.ArgumentParser:
             if parameter.annotation is TenderRules:
                 _add_rule_options(command)
             else:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **_OPTION_STYLES[parameter.annotation])
+                _add_parameter_option(command, parameter)
 
     watch = add_command("watch", "Load runs as a stream while files are added to their table.", _watch)
     watch.add_argument("table", choices=["landed_exports", "feed_snapshots"])
@@ -128,6 +156,9 @@ def _build_parser() -> argparse.ArgumentParser:
     set_state.add_argument("--state", required=True, metavar="FOLDER")
     set_state.add_argument("--feed", required=True, type=int)
     set_state.add_argument("--last-run-date", required=True, **_OPTION_STYLES[date])
+
+    importing = add_command("import_collection", "Create the tender_store table from a JSON dump.", _import_collection)
+    importing.add_argument("--dump", required=True, metavar="PATH", help="a file or folder of JSON lines")
     return parser
 
 

@@ -33,6 +33,9 @@ class DateWindow:
         from_date, to_date = map(date.fromisoformat, text.split("/"))
         return cls(from_date, to_date)
 
+    def __str__(self) -> str:
+        return f"{self.from_date}/{self.to_date}"
+
 
 DEFAULT_RULES = TenderRules()
 

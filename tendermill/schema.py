@@ -68,6 +68,15 @@ DOCUMENT_FIELDS = {
 DOCUMENT_COLUMNS = list(DOCUMENT_FIELDS)
 DOCUMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_FIELDS.items())
 
+# Keys of a published JSON document that differ from the column names.
+JSON_KEYS = {
+    "tender_id": "id",
+    "tender_name": "name",
+    "region_name": "region",
+    "publish_date": "publishDate",
+    "close_date": "closeDate",
+}
+
 # The fields that the bid team edits after a document is stored: its note and its decision to bid.
 REVIEW_COLUMNS = ("control_lic_obs", "selected")
 

@@ -4,16 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.tenders import is_finite
-from tendermill.schema import DOCUMENT_FIELDS
-
-# JSON keys that differ from the column names.
-JSON_KEYS = {
-    "tender_id": "id",
-    "tender_name": "name",
-    "region_name": "region",
-    "publish_date": "publishDate",
-    "close_date": "closeDate",
-}
+from tendermill.schema import DOCUMENT_FIELDS, JSON_KEYS
+
 _JSON_TYPES = {**DOCUMENT_FIELDS, "products": "array<struct<desc:string,qty:double,unit:string>>"}
 JSON_SCHEMA = ", ".join(f"{JSON_KEYS.get(name, name)} {kind}" for name, kind in _JSON_TYPES.items())
 

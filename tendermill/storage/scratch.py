@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of any executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tendermill.storage.files import FreshFolder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,7 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
-    return chosen or FreshFolder(spark, shared_folder(spark), f"{purpose}-").path
+    if chosen:
+        return chosen
+    path = FreshFolder(spark, shared_folder(spark), f"{purpose}-").path
+    log.info("Using the new folder %s", path)
+    return path
 
 
 @contextmanager
