@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.tenders import is_usable_quantity, product_kind, type_code
 from tendermill.rules import HOME_CURRENCY
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.storage.scratch import materialize
 
 # The overall price counts as this share of one single-product tender, which steadies rarely seen kinds.
@@ -79,7 +80,7 @@ class BudgetModel:
 
     def estimate(self, tenders: DataFrame) -> DataFrame:
         """Add ``estimate``, a finite positive amount in the home currency. Only ids and products are read."""
-        costed = _with_cost(tenders, self.prices, self.usual_log_price).join(self.types, "type", "left")
+        costed = skew_safe_join(_with_cost(tenders, self.prices, self.usual_log_price), self.types, ["type"], "left")
         cost = F.col("log_cost")
         corrected = cost + F.col("offset") + F.col("slope") * (cost - F.col("type_log_cost"))
         best = F.coalesce(corrected, cost, "type_log_budget", F.lit(self.usual_log_budget))

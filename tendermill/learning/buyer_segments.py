@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tendermill.functions.tenders import product_descriptions, product_kind
 from tendermill.functions.text import has_text
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.storage.scratch import materialize
 
 # Kinds grow with the data, so profiles are hashed into this many slots for clustering.
@@ -21,7 +22,7 @@ def _profiles(tenders: DataFrame, min_entries: int) -> DataFrame:
     )
     kinds = materialize(entries.groupBy("organism", product_kind(F.col("description")).alias("kind")).count())
     buyers = kinds.groupBy("organism").agg(F.sum("count").alias("entries")).where(F.col("entries") >= min_entries)
-    return kinds.join(buyers, "organism").withColumn("share", F.col("count") / F.col("entries"))
+    return skew_safe_join(kinds, buyers, ["organism"]).withColumn("share", F.col("count") / F.col("entries"))
 
 
 def _vectors(profiles: DataFrame) -> DataFrame:
@@ -45,13 +46,8 @@ def _vectors(profiles: DataFrame) -> DataFrame:
 def _distances(members: DataFrame) -> DataFrame:
     """Each buyer's exact distance from the mean profile of its segment, over all kinds."""
     sizes = members.groupBy("segment").agg(F.count_distinct("organism").alias("buyers"))
-    means = (
-        members.groupBy("segment", "kind")
-        .agg(F.sum("share").alias("total"))
-        .join(sizes, "segment")
-        .select("segment", "kind", (F.col("total") / F.col("buyers")).alias("mean"))
-    )
-    means = materialize(means)
+    totals = skew_safe_join(members.groupBy("segment", "kind").agg(F.sum("share").alias("total")), sizes, ["segment"])
+    means = materialize(totals.select("segment", "kind", (F.col("total") / F.col("buyers")).alias("mean")))
     whole = means.groupBy("segment").agg(F.sum(F.pow("mean", 2)).alias("all_squares"), F.count("*").alias("all_kinds"))
     own = (
         members.join(means, ["segment", "kind"])
@@ -65,7 +61,7 @@ def _distances(members: DataFrame) -> DataFrame:
     # On a kind that the buyer never tenders, it deviates by the mean itself.
     elsewhere = F.when(F.col("own_kinds") < F.col("all_kinds"), F.col("all_squares") - F.col("own_squares"))
     distance = F.sqrt(F.col("deviation") + F.greatest(elsewhere, F.lit(0.0)))
-    return own.join(whole, "segment").select("organism", "entries", "segment", distance.alias("distance"))
+    return skew_safe_join(own, whole, ["segment"]).select("organism", "entries", "segment", distance.alias("distance"))
 
 
 def segment_buyers(tenders: DataFrame, segments: int = 8, min_entries: int = 10, seed: int = 1) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.aggregates import heaviest
 from tendermill.functions.tenders import product_descriptions, product_kind
 from tendermill.functions.text import has_text
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.ordering import OrderedGroups
 from tendermill.storage.scratch import materialize
 
@@ -44,7 +45,8 @@ def _with_topic(purchases: DataFrame) -> DataFrame:
     """Add ``topic``: the kind that most often follows the lead, which merges related leads into one topic."""
     follower = product_kind(F.col("description")).alias("kind")
     followers = purchases.groupBy("lead", follower).agg(F.sum("followed").alias("followed"))
-    return purchases.join(followers.groupBy("lead").agg(heaviest("kind", "followed").alias("topic")), "lead")
+    topics = followers.groupBy("lead").agg(heaviest("kind", "followed").alias("topic"))
+    return skew_safe_join(purchases, topics, ["lead"])
 
 
 def _topic_offers(purchases: DataFrame, picks: int) -> DataFrame:
@@ -54,7 +56,7 @@ def _topic_offers(purchases: DataFrame, picks: int) -> DataFrame:
     demand = purchases.groupBy("topic", "description").agg(F.count_distinct("organism").alias("buyers"))
     leading = _top(demand, "topic", "buyers", picks * _SCORED_PER_PICK).join(audiences, "topic")
     score = F.sum(F.col("tenders") * F.col("buyers") / (F.col("audience") + _PRIOR_BUYERS))
-    return interests.join(leading, "topic").groupBy(*_PAIR).agg(score.alias("score"))
+    return skew_safe_join(interests, leading, ["topic"]).groupBy(*_PAIR).agg(score.alias("score"))
 
 
 def _popular_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tendermill.functions.aggregates import heaviest
 from tendermill.functions.tenders import buying_unit
 from tendermill.functions.text import has_text
 from tendermill.scaling.components import connected_components, with_component
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.storage.scratch import materialize
 
 
@@ -16,13 +17,11 @@ def resolve_buyers(tenders: DataFrame) -> DataFrame:
     usage = materialize(usage.where(has_text("organism") & has_text("unit")).groupBy("organism", "unit").count())
 
     # Linking a unit's names to one of them connects the same names as linking every two would.
-    anchors = usage.groupBy("unit").agg(F.min("organism").alias("anchor"))
-    labels = connected_components(usage.join(anchors, "unit").select("organism", "anchor"))
+    anchored = skew_safe_join(usage, usage.groupBy("unit").agg(F.min("organism").alias("anchor")), ["unit"])
+    labels = connected_components(anchored.select("organism", "anchor"))
 
-    names = (
-        usage.join(anchors, "unit")
-        .groupBy("organism")
-        .agg(F.sum("count").alias("tenders"), F.count_if(F.col("anchor") == F.col("organism")).alias("anchored"))
+    names = anchored.groupBy("organism").agg(
+        F.sum("count").alias("tenders"), F.count_if(F.col("anchor") == F.col("organism")).alias("anchored")
     )
     names = materialize(with_component(names, "organism", labels))
     buyers = names.groupBy("component").agg(
@@ -30,4 +29,5 @@ def resolve_buyers(tenders: DataFrame) -> DataFrame:
         F.count("*").alias("buyer_names"),
         F.sum("anchored").alias("buyer_units"),
     )
-    return names.join(buyers, "component").select("organism", "buyer_name", "tenders", "buyer_names", "buyer_units")
+    resolved = skew_safe_join(names, buyers, ["component"])
+    return resolved.select("organism", "buyer_name", "tenders", "buyer_names", "buyer_units")

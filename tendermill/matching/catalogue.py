@@ -12,6 +12,7 @@ from tendermill.functions.aggregates import heaviest
 from tendermill.functions.tenders import product_kind
 from tendermill.functions.text import has_text, squeeze_spaces
 from tendermill.matching.typos import count_descriptions, one_edit_links
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.storage.scratch import materialize, with_row_ids
 
 # Units of a pack's content, with the base unit that each converts to and the factor.
@@ -69,7 +70,7 @@ def _without_boilerplate(wordings: DataFrame) -> DataFrame:
     later = sentences.where(F.col("position") > 0)
     boilerplate = later.groupBy("sentence").agg(F.count_distinct("kind").alias("kinds"))
     specific = (
-        later.join(boilerplate.where(F.col("kinds") >= _BOILERPLATE_KINDS), "sentence", "left_anti")
+        skew_safe_join(later, boilerplate.where(F.col("kinds") >= _BOILERPLATE_KINDS), ["sentence"], "left_anti")
         .unionByName(sentences.where(F.col("position") == 0))
         .groupBy("text_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "sentence"))).alias("kept"))
@@ -143,19 +144,16 @@ def product_catalogue(tenders: DataFrame) -> DataFrame:
     products = names.groupBy("product_id").agg(
         heaviest("corrected", "entries").alias("product_name"), F.sum("entries").alias("product_entries")
     )
-    return (
-        offers.join(names.select("name", "product_id"), "name")
-        .join(products, "product_id")
-        .select(
-            "description",
-            "product_id",
-            "product_name",
-            product_kind(F.col("product_name")).alias("family"),
-            "brand",
-            "pack_count",
-            "pack_amount",
-            "pack_unit",
-            "entries",
-            "product_entries",
-        )
+    named_products = skew_safe_join(names.select("name", "product_id"), products, ["product_id"])
+    return skew_safe_join(offers, named_products, ["name"]).select(
+        "description",
+        "product_id",
+        "product_name",
+        product_kind(F.col("product_name")).alias("family"),
+        "brand",
+        "pack_count",
+        "pack_amount",
+        "pack_unit",
+        "entries",
+        "product_entries",
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions.tenders import product_set
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.storage.scratch import materialize
 
 # Longer signatures are more selective, but a large set would have too many of them. They have three products,
@@ -45,7 +46,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     members = sets.select(*_AGE, F.explode("members").alias("member"))
     frequencies = members.groupBy("member").agg(F.count("*").alias("sets"))
     return (
-        members.join(frequencies, "member")
+        skew_safe_join(members, frequencies, ["member"])
         .groupBy(*_AGE)
         .agg(
             F.sort_array(F.collect_list(F.struct("sets", "member")))["member"].alias("ranked"),
@@ -102,7 +103,7 @@ def _leads(signed: DataFrame, partners: DataFrame, threshold: Fraction) -> DataF
     buckets = partners.groupBy(*_BUCKET).agg(F.min("partner_date").alias("since"), F.count("*").alias("bucket_size"))
     needed = _needed_overlap(F.col("size"), F.col("partner_size"), threshold)
     promising = (F.col("since") < F.col("publish_date")) & (F.least("room", "partner_room") >= needed)
-    return signed.join(buckets, "signature").where(promising).select(*_AGE, *_BUCKET, "bucket_size")
+    return skew_safe_join(signed, buckets, ["signature"]).where(promising).select(*_AGE, *_BUCKET, "bucket_size")
 
 
 def _earliest_of_slices(partners: DataFrame, slices: int) -> DataFrame:
@@ -118,7 +119,7 @@ def _similar_earlier_sets(sets: DataFrame, threshold: Fraction, min_products: in
     partners = signed.toDF("partner_date", "precedent_id", *_BUCKET)
 
     def compare(leads: DataFrame, chosen: DataFrame) -> DataFrame:
-        earlier = leads.join(chosen, _BUCKET).where(F.col("partner_date") < F.col("publish_date"))
+        earlier = skew_safe_join(leads, chosen, _BUCKET).where(F.col("partner_date") < F.col("publish_date"))
         return _best_precedents(earlier, sets, threshold)
 
     leads, matches, slices = materialize(_leads(signed, partners, threshold)), [], 1
@@ -137,16 +138,12 @@ def find_precedents(tenders: DataFrame, threshold: Fraction = Fraction(7, 10), m
     dated = tenders.dropna(subset=["publish_date"]).select(*_AGE, members.alias("members"))
     dated = materialize(dated.where(F.array_size("members") >= min_products))
 
-    originals = materialize(dated.groupBy("members").agg(F.min(F.struct(*_AGE)).alias("original")))
-    similar = _similar_earlier_sets(originals.select("original.*", "members"), threshold, min_products)
-    matched = dated.join(originals, "members").join(
-        similar.withColumnRenamed("tender_id", "original_id"),
-        F.col("original.tender_id") == F.col("original_id"),
-        "left",
-    )
-    is_copy = F.col("publish_date") > F.col("original.publish_date")
-    return matched.where(is_copy | F.col("match").isNotNull()).select(
-        "tender_id",
-        F.when(is_copy, F.col("original.tender_id")).otherwise(F.col("match.precedent_id")).alias("precedent_id"),
-        F.when(is_copy, 1.0).otherwise(F.col("match.similarity")).alias("similarity"),
-    )
+    firsts = dated.groupBy("members").agg(F.min(F.struct(*_AGE)).alias("first"))
+    sets = materialize(firsts.select("first.*", "members"))
+    originals = sets.join(_similar_earlier_sets(sets, threshold, min_products), "tender_id", "left")
+    originals = originals.withColumnsRenamed({"tender_id": "original_id", "publish_date": "original_date"})
+
+    copied = F.struct(F.lit(1.0).alias("similarity"), F.col("original_id").alias("precedent_id"))
+    match = F.when(F.col("publish_date") > F.col("original_date"), copied).otherwise(F.col("match"))
+    matched = skew_safe_join(dated, originals, ["members"]).select("tender_id", match.alias("match"))
+    return matched.dropna().select("tender_id", "match.precedent_id", "match.similarity")

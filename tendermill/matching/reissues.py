@@ -7,6 +7,7 @@ from tendermill.functions.tenders import product_set
 from tendermill.functions.text import has_text
 from tendermill.functions.times import day_of
 from tendermill.scaling.components import connected_components
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.ordering import OrderedGroups, largest_group
 from tendermill.storage.scratch import materialize
 
@@ -30,7 +31,7 @@ def _links(calls: DataFrame, max_gap_days: int) -> DataFrame:
     gap = F.datediff("day", F.lag("day").over(by_day))
     starts = days.withColumn("starter", F.when(gap.isNull() | (gap > max_gap_days), F.col("first_of_day")))
     streaks = starts.withColumn("starter", F.last("starter", ignorenulls=True).over(by_day))
-    return traits.join(streaks, ["trait", "day"]).select("tender_id", "starter")
+    return skew_safe_join(traits, streaks, ["trait", "day"]).select("tender_id", "starter")
 
 
 def reissue_chains(tenders: DataFrame, max_gap_days: int = 60, min_products: int = 3) -> DataFrame:
@@ -55,5 +56,5 @@ def reissue_chains(tenders: DataFrame, max_gap_days: int = 60, min_products: int
         F.min_by("tender_id", F.struct(*_ATTEMPT_ORDER)).alias("first_tender_id"), F.count("*").alias("chain_size")
     )
     ordered = OrderedGroups.of(members, ["chain"], _ATTEMPT_ORDER, largest=largest_group(members, ["chain"]))
-    attempts = ordered.with_row_number("attempt").rows
-    return attempts.join(chains, "chain").select("tender_id", "first_tender_id", "attempt", "chain_size")
+    attempts = skew_safe_join(ordered.with_row_number("attempt").rows, chains, ["chain"])
+    return attempts.select("tender_id", "first_tender_id", "attempt", "chain_size")

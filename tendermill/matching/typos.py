@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.aggregates import heaviest
 from tendermill.functions.tenders import product_descriptions
 from tendermill.scaling.components import connected_components, with_component
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.storage.scratch import materialize, with_row_ids
 
 # A key spells out one block of the text and stands for the rest with a digest, so keys of long texts stay short.
@@ -82,4 +83,5 @@ def variant_groups(tenders: DataFrame, min_length: int = 8) -> DataFrame:
     groups = members.groupBy("component").agg(
         heaviest("description", "entries").alias("usual_spelling"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select("description", "usual_spelling", "entries", "group_size")
+    grouped = skew_safe_join(members, groups, ["component"])
+    return grouped.select("description", "usual_spelling", "entries", "group_size")

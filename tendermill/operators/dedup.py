@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.schema import RUN_ORDER
 
 
@@ -44,13 +45,11 @@ def surplus_records(records: DataFrame, kept_columns: Sequence[str] = ()) -> Dat
 
     Unlike ``duplicate_groups`` this stays flat, so it has no limit on the number of copies.
     """
-    kept = (
-        records.groupBy(F.col("tender_id").alias("_duplicated_id"))
-        .agg(F.min_by(F.struct("record_id", *kept_columns), "record_id").alias("kept"), F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
+    groups = records.groupBy("tender_id").agg(
+        F.min_by(F.struct("record_id", *kept_columns), "record_id").alias("kept"), F.count("*").alias("copies")
     )
-    copies = records.join(kept, F.col("tender_id").eqNullSafe(F.col("_duplicated_id")))
-    return copies.where(F.col("record_id") != F.col("kept.record_id")).drop("_duplicated_id", "_n")
+    duplicated = groups.where(F.col("copies") > 1).drop("copies")
+    return skew_safe_join(records, duplicated, ["tender_id"]).where(F.col("record_id") != F.col("kept.record_id"))
 
 
 def remove_records(records: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tendermill.operators.documents import nest_documents
 from tendermill.operators.lines import of_categories
 from tendermill.operators.staging import stage_budgets, stage_lines
 from tendermill.rules import DEFAULT_RULES, TenderRules
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.ordering import OrderedGroups, largest_group
 from tendermill.schema import LISTING_KEY, RUN_ORDER
 from tendermill.storage.scratch import materialize
@@ -61,7 +62,7 @@ def initial_windows(runs: DataFrame, states: DataFrame) -> DataFrame:
     to_date = day_of("started_at")
     unreadable = F.col("readable").eqNullSafe(False)
     status = F.when(unreadable, "unreadable").when(F.col("saved_date").isNotNull(), "saved").otherwise("fallback")
-    return runs.join(read_states(states), "feed_id", "left").select(
+    return skew_safe_join(runs, read_states(states), ["feed_id"], "left").select(
         *_RUN,
         status.alias("state_status"),
         F.when(~unreadable, F.coalesce("saved_date", fallback_date(to_date))).alias("from_date"),
@@ -135,7 +136,7 @@ def replay_windows(
     initial = materialize(initial)
 
     earlier = F.filter("advances", lambda run: run < F.struct(*RUN_ORDER))
-    windows = initial.join(_advancing_runs(initial), "feed_id", "left").withColumn(
+    windows = skew_safe_join(initial, _advancing_runs(initial), ["feed_id"], "left").withColumn(
         "from_date", F.coalesce(_last_saved(earlier), "from_date")
     )
 

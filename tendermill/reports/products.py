@@ -7,6 +7,7 @@ from tendermill.functions.tenders import is_usable_quantity, product_set
 from tendermill.functions.text import has_text
 from tendermill.functions.times import day_of, month_of
 from tendermill.rules import HOME_CURRENCY
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.quantiles import exact_quantiles
 from tendermill.storage.scratch import materialize
 
@@ -48,7 +49,7 @@ def unit_prices(
     usual = exact_quantiles(prices, _PRODUCT, "unit_price", {"median_price": 0.5})
     price, median, peers = F.col("unit_price"), F.col("median_price"), F.col("group_size")
     far_off = (price > median * outlier_factor) | (price < median / outlier_factor)
-    return prices.join(usual, _PRODUCT).select(
+    return skew_safe_join(prices, usual, _PRODUCT).select(
         "tender_id", *_PRODUCT, price, peers.alias("peers"), median, ((peers >= min_peers) & far_off).alias("outlier")
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.ordering import OrderedGroups
 
 
@@ -17,14 +18,14 @@ def _value_at(value: str, position: Column) -> Column:
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """One row per non-null key with ``group_size`` and the named quantiles of its non-null values.
+    """One row per key with ``group_size`` and the named quantiles of its non-null values.
 
     Quantile q lies at position q * (n - 1) among the n sorted values, interpolated linearly.
     """
     distinct = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     ordered = OrderedGroups.of(distinct, keys, [value])
     sizes = ordered.rows.groupBy(*keys).agg(F.sum("_copies").alias("group_size"))
-    ranked = ordered.with_running_totals(_through=F.col("_copies")).rows.join(sizes, list(keys))
+    ranked = skew_safe_join(ordered.with_running_totals(_through=F.col("_copies")).rows, sizes, keys)
 
     results = []
     for name, quantile in quantiles.items():

@@ -15,6 +15,7 @@ from tendermill.operators.documents import budget_aggregates
 from tendermill.operators.lines import of_categories
 from tendermill.operators.windows import in_run_order
 from tendermill.rules import DEFAULT_RULES, TenderRules
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.schema import LISTING_KEY, RUN_ORDER
 from tendermill.sources.downloads import ready_downloads, summarize_listings
 from tendermill.storage.committed import CommittedTable
@@ -66,7 +67,7 @@ def track_publications(lines: DataFrame, folder: str, rules: TenderRules = DEFAU
 
     def recount(batch: DataFrame) -> None:
         touched = seen.upsert(batch).select(*key).distinct()
-        counts.upsert(_count_publications(seen.read().join(touched, key, "left_semi")))
+        counts.upsert(_count_publications(skew_safe_join(seen.read(), touched, key, "left_semi")))
 
     return StreamJob(tenders, recount, f"{folder}/checkpoint", counts.read)
 
@@ -122,7 +123,7 @@ def track_deadlines(lines: DataFrame, current_runs: Callable[[], DataFrame], fol
     def recount(batch: DataFrame) -> None:
         runs = current_runs()
         touched = seen.upsert(batch).join(runs, "snapshot_id").select(*key).distinct()
-        histories = seen.read().join(runs, "snapshot_id").join(touched, key, "left_semi")
+        histories = skew_safe_join(seen.read().join(runs, "snapshot_id"), touched, key, "left_semi")
         changes.upsert(_deadline_changes(histories, runs))
 
     def moved() -> DataFrame:

@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -6,10 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tendermill.scaling.components import FINISHING_EDGES, connected_components
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.ordering import OrderedGroups
 from tendermill.scaling.quantiles import exact_quantiles
-from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.graphs import groups_by_hand, groups_of
+from tests.support.settings import configured
 
 
 @pytest.fixture(scope="module")
@@ -47,16 +50,28 @@ def test_a_hot_group_is_shared_among_tasks(skewed, as_if_large):
     assert len({row["task"] for row in rows if row["key"] == "hot"}) > 2
 
 
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, as_if_large):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id < 40000, NULL, id) AS key")
+    joined = skew_safe_join(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with configured(spark, scaled_down):
+        hot = Counter(row["task"] for row in rows_of(joined) if row["count"] == 40_000)
+    assert hot.total() == 40_000 and max(hot.values()) <= 15_000
+
+
 def test_quantiles_equal_numpys(skewed, as_if_large):
-    rows, levels = skewed.dropna(subset=["key"]), {"least": 0.0, "median": 0.5, "high": 0.9, "greatest": 1.0}
+    levels = {"least": 0.0, "median": 0.5, "high": 0.9, "greatest": 1.0}
     values = {}
-    for key, _, value in rows.dropna().collect():
+    for key, _, value in skewed.dropna(subset=["value"]).collect():
         values.setdefault(key, []).append(value)
     expected = [
         {"key": key, "group_size": len(group), **{name: float(np.quantile(group, q)) for name, q in levels.items()}}
         for key, group in values.items()
     ]
-    assert_same_rows(exact_quantiles(rows, ["key"], "value", levels), expected)
+    assert_same_rows(exact_quantiles(skewed, ["key"], "value", levels), expected)
 
 
 @pytest.mark.parametrize("finishing_edges", [0, 40, FINISHING_EDGES])
