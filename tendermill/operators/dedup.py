@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendermill.functions.text import has_text
 from tendermill.scaling.joins import skew_safe_join
 from tendermill.schema import RUN_ORDER
 
@@ -34,6 +35,27 @@ def latest_documents(documents: DataFrame) -> DataFrame:
     return keep_first(documents, ["tender_id"], [F.desc(name) for name in RUN_ORDER])
 
 
+def inherit_reviews(kept: DataFrame, copies: DataFrame, age: Sequence[str]) -> DataFrame:
+    """Select each kept document if any copy of its tender is selected, and give it the oldest note among them.
+
+    Documents without an id need not be the same tender, so they inherit nothing.
+    """
+    noted = has_text("control_lic_obs")
+    reviews = (
+        copies.where(noted | F.col("selected"))
+        .groupBy("tender_id")
+        .agg(
+            F.min_by("control_lic_obs", F.when(noted, F.struct(*age))).alias("oldest_note"),
+            F.bool_or("selected").alias("any_selected"),
+        )
+    )
+    inherited = {
+        "control_lic_obs": F.coalesce("oldest_note", "control_lic_obs"),
+        "selected": F.when(F.col("any_selected"), True).otherwise(F.col("selected")),
+    }
+    return kept.join(reviews, "tender_id", "left").withColumns(inherited).select(kept.columns)
+
+
 def surplus_counts(documents: DataFrame) -> DataFrame:
     """How many documents removing duplicates deletes for each tender that has any."""
     counts = documents.groupBy("tender_id").agg((F.count("*") - 1).alias("deleted"))

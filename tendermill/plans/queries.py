@@ -11,23 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.times import local_time
-from tendermill.inputs import replayed_documents, staged_lines, stored_tenders
+from tendermill.inputs import replayed_documents, replayed_runs, staged_budgets, staged_lines, stored_tenders
+from tendermill.monitoring.runs import missed_tenders, with_fate
 from tendermill.operators.dedup import latest_documents
-from tendermill.operators.documents import build_documents
+from tendermill.operators.documents import build_documents, nest_documents
 from tendermill.operators.queries import DEFAULT_WINDOW, build_tenders
 from tendermill.operators.staging import stage_budgets, stage_lines
 from tendermill.operators.windows import next_runs, read_states, replay_windows
 from tendermill.plans.loading import Loader
 from tendermill.plans.locations import open_journal, open_loader, open_quarantine, open_store
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
-from tendermill.schema import DOCUMENT_COLUMNS
+from tendermill.schema import DOCUMENT_COLUMNS, LISTING_KEY
 from tendermill.sources.exports import decode_exports
 from tendermill.sources.landing import read_landing_folder
 from tendermill.sources.tables import read_table
 from tendermill.storage.journal import RunJournal
 from tendermill.storage.json_documents import read_json_documents, write_json_documents
 from tendermill.storage.product_table import ProductTable
-from tendermill.storage.scratch import output_folder
+from tendermill.storage.scratch import materialize, output_folder, write_table
 from tendermill.storage.store import TenderStore
 
 log = logging.getLogger(__name__)
@@ -195,16 +196,43 @@ def append_documents(
     )
 
 
+def _deduplicate(store: TenderStore, output: str, merge_reviews: bool) -> DataFrame:
+    deletions = store.deduplicate(merge_reviews)
+    deletions.by_tender.write.parquet(output)
+    log.info("Deleted %d duplicate documents; %s has the count for each tender", deletions.total, output)
+    return store.read().select("record_id", *DOCUMENT_COLUMNS)
+
+
 def dedup_keep_oldest(
     spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Keep only the first-inserted document of every tender. ``output`` gets the deletions per tender."""
-    tender_store = open_store(spark, data_dir, store)
-    deletions = tender_store.deduplicate()
     output = output_folder(spark, output, "deletions")
-    deletions.by_tender.write.parquet(output)
-    log.info("Deleted %d duplicate documents; %s has the count for each tender", deletions.total, output)
-    return tender_store.read().select("record_id", *DOCUMENT_COLUMNS)
+    return _deduplicate(open_store(spark, data_dir, store), output, merge_reviews=False)
+
+
+def dedup_merge_reviews(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Like ``dedup_keep_oldest``, but a selection or note that only a deleted copy had passes to the kept one."""
+    output = output_folder(spark, output, "deletions")
+    return _deduplicate(open_store(spark, data_dir, store), output, merge_reviews=True)
+
+
+def recover_missed_tenders(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
+    """Store the tenders that were listed too late for any window, each as first listed, and return them."""
+    tender_store = open_store(spark, data_dir, store)
+    lines, windows = staged_lines(spark, data_dir), replayed_runs(spark, data_dir, rules)
+    missed = missed_tenders(lines, windows, tender_store.read(), rules).select(*LISTING_KEY)
+    missed = write_table(missed, output_folder(spark, None, "missed"))
+
+    late = with_fate(lines.join(missed, LISTING_KEY), windows, rules).where(F.col("fate") == "before_window")
+    documents = materialize(nest_documents(late, staged_budgets(spark, data_dir), rules, carry=["started_at"]))
+    if not documents.isEmpty():
+        tender_store.insert_absent(documents)
+    return documents.drop("started_at")
 
 
 def refresh_keep_reviews(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.operators.dedup import keep_first, surplus_counts
+from tendermill.operators.dedup import inherit_reviews, keep_first, surplus_counts
 from tendermill.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, REVIEW_COLUMNS, RUN_ORDER
 from tendermill.storage.committed import Commit, CommittedTable
 
@@ -100,11 +100,15 @@ class TenderStore:
         self.table.replace(base, oldest, unique=True)
         return self.read().count() - stored.count()
 
-    def deduplicate(self) -> Deletions:
-        """Rewrite the store with only the oldest document of each tender, which also compacts its files."""
+    def deduplicate(self, merge_reviews: bool = False) -> Deletions:
+        """Rewrite the store with only the oldest document of each tender.
+
+        With ``merge_reviews``, it inherits a selection or a note that only the deleted copies had.
+        """
         base = self.table.head()
         stored = self._content(base)
-        self.table.replace(base, keep_first(stored, ["tender_id"], AGE_ORDER), unique=True)
+        oldest = keep_first(stored, ["tender_id"], AGE_ORDER)
+        self.table.replace(base, inherit_reviews(oldest, stored, AGE_ORDER) if merge_reviews else oldest, unique=True)
         return Deletions(stored.count() - self.read().count(), surplus_counts(stored))
 
     def refresh(self, latest: DataFrame) -> DataFrame:

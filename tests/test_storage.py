@@ -102,6 +102,33 @@ def test_deduplicating_reports_deletions_and_is_idempotent(spark, tmp_path):
     assert tuples_of(store.read(), "record_id") == [(1,), (2,), (5,), (7,), (8,)]
 
 
+def test_merging_reviews_rescues_what_only_a_deleted_copy_had(spark, tmp_path):
+    records = _records(
+        spark,
+        record("a", budget=1),
+        record("a", control_lic_obs="older"),
+        record("a", control_lic_obs="newer", selected=True),
+        record("b", control_lic_obs="own", selected=None),
+        record("b", control_lic_obs="other"),
+        record(None),
+        record(None, control_lic_obs="unrelated", selected=True),
+    )
+    store = TenderStore(spark, str(tmp_path), records)
+    assert store.deduplicate(merge_reviews=True).total == 4
+    assert tuples_of(store.read(), "tender_id", "budget", "control_lic_obs", "selected") == [
+        (None, 1000, "", False),
+        ("a", 1, "older", True),
+        ("b", 1000, "own", None),
+    ]
+
+
+def test_recovered_tenders_are_stored_once(spark, generated, tmp_path):
+    recovered = queries.recover_missed_tenders(spark, generated, store=str(tmp_path))
+    assert queries.recover_missed_tenders(spark, generated, store=str(tmp_path)).isEmpty()
+    added = TenderStore(spark, str(tmp_path)).read().where("record_id IS NULL")
+    assert_same_rows(added.select(recovered.columns), recovered)
+
+
 def test_refreshing_twice_changes_no_document(spark, awkward, tmp_path):
     store, latest = open_store(spark, awkward, str(tmp_path)), latest_documents(replayed_documents(spark, awkward))
     first, second = store.refresh(latest), store.refresh(latest)
