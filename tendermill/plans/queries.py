@@ -76,9 +76,10 @@ def build_tenders_from_files(
 
     Invalid pairs give no documents; the log says how many there are of each kind.
     """
-    decoded = decode_exports(_exports(spark, data_dir, landing), output_folder(spark, None, "decoded"))
+    folder = output_folder(spark, None, "decoded")
+    decoded = decode_exports(_exports(spark, data_dir, landing), folder)
     for status, exports in decoded.rejections().items():
-        log.warning("%d exports were skipped as %s", exports, status)
+        log.warning("%d exports were skipped as %s; %s/part=statuses names them", exports, status, folder)
     return build_documents(stage_lines(decoded.lines), stage_budgets(decoded.budgets), window, rules)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tendermill.storage.scratch import materialize
 
-# Once no more edges than this are left, one task finishes them faster than another pass would start.
-FINISHING_EDGES = 500_000
+# Once a pass leaves no more edges than this, one task finishes them faster than another pass would start.
+FINISHING_EDGES = 100_000
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -59,7 +59,7 @@ def connected_components(links: DataFrame, finishing_edges: int = FINISHING_EDGE
     """
     edges = materialize(links.toDF("a", "b").where(F.col("a") != F.col("b")))
     merges: list[DataFrame] = []
-    while edges.count() > finishing_edges:
+    while not merges or edges.count() > finishing_edges:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
 

@@ -6,6 +6,7 @@ A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -27,6 +28,10 @@ class Commit:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
+def _manifest(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class CommittedTable:
     """A table at ``path`` with a declared schema, empty until its first commit."""
 
@@ -40,8 +45,16 @@ class CommittedTable:
 
     def head(self) -> Commit:
         """The latest commit, numbered 0 if there is none."""
-        manifests = [name for name in self._commits.names() if name.endswith(".json")]
-        return Commit(**json.loads(self._commits.read_text(manifests[-1]))) if manifests else Commit()
+        # Numbers have no gaps, so a few probes find the last one without listing a long history.
+        beyond = 1
+        while self._commits.holds(_manifest(beyond)):
+            beyond *= 2
+        first_free = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda number: not self._commits.holds(_manifest(number))
+        )
+        if first_free == 1:
+            return Commit()
+        return Commit(**json.loads(self._commits.read_text(_manifest(first_free - 1))))
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given data folders, by default those of the latest commit."""
@@ -60,7 +73,7 @@ class CommittedTable:
     def commit(self, base: Commit, folders: Sequence[str], **notes: Any) -> None:
         """Make ``folders`` the table's content. Fails if another commit has followed ``base`` meanwhile."""
         commit = Commit(base.number + 1, list(folders), notes)
-        self._commits.publish_text(f"{commit.number:010d}.json", json.dumps(asdict(commit), indent=2))
+        self._commits.publish_text(_manifest(commit.number), json.dumps(asdict(commit), indent=2))
 
     def append(self, base: Commit, rows: DataFrame, **notes: Any) -> int:
         """Add rows and return their number. Without rows, the table stays as it is."""

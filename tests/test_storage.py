@@ -36,6 +36,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert abandoned.path in table.obsolete_folders()
 
 
+def test_the_head_is_always_the_latest_commit(spark, tmp_path):
+    table = CommittedTable(spark, str(tmp_path), "id bigint")
+    for number in range(20):
+        assert table.head().number == number
+        table.commit(table.head(), [])
+
+
 def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     table = CommittedTable(spark, str(tmp_path), "id bigint")
     base = table.head()
