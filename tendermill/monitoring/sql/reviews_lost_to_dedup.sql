@@ -1,11 +1,11 @@
 SELECT
-    surplus.record_id,
-    surplus.tender_id,
-    kept.record_id AS kept_record_id,
-    surplus.selected IS TRUE AND kept.selected IS NOT TRUE AS selection_lost,
-    coalesce(surplus.control_lic_obs, '') <> ''
-        AND surplus.control_lic_obs IS DISTINCT FROM kept.control_lic_obs AS note_lost,
-    surplus.control_lic_obs
-FROM tender_store AS surplus
-JOIN (${dedup_keep_oldest}) AS kept ON kept.tender_id IS NOT DISTINCT FROM surplus.tender_id
-WHERE selection_lost OR note_lost
+    record_id,
+    tender_id,
+    first_value(record_id) OVER copies AS kept_record_id,
+    selected IS TRUE AND first_value(selected) OVER copies IS NOT TRUE AS selection_lost,
+    coalesce(control_lic_obs, '') <> ''
+        AND control_lic_obs IS DISTINCT FROM first_value(control_lic_obs) OVER copies AS note_lost,
+    control_lic_obs
+FROM tender_store
+WINDOW copies AS (PARTITION BY tender_id ORDER BY record_id)
+QUALIFY selection_lost OR note_lost
