@@ -42,7 +42,10 @@ def _signature_length(overlap: Column) -> Column:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's ``ranked`` members, rarest first, and how many of them are ``shared`` with any other set."""
+    """Each set's ``ranked`` members, rarest first, and how many of them are ``shared`` with any other set.
+
+    Each member also flips one bit of ``bitmap``, so two sets differ in at least as many members as bits.
+    """
     members = sets.select(*_AGE, F.explode("members").alias("member"))
     frequencies = members.groupBy("member").agg(F.count("*").alias("sets"))
     return (
@@ -52,6 +55,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("sets", "member")))["member"].alias("ranked"),
             F.count("*").alias("size"),
             F.count_if(F.col("sets") > 1).alias("shared"),
+            F.bit_xor(F.expr("shiftleft(1L, int(member & 63))")).alias("bitmap"),
         )
     )
 
@@ -75,7 +79,7 @@ def _signatures(sets: DataFrame, threshold: Fraction, min_products: int) -> Data
         next_ranks = F.when(length > chosen, F.sequence(rank + 1, F.col("spare") + chosen)).otherwise(F.array(rank))
         choices = choices.withColumn("rank", F.explode(next_ranks))
         choices = choices.withColumn("signature", F.xxhash64("signature", F.col("ranked")[rank]))
-    return choices.select(*_AGE, "signature", "size", (length + size - 1 - rank).alias("room"))
+    return choices.select(*_AGE, "signature", "size", (length + size - 1 - rank).alias("room"), "bitmap")
 
 
 def _best_precedents(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -103,12 +107,13 @@ def _leads(signed: DataFrame, partners: DataFrame, threshold: Fraction) -> DataF
     buckets = partners.groupBy(*_BUCKET).agg(F.min("partner_date").alias("since"), F.count("*").alias("bucket_size"))
     needed = _needed_overlap(F.col("size"), F.col("partner_size"), threshold)
     promising = (F.col("since") < F.col("publish_date")) & (F.least("room", "partner_room") >= needed)
-    return skew_safe_join(signed, buckets, ["signature"]).where(promising).select(*_AGE, *_BUCKET, "bucket_size")
+    leads = skew_safe_join(signed, buckets, ["signature"]).where(promising)
+    return leads.select(*_AGE, "size", "bitmap", *_BUCKET, "bucket_size")
 
 
 def _earliest_of_slices(partners: DataFrame, slices: int) -> DataFrame:
     """At most ``slices`` sets of each bucket: the earliest in each of as many random slices."""
-    earliest = F.min(F.struct("partner_date", "precedent_id")).alias("earliest")
+    earliest = F.min(F.struct("partner_date", "precedent_id", "partner_bitmap")).alias("earliest")
     sliced = partners.groupBy(*_BUCKET, F.pmod(F.xxhash64("precedent_id", "signature"), slices))
     return sliced.agg(earliest).select(*_BUCKET, "earliest.*")
 
@@ -116,11 +121,16 @@ def _earliest_of_slices(partners: DataFrame, slices: int) -> DataFrame:
 def _similar_earlier_sets(sets: DataFrame, threshold: Fraction, min_products: int) -> DataFrame:
     """A ``match`` for every distinct set that has a similar one published earlier."""
     signed = materialize(_signatures(sets, threshold, min_products))
-    partners = signed.toDF("partner_date", "precedent_id", *_BUCKET)
+    partners = signed.toDF("partner_date", "precedent_id", *_BUCKET, "partner_bitmap")
+
+    # Tested inside the join, so that a pair which is clearly dissimilar never becomes a row.
+    size, partner_size = F.col("size"), F.col("partner_size")
+    most_differences = size + partner_size - 2 * _needed_overlap(size, partner_size, threshold)
+    plausible = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("partner_bitmap"))) <= most_differences
+    earlier = F.col("partner_date") < F.col("publish_date")
 
     def compare(leads: DataFrame, chosen: DataFrame) -> DataFrame:
-        earlier = skew_safe_join(leads, chosen, _BUCKET).where(F.col("partner_date") < F.col("publish_date"))
-        return _best_precedents(earlier, sets, threshold)
+        return _best_precedents(skew_safe_join(leads, chosen, _BUCKET).where(earlier & plausible), sets, threshold)
 
     leads, matches, slices = materialize(_leads(signed, partners, threshold)), [], 1
     while (leads.agg(F.avg("bucket_size")).first()[0] or 0) > slices * _WIDENING:

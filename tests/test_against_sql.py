@@ -40,6 +40,20 @@ def test_awkward_tables_with_every_group_split(spark, awkward, as_if_large, name
     _check(spark, awkward, name)
 
 
+@pytest.mark.parametrize("name", ["open_tender_queue", "product_variant_groups", "run_metrics"])
+def test_losing_all_shuffle_output_between_steps_changes_nothing(spark, awkward, as_if_large, monkeypatch, name):
+    environment, frame_class = spark.sparkContext._jsc.sc().env(), type(spark.range(1))
+    checkpoint = frame_class.checkpoint
+
+    def checkpoint_then_lose_executor(frame):
+        kept = checkpoint(frame)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return kept
+
+    monkeypatch.setattr(frame_class, "checkpoint", checkpoint_then_lose_executor)
+    _check(spark, awkward, name)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty, name):
     assert QUERIES[name](spark, empty).collect() == []
