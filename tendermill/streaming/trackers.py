@@ -109,7 +109,8 @@ def _deadline_changes(deadlines: DataFrame, runs: DataFrame) -> DataFrame:
 def track_deadlines(lines: DataFrame, current_runs: Callable[[], DataFrame], folder: str) -> StreamJob:
     """The tenders whose deadline moved from one of a feed's snapshots to the next.
 
-    A late line can change the middle of a history, so the histories that a batch touches are counted anew.
+    A late line can change the middle of a history, so the histories that a batch touches are counted anew. A
+    snapshot should be among ``current_runs`` before its lines arrive; if not, it counts from the next such batch.
     """
     deadlines = (
         lines.dropna(subset=["tender_id", "close_date"])

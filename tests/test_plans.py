@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tendermill.registry import QUERIES, package_queries
+from tests.support.files import budget_csv, zipped_lines
 from tests.support.settings import configured
+from tests.support.tables import line, sheet
 
 BATCH_QUERIES = [name for name in QUERIES if name not in package_queries("streaming")]
 
@@ -78,6 +80,27 @@ def test_copies_of_a_tender_are_dropped_before_the_shuffle(spark, generated, unb
     assert "PushedFilters: [IsNotNull(tender_id)]" in plan and "products" not in plan
 
 
+def _scans(plans: list[str], marker: str) -> list[str]:
+    return [step for plan in plans for step in plan.splitlines() if "FileScan" in step and marker in step]
+
+
+def test_a_later_load_opens_only_new_files_and_reads_only_the_stores_ids(
+    spark, tmp_path, unbroadcastable, intermediate_plans
+):
+    folders = {name: f"{tmp_path}/{name}" for name in ("landing", "store", "state")}
+    for day in (2, 3):
+        run_folder = tmp_path / f"landing/feed_id=1/snapshot_id={day}/started_at=2026060{day}T060000"
+        run_folder.mkdir(parents=True)
+        (run_folder / "a.zip").write_bytes(zipped_lines(sheet(line(f"1-{day}-LE26", f"2026-06-0{day}"))))
+        (run_folder / "a.csv").write_bytes(budget_csv([]))
+        intermediate_plans.clear()
+        QUERIES["load_landed_exports"](spark, str(tmp_path), **folders)
+
+    opened, stored = _scans(intermediate_plans, "content:binary"), _scans(intermediate_plans, "/store/data/")
+    assert opened and all(re.search(r"PartitionFilters: \[[^]]*snapshot_id[^]]* >= 3", scan) for scan in opened)
+    assert stored and all(scan.endswith("ReadSchema: struct<tender_id:string>") for scan in stored)
+
+
 @pytest.mark.parametrize("name", ["normalize_text", "store_audit", "csv_scan", "extract_download_url"])
 def test_row_by_row_queries_do_not_shuffle(spark, generated, name):
     assert "Exchange" not in _plan(QUERIES[name](spark, generated))
