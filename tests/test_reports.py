@@ -104,7 +104,7 @@ def test_frequent_products_are_all_found_and_closely_counted(spark, tables):
     _assert_frequent_products(queries.approx_frequent_products(spark, tables), counts, sum(counts.values()))
 
 
-def test_frequent_products_in_a_tail_far_longer_than_the_sketch(spark):
+def test_frequent_products_in_a_tail_far_longer_than_the_sketch(spark, as_if_large):
     wording = "if(id < 2000, 'early', if(id >= 998000, 'late', if(id % 700 = 0, 'rare', string(id))))"
     lines = spark.range(1_000_000).selectExpr(f"{wording} AS description")
     _assert_frequent_products(estimates.frequent_products(lines), {"early": 2000, "late": 2000}, 1_000_000)
