@@ -73,8 +73,9 @@ def initial_windows(runs: DataFrame, states: DataFrame) -> DataFrame:
 def with_due_lines(windows: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the number of the snapshot's lines that were published inside its window, whatever their id."""
     publications = lines.groupBy("snapshot_id", "publish_date").count()
-    due = F.sum(F.when(_is_due(), F.col("count")).otherwise(0))
-    return windows.join(publications, "snapshot_id", "left").groupBy(*windows.columns).agg(due.alias("due_lines"))
+    due = skew_safe_join(publications, windows, ["snapshot_id"]).where(_is_due())
+    counts = due.groupBy("snapshot_id").agg(F.sum("count").alias("due_lines"))
+    return windows.join(counts, "snapshot_id", "left").fillna(0, "due_lines")
 
 
 def _tenders_by_day(runs: DataFrame, lines: DataFrame, rules: TenderRules) -> DataFrame:
@@ -84,8 +85,7 @@ def _tenders_by_day(runs: DataFrame, lines: DataFrame, rules: TenderRules) -> Da
     the lines contribute, wherever the window turns out to start.
     """
     return (
-        of_categories(lines, rules.categories)
-        .join(runs.select(*RUN_ORDER), "snapshot_id")
+        skew_safe_join(of_categories(lines, rules.categories), runs.select(*RUN_ORDER), ["snapshot_id"])
         .where(_never_null(F.col("publish_date") <= midnight(day_of("started_at"))))
         .groupBy(*LISTING_KEY)
         .agg(day_of(F.max("publish_date")).alias("day"))
@@ -158,6 +158,6 @@ def run_documents(
     """The documents that the runs of ``replay_windows`` yield, each with its run's ``started_at``."""
     loaded = windows.where(F.col("outcome") == "loaded").select(*RUN_ORDER, "from_date", "to_date")
     # Joining comes before staging, so that the rows of other snapshots are never parsed.
-    lines = stage_lines(raw_lines.join(loaded, "snapshot_id"))
-    budgets = stage_budgets(raw_budgets.join(loaded, "snapshot_id"))
+    lines = stage_lines(skew_safe_join(raw_lines, loaded, ["snapshot_id"]))
+    budgets = stage_budgets(skew_safe_join(raw_budgets, loaded, ["snapshot_id"]))
     return nest_documents(kept_lines(lines, rules), budgets, rules, carry=["started_at"])
