@@ -1,10 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of any executor."""
 
 import logging
-import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +14,23 @@ from tendermill.storage.files import FreshFolder
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+SaveTable = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may go without one. It gets a place among Spark's own files for the session,
+    which Spark removes when the session stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tendermill-")
+        folder = f"{SparkFiles.getRootDirectory()}/tendermill-shared"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -53,6 +61,28 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def work_tables(spark: SparkSession, purpose: str) -> Iterator[SaveTable]:
+    """A function that saves rows as a table and reads them back. The tables are removed when the block ends.
+
+    Unlike a checkpoint, such a table is compressed by column and read by column. The shuffle files that led to it
+    are released at once, so a job of many steps needs the disk of its largest step and not of their sum.
+    """
+    with work_folder(spark, purpose) as folder:
+        numbers = count()
+
+        def save(rows: DataFrame) -> DataFrame:
+            path, earlier = f"{folder}/{next(numbers)}", spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            try:
+                rows.write.parquet(path, compression="zstd")
+            finally:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield save
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
