@@ -1,77 +1,88 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated local contraction.
 
-In each pass every node merges into the neighbour with the least hash, which shrinks any graph by a constant
-factor, however long its chains or large its hubs (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Passes use only pre-aggregated groupings and equi-joins.
+In each pass every task joins up its own edges, a bounded chunk at a time, and names each piece after its node
+with the least hash. A node that got several names shows that those names belong together, which gives the edges
+of the next pass; a node that named no piece leaves the graph. A hub sends one row per chunk however many edges
+it has, and a chain shrinks by a constant factor per pass. Graphs of every size take these same steps.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.storage.scratch import materialize
 
-# Once a pass leaves no more edges than this, one task finishes them faster than another pass would start.
-FINISHING_EDGES = 100_000
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    first_wins = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(first_wins, F.col("a")).otherwise(F.col("b")).alias("offer"),
-    )
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
-
-
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """The edges that remain between the merged nodes."""
-    for end in ("a", "b"):
-        edges = edges.join(targets.withColumnRenamed("node", end), end).drop(end)
-        edges = edges.withColumnRenamed("component", end)
-    between = edges.where(F.col("a") != F.col("b"))
-    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the nodes of at most ``FINISHING_EDGES`` edges by hooking roots together and flattening."""
-    edges = list(batches)
-    if not edges:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in edges]).dictionary_encode()
-    nodes, (first, second) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while (root[first] != root[second]).any():
-        np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-
-def connected_components(links: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+CHUNK_EDGES = 1_000_000
+
+# A star collapses in two passes under one order of the nodes. Drawing a new order then rules out lasting bad luck.
+_PASSES_PER_ORDER = 3
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches regrouped into tables of ``size`` rows, and a last one with the rest."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        while rows >= size:
+            table = pa.Table.from_batches(held)
+            yield table.slice(0, size)
+            held, rows = table.slice(size).to_batches(), rows - size
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _name_pieces(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each chunk, the node with the least hash that the chunk connects it to."""
+    for edges in _chunks(batches, chunk_edges):
+        ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+        codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        hashes[codes] = np.concatenate([edges["a_hash"], edges["b_hash"]])
+        order = np.argsort(hashes)
+        nodes, (first, second) = ends.dictionary.take(order), np.split(np.argsort(order)[codes], 2)
+
+        root = np.arange(len(nodes))
+        while (root[first] != root[second]).any():
+            np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "name": nodes.take(root)})
+
+
+def connected_components(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """``(node, component)`` for every node linked to another, given two columns of node ids of one type.
 
-    A component is named after an arbitrary one of its nodes.
+    A component is named after an arbitrary one of its nodes. A task holds ``chunk_edges`` edges at a time.
     """
-    edges = materialize(links.toDF("a", "b").where(F.col("a") != F.col("b")))
-    merges: list[DataFrame] = []
-    while not merges or edges.count() > finishing_edges:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-
+    edges = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.repartition(1).mapInArrow(_finish, f"node {node_type}, component {node_type}")
-    for targets in reversed(merges):
-        merged = with_component(targets.toDF("member", "target"), "target", labels)
+    passes: list[DataFrame] = []
+    while True:
+        seed = F.lit(len(passes) // _PASSES_PER_ORDER)
+        hashed = edges.withColumns({f"{end}_hash": F.xxhash64(seed, end) for end in ("a", "b")})
+        named = hashed.mapInArrow(partial(_name_pieces, chunk_edges), f"node {node_type}, name {node_type}")
+        # A node has at most one name per chunk, whatever its degree.
+        names = materialize(named.groupBy("node").agg(F.collect_set("name").alias("names")))
+        passes.append(names.select(F.col("node").alias("member"), F.array_min("names").alias("target")))
+        edges = names.select(F.array_min("names").alias("a"), F.explode("names").alias("b"))
+        edges = edges.where(F.col("a") != F.col("b"))
+        if edges.isEmpty():
+            break
+        edges = edges.distinct()
+
+    labels = passes.pop().toDF("node", "component")
+    for targets in reversed(passes):
+        merged = with_component(targets, "target", labels)
         labels = materialize(merged.select(F.col("member").alias("node"), "component"))
     return labels
 
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's node. A node without a label is its own component."""
-    labelled = rows.join(labels.withColumnRenamed("node", node), node, "left")
+    labelled = skew_safe_join(rows, labels.withColumnRenamed("node", node), [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tendermill.scaling.components import FINISHING_EDGES, connected_components
+from tendermill.scaling.components import CHUNK_EDGES, connected_components
 from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.ordering import OrderedGroups
 from tendermill.scaling.quantiles import exact_quantiles
@@ -74,13 +74,17 @@ def test_quantiles_equal_numpys(skewed, as_if_large):
     assert_same_rows(exact_quantiles(skewed, ["key"], "value", levels), expected)
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 40, FINISHING_EDGES])
-def test_components_of_chains_hubs_and_random_graphs(spark, finishing_edges):
+@pytest.mark.parametrize("chunk_edges", [1, 40, CHUNK_EDGES])
+def test_components_of_chains_hubs_and_random_graphs(spark, as_if_large, chunk_edges):
     random = Random(2)
     chain = [(f"c{number}", f"c{number + 1}") for number in range(400)]
     hub = [("hub", f"s{number}") for number in range(400)]
     scattered = [(f"r{random.randrange(300)}", f"r{random.randrange(300)}") for _ in range(200)]
     links = [*chain, *hub, *hub[:5], *scattered, ("alone", "alone"), ("unlinked", None)]
 
-    labels = connected_components(spark.createDataFrame(links, "x string, y string"), finishing_edges)
+    labels = connected_components(spark.createDataFrame(links, "x string, y string"), chunk_edges)
     assert groups_of(tuples_of(labels)) == groups_by_hand([link for link in links if link[1] not in (None, link[0])])
+
+
+def test_a_graph_without_links_has_no_components(spark):
+    assert connected_components(spark.createDataFrame([(1, 1)], "x long, y long")).collect() == []
