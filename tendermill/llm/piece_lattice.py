@@ -136,7 +136,7 @@ class Lattice:
         A* search runs from the end to the start. The forward score of a node is exactly the best that the rest of
         the way can add, so complete paths leave the queue in order and no step is wasted.
         """
-        nodes, owners, heuristic = [0], [0], [0.0]
+        nodes, owners, heuristic = [], [], [0.0]
         for owner, word in enumerate(words):
             inside, so_far = range(self._starts[word] + 1, self._starts[word + 1]), heuristic[-1]
             nodes += inside
@@ -146,17 +146,17 @@ class Lattice:
 
         # Among equal estimates the one nearest the start goes first, so ties don't widen the search.
         arrival = count()
-        queue = [(-heuristic[-1], len(nodes) - 1, next(arrival), 0.0, None)]
+        queue = [(-heuristic[-1], len(nodes), next(arrival), 0.0, None)]
         while queue:
             _, position, _, behind, tail = heapq.heappop(queue)
             if position == 0:
                 ids: list[list[int]] = [[] for _ in words]
                 while tail:
-                    end, piece, tail = tail
-                    ids[owners[end]].append(~characters[end] if piece == _UNKNOWN else piece)
+                    last, piece, tail = tail
+                    ids[owners[last]].append(~characters[last] if piece == _UNKNOWN else piece)
                 yield heuristic[-1] - behind, ids
                 continue
-            for piece, length, score in self._table.edges[states[position]]:
+            for piece, length, score in self._table.edges[states[position - 1]]:
                 source, gained = position - length, behind + score
                 estimate = gained + heuristic[source]
-                heapq.heappush(queue, (-estimate, source, next(arrival), gained, (position, piece, tail)))
+                heapq.heappush(queue, (-estimate, source, next(arrival), gained, (position - 1, piece, tail)))
