@@ -1,102 +1,112 @@
-"""Finding a labelled button in loose HTML, which Spark's XPath functions reject."""
+"""Finding a labelled button in loose HTML, which Spark's XPath functions reject.
+
+One regular expression cuts a page into tokens, and one fold over them follows which elements are open. Python is
+needed only for the table of character references.
+"""
 
 import html
 import re
-from collections.abc import Iterator
 from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = " \t\n\f\r"
-_VALUE = rf"""(?:"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+)"""
-_ATTRIBUTE = re.compile(rf"([^{_SPACE}/>][^{_SPACE}/>=]*+)(?:[{_SPACE}]*+=[{_SPACE}]*+({_VALUE}))?+")
-_MARKUP = re.compile(
-    rf"<(?P<closing>/?)(?P<name>[A-Za-z][^{_SPACE}/>]*+)"
-    rf"(?P<attributes>(?:[{_SPACE}/]++|{_ATTRIBUTE.pattern})*)(?:>|\Z)"
-    r"|<!--(?:-?>|.*?(?:--!?>|\Z))"
-    r"|<[!?/][^>]*+>?",
-    re.DOTALL,
+# From the HTML standard: elements without content, elements whose content is never markup, tags that change nothing
+# inside the body, and the end tags that also end a button left open inside their element.
+_VOID = "area base br col embed hr img input link meta param source track wbr".split()
+_RAW_TEXT = "iframe noembed noframes script style textarea title xmp".split()
+_PAGE_FRAME = ["html", "head", "body"]
+_ENDING_BUTTONS = (
+    "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer h1 h2 h3 h4 h5 h6 header li main menu nav object ol pre section summary table tbody td template tfoot th "
+    "thead tr ul"
+).split()
+
+_VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
+_ATTRIBUTE = rf"[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
+_REST_OF_TAG = rf"(?:{_ATTRIBUTE})*+(?:>|\z)"
+_TOKEN = (
+    rf"(?is)<(?!(?:title|style)\s*/>)({'|'.join(_RAW_TEXT)})(?=[\s/>]){_REST_OF_TAG}.*?(?=</\1[\s/>]|\z)"
+    rf"|</?[a-z][^\s/>]*+{_REST_OF_TAG}|<!--(?:-?>|.*?(?:--!?>|\z))|<[!?/][^>]*+>?|<?[^<]*+"
 )
-_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|(?P<name>[A-Za-z0-9]+[;=]?))")
-
-# Elements that have no content, and elements whose content is never markup, in the HTML standard.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = frozenset("iframe noembed noframes script style textarea title xmp".split())
-_PAGE_FRAME = frozenset(["html", "head", "body"])
+_ONCLICK = rf"(?i)\A<button(?:(?!onclick[\s/>=])(?:{_ATTRIBUTE}))*+onclick\s*+=\s*+({_VALUE})"
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|(?P<name>[A-Za-z0-9]+[;=]?))")
+
+# ``open`` names the open elements from the innermost outwards, each followed by a space. ``tag`` is the start tag of a
+# button whose first text is not complete yet, and ``text`` that text so far.
+_START = "named_struct('open', '', 'tag', string(NULL), 'text', '', 'buttons', cast(array() AS array<array<string>>))"
+
+
+def _read_token(state: Column, token: Column) -> Column:
+    opened, source, name = state["open"], token["source"], token["name"]
+
+    def depth(element: Column | str) -> Column:
+        spaced = F.concat(F.lit(" "), F.lit(element), F.lit(" "))
+        return F.position(spaced, F.concat(F.lit(" "), opened))
+
+    closed = opened.substr(depth(name) + F.length(name) + 1, F.length(opened))
+    is_end, is_foreign = source.startswith("</"), name.isin("svg", "math") | (depth("svg") + depth("math") > 0)
+    beyond_button = depth("button").between(1, depth(name)) & ~name.isin(_ENDING_BUTTONS)
+    is_stray = is_end & ((depth(name) == 0) | beyond_button)
+    starts_button = ~is_end & (name == "button") & (depth("template") == 0)
+    now_open = (
+        F.when((name == "") | is_stray | name.isin(_VOID) | (source.endswith("/>") & is_foreign), opened)
+        .when(is_end, closed)
+        .otherwise(F.concat(name, F.lit(" "), F.when(starts_button & (depth(name) > 0), closed).otherwise(opened)))
+    )
+
+    has_text = state["text"] != ""
+    buttons = F.when(has_text, F.array_append(state["buttons"], F.array(state["text"], state["tag"])))
+    after_markup = F.struct(
+        now_open.alias("open"),
+        F.when(starts_button, source).when(~has_text, state["tag"]).alias("tag"),
+        F.lit("").alias("text"),
+        buttons.otherwise(state["buttons"]).alias("buttons"),
+    )
+    is_label = state["tag"].isNotNull() & opened.startswith("button ") & (depth("template") == 0)
+    # A stray </p> or </br> inserts an empty element, which ends the text before it. Other stray end tags vanish.
+    return (
+        F.when(name.isNull() & is_label, state.withField("text", F.concat(state["text"], source)))
+        .when(name.isNull() | name.isin(_PAGE_FRAME) | (is_stray & ~name.isin("p", "br")), state)
+        .otherwise(after_markup)
+    )
+
+
+def labelled_buttons(page: Column) -> Column:
+    """The page's buttons that hold text, in order: each one's first direct ``text`` node and its ``onclick``.
+
+    The page is read as a browser would without running scripts. Character references are not decoded yet.
+    """
 
+    def named(source: Column) -> Column:
+        name = F.when(source.rlike(r"\A<[A-Za-z!?/]"), F.regexp_extract(source, r"\A</?([A-Za-z][^\s/>]*)", 1))
+        return F.struct(source.alias("source"), F.lower(name).alias("name"))
 
-def _attribute(attributes: str, wanted: str) -> str:
-    """The decoded value of a tag's first attribute of this name; ``''`` without one."""
+    def described(button: Column) -> Column:
+        onclick = F.regexp_replace(F.regexp_extract(button[1], _ONCLICK, 1), r"""(?s)\A["'](.*).\z""", "$1")
+        return F.struct(button[0].alias("text"), F.regexp_replace(onclick, r"\r\n?", "\n").alias("onclick"))
 
-    def decode(entity: re.Match) -> str:
-        # In an attribute, browsers leave ``&reg=1`` and ``&region`` alone, unlike ``html.unescape``.
-        return html.unescape(entity[0]) if entity["name"] is None or entity["name"] in html5 else entity[0]
+    tokens = F.array_append(F.regexp_extract_all(page, F.lit(_TOKEN), 0), "<!end>")
+    return F.transform(F.aggregate(F.transform(tokens, named), F.expr(_START), _read_token)["buttons"], described)
 
-    for name, value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == wanted:
-            return _ENTITY.sub(decode, value[1:-1] if value.startswith(("'", '"')) else value)
-    return ""
 
+def _decoded(text: str) -> str:
+    def character(reference: re.Match) -> str:
+        # In an attribute, browsers leave ``&reg=1`` and ``&region`` alone, unlike ``html.unescape``.
+        return html.unescape(reference[0]) if reference["name"] is None or reference["name"] in html5 else reference[0]
 
-def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
-    """``(kind, name, content)`` for each text, opening tag, closing tag and comment of a page."""
     # Eight digits are already beyond Unicode, and thousands would make ``html.unescape`` raise.
-    page = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", re.sub(r"\r\n?", "\n", page))
-    position = 0
-    while markup := _MARKUP.search(page, position):
-        yield "text", "", page[position : markup.start()]
-        position = markup.end()
-        name = (markup["name"] or "").lower()
-        if not name:
-            yield "comment", "", ""
-        elif markup["closing"]:
-            yield "close", name, ""
-        else:
-            yield "open", name, markup["attributes"]
-            if name in _RAW_TEXT:
-                end = re.compile(rf"</{name}[{_SPACE}/>]", re.IGNORECASE).search(page, position)
-                position = end.start() if end else len(page)
-    yield "text", "", page[position:]
-    yield "end", "", ""
-
-
-def find_onclick(page: str, label: str) -> str | None:
-    """The ``onclick`` of the first button whose first direct text node is the label; see ``button_onclick``."""
-    open_elements: list[str] = []
-    candidate, text = None, ""
-    for kind, name, content in _tokens(page):
-        if kind == "text":
-            if candidate is not None and open_elements[-1:] == ["button"] and "template" not in open_elements:
-                text += html.unescape(content)
-            continue
-        if name in _PAGE_FRAME or (kind == "close" and name not in open_elements):
-            continue
-        if text:
-            if text.strip(" \t\n\r") == label:
-                return _attribute(candidate, "onclick")
-            candidate, text = None, ""
-        starts_button = kind == "open" and name == "button" and "template" not in open_elements
-        # Buttons don't nest: a second one closes the first.
-        if kind == "close" or (starts_button and name in open_elements):
-            while open_elements.pop() != name:
-                pass
-        if kind == "open" and name not in _VOID:
-            open_elements.append(name)
-        if starts_button:
-            candidate = content
-    return None
+    return _REFERENCE.sub(character, re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
 
 
 def button_onclick(page: Column, label: str) -> Column:
-    """The ``onclick`` of a page's first button with this label: ``''`` if it has none, null without a button.
-
-    The page is read as a browser would without running scripts. Text in child elements is not the label.
-    """
+    """The ``onclick`` of a page's first button with this label: ``''`` if it has none, null without a button."""
 
-    @F.arrow_udf("string")
-    def onclick(pages: pa.Array) -> pa.Array:
-        return pa.array([find_onclick(text.as_py() or "", label) for text in pages], pa.string())
+    @F.arrow_udf("array<struct<text: string, onclick: string>>")
+    def decode_references(pages: pa.Array) -> pa.Array:
+        decoded = [[tuple(map(_decoded, button.values())) for button in buttons or []] for buttons in pages.to_pylist()]
+        return pa.array(decoded, pa.list_(pa.struct({"text": pa.string(), "onclick": pa.string()})))
 
-    return onclick(page)
+    buttons = decode_references(labelled_buttons(page))
+    return F.get(F.filter(buttons, lambda button: F.btrim(button["text"], F.lit(" \t\n\r")) == label), 0)["onclick"]

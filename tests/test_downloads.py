@@ -2,48 +2,53 @@ import re
 from html.parser import HTMLParser
 from itertools import groupby, pairwise
 
-import pytest
-
-from tendermill.functions.buttons import find_onclick
+from tendermill.functions.buttons import button_onclick
 from tendermill.monitoring.queries import download_link_changes
 from tendermill.sources.downloads import download_urls, latest_complete_files, summarize_listings
 from tendermill.sources.queries import extract_download_url
-from tests.support.compare import run_sql, tuples_of
+from tests.support.compare import evaluate, run_sql, tuples_of
 from tests.support.tables import at, frame, run
 
 # Pages made up for the test. A decoy is a button that a browser would not show as the download button.
 _DECOY = '<button onclick="no">Descargar</button>'
 _REAL = '<button onclick="yes">Descargar</button>'
-
-
-@pytest.mark.parametrize(
-    "page",
-    [
-        "<BUTTON class=a ONCLICK=yes> \n\tDescargar\r\n</BUTTON>",
-        "<button title='a > b' onclick = 'yes' onclick='no'/>Desc&#97;rgar",
-        '<button onclick="y&#101;s"><i class="icon">x</i><img src=a>Descargar<b> ahora</b> ya</button>',
-        '<button onclick="yes"><!-- note -->Descargar<!-- note --> planilla</button>',
-        '<button onclick="yes">Descar</span>gar</button>',
-        pytest.param(f"<button>&#{'9' * 5000};</button>{_REAL}", id="endless entity"),
-        f"<!-- {_DECOY} --><!-->{_REAL}",
-        f"<script>var b = `{_DECOY}`; // </scripts>{_DECOY}</SCRIPT >{_REAL}",
-        f"<textarea>{_DECOY}</textarea><title>{_DECOY}</title><template>{_DECOY}</template>{_REAL}",
-        f"<a title='{_DECOY}'>1 < 2</a>{_REAL}{_DECOY}",
-        f'<button onclick="no"><span>Descargar</span></button>{_REAL}',
-        f'<button onclick="no"> <i></i>Descargar</button>{_REAL}',
-        f'<button onclick="no">&nbsp;Descargar</button><button onclick="no">descargar</button>{_REAL}',
-        f'<button onclick="no"></button>Descargar<div><button onclick="no"></div>Descargar{_REAL}',
-        f'<button onclick="no">{_REAL}Descargar</button>',
-    ],
-)
-def test_the_button_is_the_one_a_browser_would_find(page):
-    assert find_onclick(page, "Descargar") == "yes"
-
-
-@pytest.mark.parametrize("opening", ["<!-- ", "<script>", "<a title='", "<a "])
-def test_unclosed_markup_hides_the_rest_of_the_page(opening):
-    assert find_onclick(opening + _DECOY, "Descargar") is None
-    assert find_onclick(opening * 50_000, "Descargar") is None
+_TRICKY_PAGES = [
+    "<BUTTON class=a ONCLICK=yes> \n\tDescargar\r\n</BUTTON>",
+    "<button title='a > b' onclick = 'yes' onclick='no'/>Desc&#97;rgar",
+    '<button onclick="y&#101;s"><i class="icon">x</i><img src=a>Descargar<b> ahora</b> ya</button>',
+    '<button onclick="yes"><!-- note -->Descargar<!-- note --> planilla</button>',
+    '<button onclick="yes">Descar</span>gar</button>',
+    f"<button>&#{'9' * 5000};</button>{_REAL}",
+    f"<!-- {_DECOY} --><!-->{_REAL}",
+    f"<script>var b = `{_DECOY}`; // </scripts>{_DECOY}</SCRIPT >{_REAL}",
+    f"<textarea>{_DECOY}</textarea><title>{_DECOY}</title><template>{_DECOY}</template>{_REAL}",
+    f"<a title='{_DECOY}'>1 < 2</a>{_REAL}{_DECOY}",
+    f'<button onclick="no"><span>Descargar</span></button>{_REAL}',
+    f'<button onclick="no"> <i></i>Descargar</button>{_REAL}',
+    f'<button onclick="no">&nbsp;Descargar</button><button onclick="no">descargar</button>{_REAL}',
+    f'<button onclick="no"></button>Descargar<div><button onclick="no"></div>Descargar{_REAL}',
+    f'<button onclick="no">{_REAL}Descargar</button>',
+    '<button onclick="yes"><svg class="i"/>Descargar</button>',
+    '<button onclick="yes"><svg><path d="m0"/><text>x</text></svg>Descargar</button>',
+    f"<svg><title/></svg>{_REAL}",
+    '<p><button onclick="yes"></p>Descargar</button>',
+    '<span><button onclick="yes"></span>Descargar</button>',
+    f'<button onclick="no"><i/>Descargar</button>{_REAL}',
+]
+
+
+def _onclicks(spark, pages):
+    return evaluate(spark, lambda page: button_onclick(page, "Descargar"), pages)
+
+
+def test_the_button_is_the_one_a_browser_would_find(spark):
+    assert _onclicks(spark, _TRICKY_PAGES) == dict.fromkeys(_TRICKY_PAGES, "yes")
+
+
+def test_unclosed_markup_hides_the_rest_of_the_page(spark):
+    openings = ["<!-- ", "<script>", "<a title='", "<a "]
+    pages = [page for opening in openings for page in (opening + _DECOY, opening * 50_000)]
+    assert set(_onclicks(spark, pages).values()) == {None}
 
 
 def test_address_and_status(spark):
