@@ -1,70 +1,47 @@
-"""Pure ASCII for text in any script.
+"""Pure ASCII for text in any script, in one pass without a shuffle.
 
-Spark finds the distinct non-ASCII characters of the texts. Each is spelt once, by the ICU library that ships
-with Spark, and the resulting table is applied to every row. Unicode bounds the table, whatever the data's size.
+The executors look up a spelling for each non-ASCII character. Spark's expressions do the rest: they normalize the
+text, keep ASCII cells away from Python, and apply the rules by which neighbouring characters change each other.
 """
 
 import unicodedata
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.functions.text import is_ascii, normalize_text, squeeze_spaces
+from tendermill.functions.spellings import DOUBLER, INHERENT_VOWEL, SILENCER, SMALL_KANA, han_readings, spelling
+from tendermill.functions.text import is_ascii, squeeze_spaces
 from tendermill.operators.staging import TEXT_NORMALIZERS, normalize_text_columns
 
-_ICU_RULES = "NFKC; Any-Latin; Latin-ASCII; Lower"
+# In order: a vowel sign replaces a consonant's own vowel; "shi" + small "ya" is "sha" and "ki" + small "ya" is "kya";
+# small "tsu" doubles the next consonant; and a mark that found nothing to act on goes.
+_CONTEXT_RULES = (
+    (INHERENT_VOWEL + SILENCER, ""),
+    (INHERENT_VOWEL, "a"),
+    (f"(?<=sh|ch|j)i{SMALL_KANA}y|(?<=[b-z])[aeiou]{SMALL_KANA}", ""),
+    (f"{DOUBLER}ch", "tch"),
+    (f"{DOUBLER}([a-z])", "$1$1"),
+    (f"[{SILENCER}{SMALL_KANA}{DOUBLER}]", ""),
+)
 
 
-def _spelling(character: str, latin: str) -> str:
-    """ICU's spelling if it has one. Otherwise a sign is named, so that different signs stay different."""
-    plain = latin.encode("ascii", "ignore").decode()
-    category, name = unicodedata.category(character), unicodedata.name(character, f"U+{ord(character):X}")
-    if plain:
-        # An ideograph is a word of its own.
-        return f" {plain} " if name.startswith("CJK") else plain
-    if category == "Nd":
-        return str(unicodedata.digit(character))
-    if character.isspace():
-        return " "
-    if category in ("Mn", "Mc", "Me", "Lm", "Cc", "Cf") or latin != character:
-        return ""
-    return f" [{name.lower()}] "
-
-
-def ascii_spellings(spark: SparkSession, characters: Sequence[str]) -> dict[int, str]:
-    """An ASCII spelling for each character, keyed by code point."""
-    icu = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(_ICU_RULES)
-    latin = icu.transliterate("\n".join(characters)).split("\n")
-    return {ord(character): _spelling(character, spelt) for character, spelt in zip(characters, latin)}
-
-
-def _respell(text: Column, spellings: Mapping[int, str]) -> Column:
+def _respell(text: Column, readings: Mapping[str, str]) -> Column:
     @F.arrow_udf("string")
-    def translate(texts: pa.Array) -> pa.Array:
+    def spell_characters(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
-        spelt = [value.translate(spellings) for value in encoded.dictionary.to_pylist()]
-        return pa.array(spelt, pa.string()).take(encoded.indices)
-
-    # Text that is already ASCII, which is nearly all of it, reaches Python only as a null.
-    return F.coalesce(squeeze_spaces(translate(F.when(~is_ascii(text), text))), text)
-
-
-def _characters_to_spell(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Every non-ASCII character that normalizing the columns can leave.
+        distinct = [unicodedata.normalize("NFKC", value).lower() for value in encoded.dictionary.to_pylist()]
+        table = {ord(character): spelling(character, readings) for character in set().union(*distinct)}
+        return pa.array([value.translate(table) for value in distinct], pa.string()).take(encoded.indices)
 
-    Latin-1 is taken for granted, so the search finds nothing in nearly all rows and needs no normalizing.
-    """
-    beyond_latin_1 = F.regexp_extract_all(F.concat_ws("", *columns), F.lit(r"[^\x00-\xff]"), 0)
-    found = [character for (character,) in rows.select(F.explode(beyond_latin_1)).distinct().collect()]
-    normalized = rows.sparkSession.range(1).select(normalize_text(F.lit(" ".join(found)))).first()[0]
-    characters = {*map(chr, range(0x100)), *normalized, "\N{GREEK SMALL LETTER FINAL SIGMA}"}
-    return sorted(character for character in characters if not character.isascii())
+    spelt = spell_characters(F.when(~is_ascii(text), text))
+    for pattern, replacement in _CONTEXT_RULES:
+        spelt = F.regexp_replace(spelt, pattern, replacement)
+    return F.coalesce(squeeze_spaces(spelt), text)
 
 
 def transliterate_text_columns(rows: DataFrame) -> DataFrame:
     """Normalize the text columns and reduce them to ASCII: ``Ωλ`` becomes ``ol`` and ``精工`` ``jing gong``."""
     columns = [name for name in rows.columns if name in TEXT_NORMALIZERS]
-    spellings = ascii_spellings(rows.sparkSession, _characters_to_spell(rows, columns))
-    return normalize_text_columns(rows).withColumns({name: _respell(F.col(name), spellings) for name in columns})
+    return normalize_text_columns(rows).withColumns({name: _respell(F.col(name), han_readings()) for name in columns})
