@@ -1,10 +1,13 @@
 """Products that a buyer is likely to tender for the first time.
 
 Tenders are sorted into topics. A product scores for a buyer by how often the buyer tenders each topic, times
-the share of that topic's buyers who include the product. Only a topic's leading products are scored; overall
-popularity ranks all the rest after them, so every buyer's list is filled as far as products exist.
+the share of that topic's buyers who include the product. The picks are exactly the best by that score, found by
+reading down the topics' rankings until nothing further down could enter them (Fagin's threshold algorithm).
+Overall popularity ranks the products without a score, so every buyer's list is filled as far as products exist.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,71 +19,96 @@ from tendermill.scaling.ordering import OrderedGroups
 from tendermill.storage.scratch import materialize
 
 _PAIR = ["organism", "description"]
-_SCORED_PER_PICK = 3
 # Added to a topic's buyers, so that a topic with very few doesn't promote whatever they happened to list.
 _PRIOR_BUYERS = 10
+# Scores are whole numbers in this fraction of a tender, so that ties are exact in any order of adding.
+_SCORE_UNITS = 1 << 24
+_DEEPENING = 6
 _RANKS_PER_ROW = 1000
 
 
-def _top(rows: DataFrame, key: str, score: str, limit: int) -> DataFrame:
-    """Each key's best rows with their ``place``. The limit applies before the shuffle too."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(score), "description"))
+def _top(rows: DataFrame, limit: int) -> DataFrame:
+    """Each buyer's best rows with their ``place``. The limit applies before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy("organism").orderBy(F.desc("score"), "description"))
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def _purchases(tenders: DataFrame) -> DataFrame:
-    """Entries counted by buyer, product and ``lead``, the kind of their tender's first product."""
-    described = product_descriptions(F.col("products")).alias("described")
-    lists = tenders.where(has_text("organism")).select("organism", described)
-    entries = lists.select(
-        "organism",
-        product_kind(F.get("described", 0)).alias("lead"),
-        F.posexplode("described").alias("position", "description"),
-    )
-    first = F.col("position") == 0
-    return entries.groupBy(*_PAIR, "lead").agg(F.count_if(first).alias("led"), F.count_if(~first).alias("followed"))
+def topic_entries(tenders: DataFrame) -> DataFrame:
+    """Every product entry with its tender's ``topic``, which all of the tender's entries decide.
 
+    A tender's lead is the kind that it lists most, or among equals the kind that most tenders list. Its topic is the
+    kind that most often accompanies that lead, which merges related leads.
+    """
+    described = F.explode(product_descriptions(F.col("products"))).alias("description")
+    entries = materialize(tenders.where(has_text("organism")).select("tender_id", "organism", described))
+    kinds = materialize(entries.groupBy("tender_id", product_kind(F.col("description")).alias("kind")).count())
+    spread = kinds.groupBy("kind").agg(F.count("*").alias("tenders"))
+    lead = F.max(F.struct("count", "tenders", "kind"))["kind"].alias("lead")
+    leads = materialize(skew_safe_join(kinds, spread, ["kind"]).groupBy("tender_id").agg(lead))
 
-def _with_topic(purchases: DataFrame) -> DataFrame:
-    """Add ``topic``: the kind that most often follows the lead, which merges related leads into one topic."""
-    follower = product_kind(F.col("description")).alias("kind")
-    followers = purchases.groupBy("lead", follower).agg(F.sum("followed").alias("followed"))
-    topics = followers.groupBy("lead").agg(heaviest("kind", "followed").alias("topic"))
-    return skew_safe_join(purchases, topics, ["lead"])
+    alongside = F.sum(F.col("count") - (F.col("kind") == F.col("lead")).cast("int")).alias("alongside")
+    companions = kinds.join(leads, "tender_id").groupBy("lead", "kind").agg(alongside)
+    topics = companions.groupBy("lead").agg(heaviest("kind", "alongside").alias("topic"))
+    return entries.join(skew_safe_join(leads, topics, ["lead"]), "tender_id").drop("lead")
 
 
-def _topic_offers(purchases: DataFrame, picks: int) -> DataFrame:
-    """A positive ``score`` for each buyer and the leading products of its topics."""
-    interests = purchases.groupBy("organism", "topic").agg(F.sum("led").alias("tenders"))
+def topic_interests(entries: DataFrame) -> DataFrame:
+    """Each buyer's ``weight`` for each of its topics: what one more buyer of a product there adds to its score."""
+    interests = entries.groupBy("organism", "topic").agg(F.count_distinct("tender_id").alias("tenders"))
     audiences = interests.groupBy("topic").agg(F.count("*").alias("audience"))
-    demand = purchases.groupBy("topic", "description").agg(F.count_distinct("organism").alias("buyers"))
-    leading = _top(demand, "topic", "buyers", picks * _SCORED_PER_PICK).join(audiences, "topic")
-    score = F.sum(F.col("tenders") * F.col("buyers") / (F.col("audience") + _PRIOR_BUYERS))
-    return skew_safe_join(interests, leading, ["topic"]).groupBy(*_PAIR).agg(score.alias("score"))
+    weight = F.ceil(F.col("tenders") * _SCORE_UNITS / (F.col("audience") + _PRIOR_BUYERS))
+    return skew_safe_join(interests, audiences, ["topic"]).select("organism", "topic", weight.alias("weight"))
+
+
+def _ranking(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, each product's number of ``buyers`` and its ``rank`` by that number."""
+    demand = entries.groupBy(*keys, "description").agg(F.count_distinct("organism").alias("buyers"))
+    ordered = OrderedGroups.of(demand.withColumn("fewer", -F.col("buyers")), keys, ["fewer", "description"])
+    return ordered.with_row_number("rank").rows.drop("fewer")
+
+
+def _scored_picks(entries: DataFrame, owned: DataFrame, picks: int) -> DataFrame:
+    """Each buyer's best new products among those of its topics, with their ``score`` and ``place``."""
+    ranking, interests = materialize(_ranking(entries, ["topic"])), materialize(topic_interests(entries))
+    score, finished, depth = F.sum(F.col("weight") * F.col("buyers")).alias("score"), [], picks
+    while not finished or not interests.isEmpty():
+        depth *= _DEEPENING
+        reached = skew_safe_join(interests, ranking.where(F.col("rank") <= depth), ["topic"])
+        candidates = reached.select(*_PAIR).distinct().join(owned, _PAIR, "left_anti")
+        terms = skew_safe_join(skew_safe_join(candidates, interests, ["organism"]), ranking, ["topic", "description"])
+        best = materialize(_top(terms.groupBy(*_PAIR).agg(score), picks))
+
+        # An unreached product scores at most as the next one of every topic together, and then sorts after them all.
+        upcoming = skew_safe_join(interests, ranking.where(F.col("rank") == depth + 1), ["topic"])
+        bounds = upcoming.groupBy("organism").agg(score, F.max("description").alias("description"))
+        standing = F.struct((-F.col("score")).alias("behind"), "description")
+        last_picks = best.where(F.col("place") == picks).select("organism", standing.alias("last_pick"))
+        could_change = F.coalesce(standing <= F.col("last_pick"), F.lit(True))
+        undecided = bounds.join(last_picks, "organism", "left").where(could_change).select("organism")
+        interests = materialize(skew_safe_join(interests, undecided, ["organism"]))
+        finished.append(best.join(interests, "organism", "left_anti"))
+    return reduce(DataFrame.union, finished)
 
 
 def _popular_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:
     """A negative ``score`` for each buyer in ``depths`` and the ``depth`` products that most buyers have."""
-    popularity = owned.groupBy("description").agg((-F.count("*")).alias("fewer_buyers"))
-    ranking = OrderedGroups.of(popularity, [], ["fewer_buyers", "description"]).with_row_number("rank").rows
     # A buyer that has nearly everything needs a deep list, so its ranks are dealt out to many tasks.
     starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "depth"))
     wanted = starts.repartition("organism", "start").select("organism", F.explode(ranks).alias("rank"))
-    return wanted.join(ranking, "rank").select(*_PAIR, (-F.col("rank")).cast("double").alias("score"))
+    return wanted.join(_ranking(owned, []), "rank").select(*_PAIR, (-F.col("rank")).alias("score"))
 
 
 def recommend_products(tenders: DataFrame, picks: int = 10) -> DataFrame:
     """For each buyer in the tenders, the best ``picks`` products that others have tendered and it has not."""
-    purchases = materialize(_with_topic(materialize(_purchases(tenders))))
-    owned = materialize(purchases.select(*_PAIR).distinct())
-    scored = _topic_offers(purchases, picks).join(owned, _PAIR, "left_anti")
-    scored = materialize(_top(scored, "organism", "score", picks))
+    entries = materialize(topic_entries(tenders))
+    owned = materialize(entries.select(*_PAIR).distinct())
+    scored = _scored_picks(entries, owned, picks)
 
     # Among as many products as a buyer has plus ``picks`` more, at least ``picks`` are new to it.
     depths = owned.groupBy("organism").agg((F.count("*") + picks).alias("depth"))
     unfilled = depths.join(scored.where(F.col("place") == picks), "organism", "left_anti")
     fillers = _popular_offers(owned, unfilled).join(owned.union(scored.select(*_PAIR)), _PAIR, "left_anti")
 
-    best = _top(scored.drop("place").unionByName(fillers), "organism", "score", picks)
+    best = _top(scored.drop("place").unionByName(fillers), picks)
     return best.select("organism", F.col("place").cast("bigint").alias("pick_no"), "description")

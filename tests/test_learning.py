@@ -11,8 +11,10 @@ import pytest
 from tendermill.inputs import stored_tenders
 from tendermill.learning import queries
 from tendermill.learning.budgets import BudgetModel
+from tendermill.learning.recommendations import recommend_products, topic_entries, topic_interests
 from tendermill.learning.selection import SelectionModel
 from tendermill.statements import statement
+from tendermill.storage.scratch import materialize
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, expected_rows, run_sql, tuples_of
 from tests.support.tables import at, collection, frame, line, record, run, sheet, write_tables
@@ -157,6 +159,27 @@ def test_every_buyer_gets_ten_new_products_or_all_there_are(spark, request, tabl
         assert own["description"].is_unique and set(own["description"]) <= new
 
 
+def test_the_picks_are_those_of_scoring_every_product_for_every_buyer(spark, generated):
+    tenders = stored_tenders(spark, generated)
+    entries = materialize(topic_entries(tenders))
+    bought = entries.toPandas()
+    demand = bought.groupby(["topic", "description"])["organism"].nunique().rename("buyers").reset_index()
+    terms = topic_interests(entries).toPandas().merge(demand).eval("score = weight * buyers")
+    scores = terms.groupby(["organism", "description"])["score"].sum()
+    offers = scores.drop(pd.MultiIndex.from_frame(bought[["organism", "description"]])).reset_index()
+    best = offers.sort_values(["score", "description"], ascending=[False, True]).groupby("organism").head(10)
+    expected = zip(best["organism"], best.groupby("organism").cumcount() + 1, best["description"])
+    assert set(expected) <= set(tuples_of(recommend_products(tenders)))
+
+
+def test_a_buyer_that_has_a_topics_leading_products_is_offered_the_rest_of_it(spark):
+    gauzes, cements = ([f"{kind} {number:03d}" for number in range(80)] for kind in ("gasa", "cemento"))
+    lists = [("clinic", gauzes[:70]), ("hospital", ["lapiz", *gauzes]), *((f"builder {n}", cements) for n in range(5))]
+    records = collection(*(record(buyer, *products, organism=buyer) for buyer, products in lists))
+    picks = recommend_products(frame(spark, "tender_store", records)).where("organism = 'clinic'")
+    assert tuples_of(picks, "description") == [(description,) for description in gauzes[70:]]
+
+
 def test_recommendations_beat_popularity(spark, large):
     entries = _named_entries(large)
     owned, later = _owned(entries.query("publish_date < @CUTOFF")), _owned(entries.query("publish_date >= @CUTOFF"))
