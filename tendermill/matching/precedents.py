@@ -1,10 +1,9 @@
-"""For each tender, an earlier one with nearly the same products. The search is exact: none is missed.
+"""For each tender, an earlier one with nearly the same products, by MinHash bands and an exact check.
 
-Tenders with equal product sets are first reduced to the earliest. The remaining sets meet only if they share a
-signature, a few of their rarest products, and have enough products after those to be similar (prefix and
-positional filtering; Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Where many
-sets meet, each first tries one of them, then a few, and so on, dropping out as soon as it has a precedent. That
-settles a large group of near copies in linear time. Only the sets left over try all their candidates.
+Tenders with equal product sets are first reduced to the earliest. The remaining sets meet only in buckets of equal
+bands, whatever the size of the catalogue that they draw on. In each of its buckets a set tries the earliest
+members first, then eight times as many, and so on until it has a precedent or has tried all before it. That settles
+a large group of near copies in linear time, and no bucket is ever cut short.
 """
 
 import math
@@ -16,77 +15,66 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.tenders import product_set
 from tendermill.scaling.joins import skew_safe_join
+from tendermill.scaling.ordering import OrderedGroups
 from tendermill.storage.scratch import materialize
 
-# Longer signatures are more selective, but a large set would have too many of them. They have three products,
-# and one fewer for each of these numbers that two sets' overlap reaches.
-_SHORTER_FROM = (24, 192)
-_LONGEST_SIGNATURE = len(_SHORTER_FROM) + 1
+# A pair exactly on the threshold shares no band this rarely, and a more similar one far more rarely.
+MISS_RATE = 0.001
+_MAX_BANDS = 96
 
 _AGE = ["publish_date", "tender_id"]
-_BUCKET = ["signature", "partner_size", "partner_room"]
 _WIDENING = 8
 
 
-def _ceil_times(count: Column, share: Fraction) -> Column:
-    return F.ceil(count * share.numerator / share.denominator)
+def _band_shape(threshold: Fraction) -> tuple[int, int]:
+    """The most hashes per band that keep to the miss rate within ``_MAX_BANDS``, and the bands that they need."""
 
+    def bands(width: int) -> int:
+        return math.ceil(-math.log(MISS_RATE) / threshold**width)
 
-def _needed_overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:
-    """The fewest common members with which sets of these sizes reach the threshold."""
-    return _ceil_times(size + other_size, threshold / (1 + threshold))
+    width = max((width for width in range(1, 17) if bands(width) <= _MAX_BANDS), default=1)
+    return width, bands(width)
 
 
-def _signature_length(overlap: Column) -> Column:
-    return _LONGEST_SIGNATURE - sum((overlap >= bound).cast("int") for bound in _SHORTER_FROM)
+def _bucket_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set in each bucket that spans more than one date, with its ``seniority`` there, from 1.
 
-
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's ``ranked`` members, rarest first, and how many of them are ``shared`` with any other set.
-
-    Each member also flips one bit of ``bitmap``, so two sets differ in at least as many members as bits.
+    Each product also flips one bit of ``bitmap``, so two sets differ in at least as many products as bits.
     """
-    members = sets.select(*_AGE, F.explode("members").alias("member"))
-    frequencies = members.groupBy("member").agg(F.count("*").alias("sets"))
-    return (
-        skew_safe_join(members, frequencies, ["member"])
-        .groupBy(*_AGE)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("sets", "member")))["member"].alias("ranked"),
-            F.count("*").alias("size"),
-            F.count_if(F.col("sets") > 1).alias("shared"),
-            F.bit_xor(F.expr("shiftleft(1L, int(member & 63))")).alias("bitmap"),
-        )
-    )
 
+    def least_hash(row: int) -> Column:
+        return F.array_min(F.transform("members", lambda member: F.xxhash64(member + F.col("band") * width + row)))
 
-def _signatures(sets: DataFrame, threshold: Fraction, min_products: int) -> DataFrame:
-    """Every choice of members that could be the rarest ones a set has in common with a similar set.
+    def flip(bitmap: Column, member: Column) -> Column:
+        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), member.bitwiseAND(63).cast("int")))
 
-    ``room`` is the greatest overlap possible in that case: the chosen members and all that come after them.
-    """
-    size, rank, length = F.col("size"), F.col("rank"), F.col("length")
-    least_overlap = _needed_overlap(size, F.greatest(_ceil_times(size, threshold), F.lit(min_products)), threshold)
-    lengths = F.sequence(_signature_length(size), _signature_length(least_overlap))
-    choices = (
-        _rarest_first(sets)
-        .where(F.col("shared") >= least_overlap)
-        .withColumns({"spare": size - least_overlap, "rank": size - F.col("shared") - 1})
-        .withColumn("length", F.explode(lengths))
-        .withColumn("signature", F.xxhash64(length))
+    width, bands = _band_shape(threshold)
+    members = (
+        sets.withColumn("bitmap", F.aggregate("members", F.lit(0).cast("long"), flip))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("bucket", F.xxhash64(*map(least_hash, range(width))))
     )
-    for chosen in range(_LONGEST_SIGNATURE):
-        next_ranks = F.when(length > chosen, F.sequence(rank + 1, F.col("spare") + chosen)).otherwise(F.array(rank))
-        choices = choices.withColumn("rank", F.explode(next_ranks))
-        choices = choices.withColumn("signature", F.xxhash64("signature", F.col("ranked")[rank]))
-    return choices.select(*_AGE, "signature", "size", (length + size - 1 - rank).alias("room"), "bitmap")
+    members = materialize(members.select("bucket", *_AGE, F.array_size("members").alias("size"), "bitmap"))
+    dates = members.groupBy("bucket").agg((F.min("publish_date") < F.max("publish_date")).alias("differ"))
+    shared = skew_safe_join(members, dates.where("differ"), ["bucket"], "left_semi")
+    return OrderedGroups.of(shared, ["bucket"], _AGE).with_row_number("seniority").rows
+
+
+def _candidates(seekers: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each seeker with the earlier partners in its bucket."""
+    named = partners.select("bucket", F.struct(*_AGE, "size", "bitmap").alias("partner"))
+    return skew_safe_join(seekers, named, ["bucket"]).where(F.col("partner.publish_date") < F.col("publish_date"))
 
 
 def _best_precedents(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's most similar candidate that reaches the threshold, as ``match``."""
+    differences = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("partner.bitmap")))
+    share = (1 - threshold) / (1 + threshold)
+    plausible = differences * share.denominator <= (F.col("size") + F.col("partner.size")) * share.numerator
     own = sets.select("tender_id", "members")
     pairs = (
-        candidates.select("tender_id", "precedent_id")
+        candidates.where(plausible)
+        .select("tender_id", F.col("partner.tender_id").alias("precedent_id"))
         .distinct()
         .join(own, "tender_id")
         .join(own.toDF("precedent_id", "others"), "precedent_id")
@@ -99,58 +87,31 @@ def _best_precedents(candidates: DataFrame, sets: DataFrame, threshold: Fraction
     return best.where(F.col("match.similarity") >= float(threshold))
 
 
-def _leads(signed: DataFrame, partners: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set with the buckets that could hold a precedent for it, and their ``bucket_size``.
-
-    A bucket is the sets of one signature, size and room, so it is ruled in or out without looking inside.
-    """
-    buckets = partners.groupBy(*_BUCKET).agg(F.min("partner_date").alias("since"), F.count("*").alias("bucket_size"))
-    needed = _needed_overlap(F.col("size"), F.col("partner_size"), threshold)
-    promising = (F.col("since") < F.col("publish_date")) & (F.least("room", "partner_room") >= needed)
-    leads = skew_safe_join(signed, buckets, ["signature"]).where(promising)
-    return leads.select(*_AGE, "size", "bitmap", *_BUCKET, "bucket_size")
-
-
-def _earliest_of_slices(partners: DataFrame, slices: int) -> DataFrame:
-    """At most ``slices`` sets of each bucket: the earliest in each of as many random slices."""
-    earliest = F.min(F.struct("partner_date", "precedent_id", "partner_bitmap")).alias("earliest")
-    sliced = partners.groupBy(*_BUCKET, F.pmod(F.xxhash64("precedent_id", "signature"), slices))
-    return sliced.agg(earliest).select(*_BUCKET, "earliest.*")
-
-
-def _similar_earlier_sets(sets: DataFrame, threshold: Fraction, min_products: int) -> DataFrame:
-    """A ``match`` for every distinct set that has a similar one published earlier."""
-    signed = materialize(_signatures(sets, threshold, min_products))
-    partners = signed.toDF("partner_date", "precedent_id", *_BUCKET, "partner_bitmap")
-
-    # Tested inside the join, so that a pair which is clearly dissimilar never becomes a row.
-    size, partner_size = F.col("size"), F.col("partner_size")
-    most_differences = size + partner_size - 2 * _needed_overlap(size, partner_size, threshold)
-    plausible = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("partner_bitmap"))) <= most_differences
-    earlier = F.col("partner_date") < F.col("publish_date")
-
-    def compare(leads: DataFrame, chosen: DataFrame) -> DataFrame:
-        return _best_precedents(skew_safe_join(leads, chosen, _BUCKET).where(earlier & plausible), sets, threshold)
-
-    leads, matches, slices = materialize(_leads(signed, partners, threshold)), [], 1
-    while (leads.agg(F.avg("bucket_size")).first()[0] or 0) > slices * _WIDENING:
-        matches.append(materialize(compare(leads, _earliest_of_slices(partners, slices))))
-        leads = materialize(leads.join(matches[-1], "tender_id", "left_anti"))
-        slices *= _WIDENING
-    return reduce(DataFrame.unionByName, matches, compare(leads, partners))
+def _similar_earlier_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A ``match`` for every distinct set that shares a bucket with a similar one published earlier."""
+    members, seniority = materialize(_bucket_members(sets, threshold)), F.col("seniority")
+    seekers, matches, tried = members, [], 0
+    while not matches or not seekers.isEmpty():
+        reach = max(tried, 1) * _WIDENING
+        candidates = _candidates(seekers, members.where(seniority.between(tried + 1, reach)))
+        matches.append(materialize(_best_precedents(candidates, sets, threshold)))
+        seekers = materialize(seekers.where(seniority > reach + 1).join(matches[-1], "tender_id", "left_anti"))
+        tried = reach
+    return reduce(DataFrame.unionByName, matches)
 
 
 def find_precedents(tenders: DataFrame, threshold: Fraction = Fraction(7, 10), min_products: int = 5) -> DataFrame:
-    """One strictly earlier tender, and the exact Jaccard similarity, for every tender that has a similar one."""
-    if math.ceil(2 * min_products * threshold / (1 + threshold)) < _LONGEST_SIGNATURE:
-        raise ValueError(f"similar tenders must share at least {_LONGEST_SIGNATURE} products")
-    members = F.transform(product_set(F.col("products")), lambda description: F.xxhash64(description))
+    """One strictly earlier tender, and the exact Jaccard similarity, for the tenders that have a similar one.
+
+    No precedent is false, and a tender that has one goes without at most as often as ``MISS_RATE``.
+    """
+    members = F.transform(product_set(F.col("products")), lambda description: F.shiftright(F.xxhash64(description), 1))
     dated = tenders.dropna(subset=["publish_date"]).select(*_AGE, members.alias("members"))
     dated = materialize(dated.where(F.array_size("members") >= min_products))
 
     firsts = dated.groupBy("members").agg(F.min(F.struct(*_AGE)).alias("first"))
     sets = materialize(firsts.select("first.*", "members"))
-    originals = sets.join(_similar_earlier_sets(sets, threshold, min_products), "tender_id", "left")
+    originals = sets.join(_similar_earlier_sets(sets, threshold), "tender_id", "left")
     originals = originals.withColumnsRenamed({"tender_id": "original_id", "publish_date": "original_date"})
 
     copied = F.struct(F.lit(1.0).alias("similarity"), F.col("original_id").alias("precedent_id"))

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from tendermill.matching import queries
+from tendermill.matching import precedents, queries
 from tendermill.matching.buyers import resolve_buyers
 from tendermill.matching.catalogue import product_catalogue
 from tendermill.matching.precedents import find_precedents
@@ -91,8 +91,8 @@ def _assert_one_true_precedent_each(found, similarities: dict[tuple[str, str], f
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_every_generated_tender_with_a_precedent_gets_one(spark, data_root, size):
     data = f"{data_root}/{size}"
-    precedents = expected_rows(data, "all_precedents")
-    pairs = {(row["tender_id"], row["precedent_id"]): row["similarity"] for row in precedents}
+    similar = expected_rows(data, "all_precedents")
+    pairs = {(row["tender_id"], row["precedent_id"]): row["similarity"] for row in similar}
     _assert_one_true_precedent_each(queries.similar_past_tenders(spark, data), pairs)
 
 
@@ -128,6 +128,30 @@ def test_no_precedent_near_the_threshold_is_missed(spark, threshold):
     _assert_precedents_equal_those_of_all_pairs(spark, sets, days, threshold)
 
 
+def test_tenders_that_only_draw_on_one_catalogue_are_rarely_compared(spark, monkeypatch):
+    random, compared, candidates = Random(6), [], precedents._candidates
+
+    def counted(*sides):
+        compared.append(candidates(*sides).count())
+        return candidates(*sides)
+
+    monkeypatch.setattr(precedents, "_candidates", counted)
+    records = [record(str(n), *map(str, random.sample(range(60), 20)), publish_date=_day(0, n)) for n in range(2000)]
+    assert find_precedents(_tenders(spark, *records)).isEmpty()
+    assert sum(compared) < 10 * len(records)
+
+
+def test_the_catalogue_holds_for_goods_and_details_that_its_word_lists_were_not_made_for(spark):
+    goods = ["yerba mate", "quinoa roja", "soga trenzada", "barniz marino", "grapa galvanizada", "vela aromatica"]
+    details = ["", " 250 g", " 2 l, marca andes", " caja x 24", " modelo 77", " 3 pulgadas", " 120 w", " de 40 cm"]
+    details += [" talla 42", " 15 yardas"]
+    wordings = [good + detail for good in goods for detail in details]
+    catalogue = product_catalogue(_tenders(spark, record("1", *wordings)))
+    products = dict(tuples_of(catalogue, "description", "product_id"))
+    assert len({products[good] for good in goods}) == len(goods)
+    assert sum(products[good + detail] == products[good] for good in goods for detail in details) >= 0.8 * len(products)
+
+
 def test_the_catalogue_joins_wordings_brands_and_packs_but_not_different_goods(spark):
     terms = ". el precio incluye flete."
     groups = [
