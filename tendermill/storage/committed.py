@@ -7,25 +7,33 @@ A table has one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tendermill.storage.files import Folder, FreshFolder
 
-# ``compact`` leaves a table alone until it has more live folders than this.
-MAX_FOLDERS = 64
+# ``compact`` merges this many folders of one tier into one folder of the next.
+FOLDERS_PER_MERGE = 16
+# The tier of a folder that once held the whole table. There is only ever one, so it is never merged.
+_WHOLE_TABLE = -1
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its number, its live folders and what its writer noted about it."""
+    """One version of a table: its number, its live folders and what its writer noted about it.
+
+    A folder that was appended has tier 0, and ``tiers`` gives that of every other.
+    """
 
     number: int = 0
     folders: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    tiers: Mapping[str, int] = field(default_factory=dict)
 
 
 def _manifest(number: int) -> str:
@@ -67,12 +75,15 @@ class CommittedTable:
     def draft(self, rows: DataFrame) -> FreshFolder:
         """Write rows to a new data folder without committing them."""
         folder = FreshFolder(self.spark, self._data.path, "write_id=w")
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        rows = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
         rows.write.parquet(folder.path, partitionBy=self._partition_by)
         return folder
 
-    def commit(self, base: Commit, folders: Sequence[str], **notes: Any) -> None:
-        """Make ``folders`` the table's content. Fails if another commit has followed ``base`` meanwhile."""
-        commit = Commit(base.number + 1, list(folders), notes)
+    def commit(self, base: Commit, folders: Sequence[str], tier: int = 0, **notes: Any) -> None:
+        """Make ``folders`` the content, the new ones in ``tier``. Fails if another commit has followed ``base``."""
+        tiers = {name: base.tiers.get(name, 0) if name in base.folders else tier for name in folders}
+        commit = Commit(base.number + 1, list(folders), notes, {name: tier for name, tier in tiers.items() if tier})
         self._commits.publish_text(_manifest(commit.number), json.dumps(asdict(commit), indent=2))
 
     def append(self, base: Commit, rows: DataFrame, **notes: Any) -> int:
@@ -80,7 +91,7 @@ class CommittedTable:
         draft = self.draft(rows)
         size = self.read([draft.name]).count()
         if size:
-            self.commit(base, [*base.folders, draft.name], **notes)
+            self.commit(base, [*base.folders, draft.name], 0 if base.folders else _WHOLE_TABLE, **notes)
         else:
             draft.discard()
         return size
@@ -93,14 +104,34 @@ class CommittedTable:
 
     def replace(self, base: Commit, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole content."""
-        self.commit(base, [self.draft(rows).name], **notes)
+        self.commit(base, [self.draft(rows).name], _WHOLE_TABLE, **notes)
 
-    def compact(self) -> None:
-        """Merge the folders of many appends into one. The first folder, usually far the largest, is not rewritten."""
+    def rewrite_where(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the folders that hold any of the keys through ``change``. All other folders keep their files."""
+        base = self.head()
+        if not base.folders:
+            return
+        folder = F.regexp_extract("_metadata.file_path", ".*/(write_id=[^/]+)", 1).alias("folder")
+        holders = self.read(base.folders).select(*keys.columns, folder).join(keys, keys.columns, "left_semi")
+        if names := [name for (name,) in holders.select("folder").distinct().collect()]:
+            tiers = [base.tiers.get(name, 0) for name in names]
+            self._rewrite(base, names, change, _WHOLE_TABLE if _WHOLE_TABLE in tiers else max(tiers))
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the folders of the lowest tier that is full, passing their rows through ``merge``.
+
+        Only folders of one tier are merged, so a row is rewritten a logarithmic number of times in all.
+        """
         base = self.head()
-        if len(base.folders) > MAX_FOLDERS:
-            first, *appended = base.folders
-            self.commit(base, [first, self.draft(self.read(appended)).name], **base.notes)
+        by_tier = defaultdict(list)
+        for name in base.folders:
+            by_tier[base.tiers.get(name, 0)].append(name)
+        if full := [tier for tier, names in by_tier.items() if len(names) >= FOLDERS_PER_MERGE]:
+            self._rewrite(base, by_tier[min(full)], merge, min(full) + 1)
+
+    def _rewrite(self, base: Commit, names: Sequence[str], change: Callable[[DataFrame], DataFrame], tier: int) -> None:
+        untouched = [name for name in base.folders if name not in names]
+        self.commit(base, [*untouched, self.draft(change(self.read(names))).name], tier, **base.notes)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned data folders, which an operator may remove while no job uses the table."""

@@ -60,6 +60,5 @@ class ProductTable:
         self.table.commit(base, untouched + rewritten)
 
     def _write_months(self, lines: DataFrame) -> list[str]:
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        folder = self.table.draft(lines.hint("rebalance", "publish_month"))
+        folder = self.table.draft(lines)
         return [f"{folder.name}/{name}" for name in folder.names() if name.startswith("publish_month=")]

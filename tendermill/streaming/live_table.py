@@ -8,32 +8,40 @@ from pyspark.sql import functions as F
 from tendermill.operators.dedup import keep_first
 from tendermill.storage.committed import CommittedTable
 
-# After this many batches the table is rewritten without its superseded rows.
-COMPACT_AFTER = 32
-
 
 class LiveTable:
-    """Rows shaped ``like`` a DataFrame at ``path``. A batch writes only its changes; the latest row per key wins."""
+    """Rows shaped ``like`` a DataFrame at ``path``. A batch writes only its changes; the latest row per key wins.
+
+    ``partition`` names a key column with few values, by which the files are divided.
+    """
 
-    def __init__(self, path: str, like: DataFrame, keys: Sequence[str]):
+    def __init__(self, path: str, like: DataFrame, keys: Sequence[str], partition: str | None = None):
         schema = ", ".join(f"{name} {kind}" for name, kind in [*like.dtypes, ("written_in", "int")])
-        self.table = CommittedTable(like.sparkSession, path, schema)
-        self._keys = list(keys)
+        self.table = CommittedTable(like.sparkSession, path, schema, [partition] if partition else [])
+        self._keys, self._columns, self._partition = list(keys), like.columns, partition
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         folders = self.table.head().folders
         rows = self.table.read(folders)
-        return (self._current(rows) if len(folders) > 1 else rows).drop("written_in")
+        return (self._current(rows) if len(folders) > 1 else rows).select(*self._columns)
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that the given rows fall in. No other file is opened."""
+        touched = [value for (value,) in rows.select(self._partition).distinct().collect()]
+        return self.read().where(F.col(self._partition).isin(touched))
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Set the rows of some keys, and return those rows as written."""
+        self.table.compact(self._current)
+        base = self.table.head()
+        self.table.append(base, changes.select(*self._columns, F.lit(base.number + 1).alias("written_in")))
+        return self.table.read(self.table.head().folders[len(base.folders) :]).select(*self._columns)
+
+    def remove(self, rows: DataFrame) -> None:
+        """Rewrite the table without the keys of these rows."""
         base = self.table.head()
-        if len(base.folders) >= COMPACT_AFTER:
-            self.table.replace(base, self._current(self.table.read(base.folders)))
-            base = self.table.head()
-        self.table.append(base, changes.withColumn("written_in", F.lit(base.number + 1)))
-        return self.table.read(self.table.head().folders[len(base.folders) :]).drop("written_in")
+        self.table.replace(base, self._current(self.table.read(base.folders)).join(rows, self._keys, "left_anti"))
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self._keys, [F.desc("written_in")])

@@ -11,13 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 class StreamJob:
     """A stream, what to do with each of its batches, and where its result can be read.
 
-    After a stop, the last batch is delivered again, so ``handle_batch`` must be harmless to repeat.
+    After a stop, the last batch is delivered again, so ``handle_batch`` must be harmless to repeat. ``catch_up``
+    runs after every drain, for work that other tables can make due without a new batch.
     """
 
     rows: DataFrame
     handle_batch: Callable[[DataFrame], object]
     checkpoint: str
     result: Callable[[], DataFrame]
+    catch_up: Callable[[], None] = lambda: None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running in the background, looking for new input at the given interval."""
@@ -26,6 +28,7 @@ class StreamJob:
     def drain(self) -> DataFrame:
         """Process all the input that has arrived, stop, and return the result."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
+        self.catch_up()
         return self.result()
 
     def _writer(self) -> DataStreamWriter:

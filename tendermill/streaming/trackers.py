@@ -19,9 +19,12 @@ from tendermill.scaling.joins import skew_safe_join
 from tendermill.schema import LISTING_KEY, RUN_ORDER
 from tendermill.sources.downloads import ready_downloads, summarize_listings
 from tendermill.storage.committed import CommittedTable
+from tendermill.storage.scratch import materialize
 from tendermill.streaming.live_table import LiveTable
 from tendermill.streaming.runtime import StreamJob
 
+FEED_BUCKETS = 64
+
 _ALERT_SCHEMA = "tender_id string, term string, snapshot_id bigint, sheet_row bigint"
 _CHANGE_SCHEMA = (
     "feed_id bigint, tender_id string, first_close timestamp_ntz, latest_close timestamp_ntz, "
@@ -62,12 +65,11 @@ def track_publications(lines: DataFrame, folder: str, rules: TenderRules = DEFAU
         .groupBy(*key, "tender_id")
         .agg(F.min("publish_date").alias("first_published"), F.max("publish_date").alias("last_published"))
     )
-    seen = LiveTable(f"{folder}/tenders", tenders, [*key, "tender_id"])
+    seen = LiveTable(f"{folder}/tenders", tenders, [*key, "tender_id"], partition="publish_day")
     counts = LiveTable(f"{folder}/counts", _count_publications(tenders), key)
 
     def recount(batch: DataFrame) -> None:
-        touched = seen.upsert(batch).select(*key).distinct()
-        counts.upsert(_count_publications(skew_safe_join(seen.read(), touched, key, "left_semi")))
+        counts.upsert(_count_publications(seen.read_partitions_of(seen.upsert(batch))))
 
     return StreamJob(tenders, recount, f"{folder}/checkpoint", counts.read)
 
@@ -109,28 +111,47 @@ def _deadline_changes(deadlines: DataFrame, runs: DataFrame) -> DataFrame:
 def track_deadlines(lines: DataFrame, current_runs: Callable[[], DataFrame], folder: str) -> StreamJob:
     """The tenders whose deadline moved from one of a feed's snapshots to the next.
 
-    A late line can change the middle of a history, so the histories that a batch touches are counted anew. A
-    snapshot should be among ``current_runs`` before its lines arrive; if not, it counts from the next such batch.
+    A late line can change the middle of a history, so the histories that a batch touches are counted anew, from
+    the files of their feeds' buckets. Lines whose snapshot is not among ``current_runs`` yet wait until it is.
     """
     deadlines = (
         lines.dropna(subset=["tender_id", "close_date"])
         .groupBy(*LISTING_KEY)
         .agg(F.min_by("close_date", "sheet_row").alias("close_date"))
     )
-    key = ["feed_id", "tender_id"]
-    seen = LiveTable(f"{folder}/deadlines", deadlines, LISTING_KEY)
-    changes = LiveTable(f"{folder}/changes", lines.sparkSession.createDataFrame([], _CHANGE_SCHEMA), key)
 
-    def recount(batch: DataFrame) -> None:
-        runs = current_runs()
-        touched = seen.upsert(batch).join(runs, "snapshot_id").select(*key).distinct()
-        histories = skew_safe_join(seen.read().join(runs, "snapshot_id"), touched, key, "left_semi")
+    def with_run(listings: DataFrame, runs: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.hash("feed_id"), F.lit(FEED_BUCKETS))
+        return listings.join(runs, "snapshot_id").withColumn("feed_bucket", bucket)
+
+    key, spark = ["feed_id", "tender_id"], lines.sparkSession
+    waiting = LiveTable(f"{folder}/waiting", deadlines, LISTING_KEY)
+    layout = with_run(waiting.read(), current_runs())
+    seen = LiveTable(f"{folder}/seen", layout, ["feed_bucket", *LISTING_KEY], partition="feed_bucket")
+    changes = LiveTable(f"{folder}/changes", spark.createDataFrame([], _CHANGE_SCHEMA), key)
+
+    def recount(listings: DataFrame, runs: DataFrame) -> None:
+        written = seen.upsert(with_run(listings, runs))
+        histories = skew_safe_join(seen.read_partitions_of(written), written.select(*key).distinct(), key, "left_semi")
         changes.upsert(_deadline_changes(histories, runs))
 
+    def settle_waiting(runs: DataFrame) -> None:
+        announced = waiting.read().join(runs, "snapshot_id", "left_semi")
+        if not announced.isEmpty():
+            recount(announced, runs)
+            waiting.remove(announced)
+
+    def handle(batch: DataFrame) -> None:
+        # What waited is settled first, because the batch may hold a newer deadline for the same listing.
+        runs, batch = current_runs(), materialize(batch)
+        settle_waiting(runs)
+        waiting.upsert(batch.join(runs, "snapshot_id", "left_anti"))
+        recount(batch, runs)
+
     def moved() -> DataFrame:
         return changes.read().where(F.col("extensions") + F.col("advances") > 0)
 
-    return StreamJob(deadlines, recount, f"{folder}/checkpoint", moved)
+    return StreamJob(deadlines, handle, f"{folder}/checkpoint", moved, lambda: settle_waiting(current_runs()))
 
 
 def track_downloads(listings: DataFrame, current_runs: Callable[[], DataFrame], folder: str) -> StreamJob:

@@ -5,7 +5,8 @@ import pytest
 from tendermill.plans.locations import open_loader, open_quarantine
 from tendermill.registry import package_queries
 from tendermill.sources.tables import stream_table
-from tendermill.streaming import live_table, queries
+from tendermill.storage import committed
+from tendermill.streaming import queries
 from tendermill.streaming.ingest import ingest_exports, ingest_snapshots
 from tendermill.streaming.live_table import LiveTable
 from tests.support.awkward import awkward_tables
@@ -64,6 +65,29 @@ def test_a_late_line_can_undo_a_deadline_change(spark, tmp_path):
     assert queries.stream_deadline_changes(spark, str(tmp_path), output=f"{tmp_path}/output").isEmpty()
 
 
+def test_lines_that_arrive_before_their_snapshot_count_once_it_is_announced(spark, tmp_path):
+    def drain():
+        changes = queries.stream_deadline_changes(spark, str(tmp_path), output=f"{tmp_path}/output")
+        return tuples_of(changes, "extensions")
+
+    lines = sheet(*(line("1-1-LE26", None, number, fecha_cierre=f"2026-07-0{number}") for number in (1, 2)))
+    deliver(tmp_path, "feed_snapshots", [run(1, "2026-06-01")])
+    deliver(tmp_path, "tender_lines", lines)
+    assert drain() == []
+    deliver(tmp_path, "feed_snapshots", [run(2, "2026-06-02")])
+    assert drain() == drain() == [(1,)]
+
+
+def test_a_batch_opens_only_the_partitions_that_it_touches(spark, tmp_path):
+    rows = spark.range(6).selectExpr("int(id % 3) AS day", "id")
+    table = LiveTable(str(tmp_path), rows, ["day", "id"], partition="day")
+    table.upsert(rows)
+    # The other partitions are deliberately corrupted for the test, so that opening them would fail.
+    for path in tmp_path.glob("data/*/day=[01]/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    assert tuples_of(table.read_partitions_of(table.upsert(rows.where("id = 5")))) == [(2, 2), (2, 5)]
+
+
 def test_a_late_partial_file_withdraws_a_ready_run(spark, tmp_path):
     def listed(*names):
         files = [{"snapshot_id": 1, "file_name": name, "modified_at": at("2026-06-01 06:01")} for name in names]
@@ -75,7 +99,7 @@ def test_a_late_partial_file_withdraws_a_ready_run(spark, tmp_path):
 
 
 def test_a_live_table_compacts_without_losing_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(live_table, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(committed, "FOLDERS_PER_MERGE", 3)
     batches = [spark.range(start, start + 2).selectExpr("id", f"{start} AS version") for start in range(4)]
     table = LiveTable(str(tmp_path), batches[0], ["id"])
     for batch in [*batches, batches[0].limit(0)]:
