@@ -20,7 +20,7 @@ def _archives(spark: SparkSession, data_dir: str, folder: str | None) -> DataFra
 
 
 def _report_unreadable(statuses: DataFrame, status: str, output: str) -> None:
-    statuses.where(F.col(status) != archives.OK).write.parquet(f"{output}/unreadable")
+    write_table(statuses.where(F.col(status) != archives.OK), f"{output}/unreadable")
     log.info("Files that could not be read are listed in %s/unreadable", output)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.schema import TABLE_SCHEMAS
+from tendermill.storage.files import count_files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,4 +25,4 @@ def stream_table(
 def spread(rows: DataFrame) -> DataFrame:
     """Share the rows among all cores before costly per-row work, if they come from fewer files than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if count_files(rows) < cores else rows

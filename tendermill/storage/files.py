@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -55,3 +56,15 @@ class FreshFolder(Folder):
     def discard(self) -> None:
         """Remove the folder with its content."""
         self._files.delete(self._hadoop_path(self.path), True)
+
+
+def count_files(scan: DataFrame) -> int:
+    """The number of files behind a DataFrame. Their names stay in Spark's file index."""
+    return len(scan._jdf.inputFiles())
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in a scan's file index, empty ones included. No name passes through Python."""
+    spark = scan.sparkSession
+    uris = Column(spark._jvm.org.apache.spark.sql.functions.lit(scan._jdf.inputFiles()))
+    return spark.range(1, numPartitions=1).select(F.explode(uris).alias("uri"))

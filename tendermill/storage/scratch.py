@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import count
+from itertools import chain, count
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.storage.files import FreshFolder
+from tendermill.storage.files import Folder, FreshFolder
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,19 @@ def work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.discard()
 
 
+def unused_path(spark: SparkSession, path: str) -> str:
+    """The path if nothing is there yet, or else the first free one of ``path-2``, ``path-3`` and so on."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    siblings = Folder(spark, f"{parent}{slash}.")
+    free = next(other for other in chain([name], (f"{name}-{n}" for n in count(2))) if not siblings.holds(other))
+    if free != name:
+        log.warning("%s holds an earlier result, which stays. This one is in %s beside it", path, free)
+    return f"{parent}{slash}{free}"
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return it as read back. Fails if the path exists."""
+    """Write a new Parquet table at the ``unused_path``, and return it as read back. Nothing is ever overwritten."""
+    path = unused_path(rows.sparkSession, path)
     rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
