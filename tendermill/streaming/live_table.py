@@ -28,8 +28,8 @@ class LiveTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that the given rows fall in. No other file is opened."""
-        touched = [value for (value,) in rows.select(self._partition).distinct().collect()]
-        return self.read().where(F.col(self._partition).isin(touched))
+        label = F.col(self._partition).cast("string")
+        return self.read().where(label.isin([value for (value,) in rows.select(label).distinct().collect()]))
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Set the rows of some keys, and return those rows as written."""
