@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.state import format_state
-from tendermill.plans.locations import open_journal, open_loader, open_quarantine
+from tendermill.plans.locations import open_journal, open_loader, open_quarantine, open_store
 from tendermill.registry import QUERIES
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
+from tendermill.schema import REVIEW_SCHEMA
 from tendermill.session import build_session
 from tendermill.sources.collection_dump import read_collection_dump
 from tendermill.sources.tables import stream_table
@@ -27,20 +28,26 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[date]: {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE"},
     DateWindow: {"type": DateWindow.parse, "metavar": "FROM/TO"},
 }
 _OPTION_HELP = {
     "advance": "run each feed's earliest snapshot that is not yet consumed",
     "cutoff": "learn from what came before this date",
     "days": "how many days to forecast",
+    "feed": "the feed that downloaded the pair",
     "folder": "read the files in this folder instead of the landed_exports table",
     "interrupted_before": "the interrupted load gets the snapshots started before this date",
     "landing": "read the pairs in this landing folder instead of the landed_exports table",
+    "model": "score with this saved model instead of fitting one",
     "moment": "the local time at which tenders must be open",
+    "months": "rebuild only the months of these dates",
     "output": "where the job keeps what it writes",
+    "pair": "read this ZIP file and this CSV file instead of the landed_exports table",
     "quarantine": "where rejected input is kept",
     "state": "the run journal",
     "store": "the document store",
+    "summaries": "also count the daily sketches that earlier runs saved in these folders",
     "terms": "the words or phrases to look for",
     "window": "the publication dates to take, from midnight to midnight",
 }
@@ -114,6 +121,15 @@ def _set_state(spark: SparkSession, options: argparse.Namespace) -> None:
     open_journal(spark, options.data, options.state).repair(states)
 
 
+def _review(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.reviews:
+        reviews = spark.read.json(options.reviews, REVIEW_SCHEMA, mode="FAILFAST")
+    else:
+        reviews = spark.createDataFrame([(options.tender, options.note, options.selected)], REVIEW_SCHEMA)
+    if unknown := open_store(spark, options.data, options.store).review(reviews).count():
+        raise SystemExit(f"{unknown} of the reviewed tenders are not stored; any other reviews were recorded")
+
+
 def _import_collection(spark: SparkSession, options: argparse.Namespace) -> None:
     read_collection_dump(spark, options.dump).write.parquet(f"{options.data}/tender_store.parquet")
 
@@ -157,6 +173,14 @@ def _build_parser() -> argparse.ArgumentParser:
     set_state.add_argument("--feed", required=True, type=int)
     set_state.add_argument("--last-run-date", required=True, **_OPTION_STYLES[date])
 
+    review = add_command("review", "Record the bid team's notes and selections on stored tenders.", _review)
+    review.add_argument("--store", required=True, metavar="FOLDER")
+    reviewed = review.add_mutually_exclusive_group(required=True)
+    reviewed.add_argument("--tender", metavar="ID")
+    reviewed.add_argument("--reviews", metavar="PATH", help="JSON lines with tender_id, control_lic_obs and selected")
+    review.add_argument("--note", help="the note on that tender")
+    review.add_argument("--selected", action=argparse.BooleanOptionalAction, help="whether to bid on that tender")
+
     importing = add_command("import_collection", "Create the tender_store table from a JSON dump.", _import_collection)
     importing.add_argument("--dump", required=True, metavar="PATH", help="a file or folder of JSON lines")
     return parser

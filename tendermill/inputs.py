@@ -7,6 +7,7 @@ from tendermill.operators.staging import stage_budgets, stage_lines
 from tendermill.operators.windows import replay_windows, run_documents
 from tendermill.rules import DEFAULT_RULES, TenderRules
 from tendermill.sources.tables import read_table
+from tendermill.storage.journal import RunJournal
 from tendermill.storage.scratch import output_folder, write_table
 from tendermill.storage.store import TenderStore
 
@@ -28,17 +29,48 @@ def stored_tenders(spark: SparkSession, data_dir: str, store: str | None = None)
     return distinct_tenders(read_table(spark, data_dir, "tender_store"))
 
 
-def replayed_runs(spark: SparkSession, data_dir: str, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
-    """Every snapshot's window and outcome when all are run in order from the feeds' saved states.
+def stored_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every document with its ``record_id``, copies included, from a loaded ``store`` or else from ``tender_store``."""
+    return TenderStore(spark, store).records() if store else read_table(spark, data_dir, "tender_store")
+
+
+def _saved_journal(spark: SparkSession, state: str) -> RunJournal:
+    journal = RunJournal(spark, state)
+    if not journal.table.head().number:
+        raise FileNotFoundError(f"no state has been saved at {state}")
+    return journal
+
+
+def feed_states(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Each feed's ``state_json``, from the journal at ``state`` or else from the ``feed_states`` table."""
+    return _saved_journal(spark, state).states() if state else read_table(spark, data_dir, "feed_states")
+
+
+def pending_runs(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """The snapshots that the journal at ``state`` has not consumed; without one, all of them."""
+    runs = read_table(spark, data_dir, "feed_snapshots")
+    return _saved_journal(spark, state).pending(runs) if state else runs
+
+
+def replayed_runs(
+    spark: SparkSession, data_dir: str, rules: TenderRules = DEFAULT_RULES, state: str | None = None
+) -> DataFrame:
+    """Every snapshot's window and outcome: as recorded at ``state``, or else as running it in order would give.
 
     The result is written out: knowing its size, Spark can join it to the lines without shuffling them.
     """
-    runs, states = read_table(spark, data_dir, "feed_snapshots"), read_table(spark, data_dir, "feed_states")
+    runs, states = pending_runs(spark, data_dir, state), feed_states(spark, data_dir, state)
     windows = replay_windows(runs, states, staged_lines(spark, data_dir), rules)
+    if state:
+        snapshots = read_table(spark, data_dir, "feed_snapshots")
+        consumed = _saved_journal(spark, state).runs().join(snapshots, "snapshot_id", "left_semi")
+        windows = windows.unionByName(consumed.select(windows.columns))
     return write_table(windows, output_folder(spark, None, "windows"))
 
 
-def replayed_documents(spark: SparkSession, data_dir: str, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
+def replayed_documents(
+    spark: SparkSession, data_dir: str, rules: TenderRules = DEFAULT_RULES, state: str | None = None
+) -> DataFrame:
     """The documents that those runs yield, each with its run's ``snapshot_id`` and ``started_at``."""
     lines, budgets = read_table(spark, data_dir, "tender_lines"), read_table(spark, data_dir, "tender_budgets")
-    return run_documents(lines, budgets, replayed_runs(spark, data_dir, rules), rules)
+    return run_documents(lines, budgets, replayed_runs(spark, data_dir, rules, state), rules)

@@ -17,7 +17,7 @@ from tendermill.learning.product_segments import SegmentModel, coded_lines
 from tendermill.learning.recommendations import recommend_products
 from tendermill.learning.selection import SelectionModel
 from tendermill.sources.tables import read_table
-from tendermill.storage.scratch import materialize, output_folder
+from tendermill.storage.scratch import materialize, output_folder, unused_path
 
 TENDER_CUTOFF = date(2026, 4, 1)
 FORECAST_CUTOFF = date(2026, 5, 4)
@@ -36,11 +36,19 @@ def predict_selected(
     store: str | None = None,
     cutoff: date = TENDER_CUTOFF,
     output: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
-    """Score how likely the team is to bid on each new tender. The model is saved in ``output`` for later batches."""
+    """Score how likely the team is to bid on each new tender.
+
+    A model is fitted and saved in ``output``, unless ``model`` names the folder of one that was saved before.
+    """
     tenders = stored_tenders(spark, data_dir, store)
-    model = SelectionModel.fit(tenders.where(_before(cutoff)), output_folder(spark, output, "selection-model"))
-    return model.score(tenders.where(~_before(cutoff))).select("tender_id", "score", "selected")
+    if model:
+        scorer = SelectionModel.load(model)
+    else:
+        folder = unused_path(spark, output_folder(spark, output, "selection-model"))
+        scorer = SelectionModel.fit(tenders.where(_before(cutoff)), folder)
+    return scorer.score(tenders.where(~_before(cutoff))).select("tender_id", "score", "selected")
 
 
 def estimate_missing_budget(

@@ -1,10 +1,21 @@
-"""Queries that explain what the feeds delivered and what the loads made of it."""
+"""Queries that explain what the feeds delivered and what the loads made of it.
+
+Given a ``store`` or a ``state`` that the load jobs keep, a query reads it in place of the data folder's table.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.inputs import replayed_documents, replayed_runs, staged_budgets, staged_lines
+from tendermill.inputs import (
+    feed_states,
+    pending_runs,
+    replayed_documents,
+    replayed_runs,
+    staged_budgets,
+    staged_lines,
+    stored_records,
+)
 from tendermill.monitoring import changes, export_checks, feeds, runs, store_checks
 from tendermill.rules import DEFAULT_RULES, TenderRules
 from tendermill.sources.downloads import download_urls
@@ -14,32 +25,52 @@ from tendermill.storage.scratch import output_folder, write_table
 log = logging.getLogger(__name__)
 
 
-def run_metrics(spark: SparkSession, data_dir: str, *, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
-    """Each run's log figures: lines read, kept and joined, documents inserted and deleted, and the store's size."""
+def run_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    state: str | None = None,
+    rules: TenderRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each pending run's figures: lines read, kept and joined, documents inserted and deleted, and the store's size."""
     return runs.run_metrics(
         staged_lines(spark, data_dir),
         staged_budgets(spark, data_dir),
-        replayed_runs(spark, data_dir, rules),
-        read_table(spark, data_dir, "tender_store"),
+        pending_runs(spark, data_dir, state),
+        feed_states(spark, data_dir, state),
+        stored_records(spark, data_dir, store),
         rules,
     )
 
 
 def filter_funnel(
-    spark: SparkSession, data_dir: str, *, quarantine: str | None = None, rules: TenderRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    quarantine: str | None = None,
+    state: str | None = None,
+    rules: TenderRules = DEFAULT_RULES,
 ) -> DataFrame:
     """What became of each feed's lines. Those without an id or a readable date are written to ``quarantine``."""
-    windows = replayed_runs(spark, data_dir, rules)
+    windows = replayed_runs(spark, data_dir, rules, state)
     quarantine = output_folder(spark, quarantine, "unusable-lines")
-    runs.unusable_lines(read_table(spark, data_dir, "tender_lines"), windows).write.parquet(quarantine)
+    write_table(runs.unusable_lines(read_table(spark, data_dir, "tender_lines"), windows), quarantine)
     log.info("Lines without an id or a readable date are in %s", quarantine)
     return runs.fate_counts(staged_lines(spark, data_dir), windows, rules)
 
 
-def missed_tenders(spark: SparkSession, data_dir: str, *, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
+def missed_tenders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    state: str | None = None,
+    rules: TenderRules = DEFAULT_RULES,
+) -> DataFrame:
     """Eligible tenders that were never stored because they were listed after the window had moved on."""
-    records = read_table(spark, data_dir, "tender_store")
-    return runs.missed_tenders(staged_lines(spark, data_dir), replayed_runs(spark, data_dir, rules), records, rules)
+    windows, records = replayed_runs(spark, data_dir, rules, state), stored_records(spark, data_dir, store)
+    return runs.missed_tenders(staged_lines(spark, data_dir), windows, records, rules)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,20 +102,29 @@ def tender_version_history(
     return write_table(history, output_folder(spark, output, "history"))
 
 
-def discarded_corrections(spark: SparkSession, data_dir: str, *, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
+def discarded_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    state: str | None = None,
+    rules: TenderRules = DEFAULT_RULES,
+) -> DataFrame:
     """The kept documents that are out of date because a later, different version counted as a duplicate."""
-    records = read_table(spark, data_dir, "tender_store")
-    return changes.discarded_corrections(replayed_documents(spark, data_dir, rules), records)
+    documents = replayed_documents(spark, data_dir, rules, state)
+    return changes.discarded_corrections(documents, stored_records(spark, data_dir, store))
 
 
-def reviews_lost_to_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_lost_to_dedup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """The notes and selections that would vanish if the store's duplicates were deleted now."""
-    return store_checks.endangered_reviews(read_table(spark, data_dir, "tender_store"))
+    return store_checks.endangered_reviews(stored_records(spark, data_dir, store))
 
 
-def store_audit(spark: SparkSession, data_dir: str, *, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
+def store_audit(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """The stored documents that break a rule of document building, once for each rule."""
-    return store_checks.audit_records(read_table(spark, data_dir, "tender_store"), rules)
+    return store_checks.audit_records(stored_records(spark, data_dir, store), rules)
 
 
 def budget_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

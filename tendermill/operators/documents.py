@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.aggregates import first_non_null
 from tendermill.functions.tenders import detail_link
 from tendermill.operators.lines import count_products, eligible_lines, with_oversize_flag
-from tendermill.operators.staging import TEXT_NORMALIZERS, normalize_text_columns
+from tendermill.operators.staging import TEXT_NORMALIZERS, normalize_text_columns, stage_budgets
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
 from tendermill.schema import DOCUMENT_COLUMNS, LISTING_KEY
 
@@ -116,7 +116,7 @@ def nest_documents(
 
 
 def build_documents(
-    lines: DataFrame, budgets: DataFrame, window: DateWindow, rules: TenderRules = DEFAULT_RULES
+    raw_lines: DataFrame, raw_budgets: DataFrame, window: DateWindow, rules: TenderRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One document per snapshot and eligible tender published in the window, from staged lines and budgets."""
-    return nest_documents(eligible_lines(lines, window, rules), budgets, rules)
+    """One document per snapshot and eligible tender published in the window, from raw lines and budgets."""
+    return nest_documents(eligible_lines(raw_lines, window, rules), stage_budgets(raw_budgets), rules)

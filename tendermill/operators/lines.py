@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.tenders import in_categories, is_oversize
 from tendermill.functions.times import in_window
-from tendermill.operators.staging import normalize_text_columns
+from tendermill.operators.staging import normalize_text_columns, stage_selected_lines
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
 from tendermill.schema import LISTING_KEY
 
 
-def published_in(lines: DataFrame, window: DateWindow) -> DataFrame:
-    """The lines published inside the window. A null date fails."""
-    return lines.where(in_window(F.col("publish_date"), F.lit(window.from_date), F.lit(window.to_date)))
+def is_published_in(window: DateWindow) -> Column:
+    """Whether a staged line was published inside the window. A null date fails."""
+    return in_window(F.col("publish_date"), F.lit(window.from_date), F.lit(window.to_date))
 
 
 def of_categories(lines: DataFrame, categories: Sequence[str] = DEFAULT_RULES.categories) -> DataFrame:
@@ -22,9 +22,9 @@ def of_categories(lines: DataFrame, categories: Sequence[str] = DEFAULT_RULES.ca
     return lines.where(in_categories(F.col("tender_id"), categories))
 
 
-def eligible_lines(lines: DataFrame, window: DateWindow, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
-    """The lines that pass both the category rule and the window."""
-    return published_in(of_categories(lines, rules.categories), window)
+def eligible_lines(raw_lines: DataFrame, window: DateWindow, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
+    """The raw lines that pass both the category rule and the window, staged."""
+    return stage_selected_lines(raw_lines, is_published_in(window), rules.categories)
 
 
 def count_products(lines: DataFrame) -> DataFrame:
@@ -33,8 +33,11 @@ def count_products(lines: DataFrame) -> DataFrame:
 
 
 def with_product_count(lines: DataFrame) -> DataFrame:
-    """Add its tender's ``prod_count`` to every line that has a tender id."""
-    return lines.join(count_products(lines), LISTING_KEY)
+    """Add its tender's ``prod_count`` to every line that has a tender id. One sheet bounds each window."""
+    listing, description = Window.partitionBy(*LISTING_KEY), F.col("description")
+    rank = F.when(description.isNotNull(), F.dense_rank().over(listing.orderBy(description.asc_nulls_last())))
+    ranked = lines.dropna(subset=LISTING_KEY).withColumn("prod_count", rank.otherwise(0).cast("bigint"))
+    return ranked.withColumn("prod_count", F.max("prod_count").over(listing))
 
 
 def with_oversize_flag(rows: DataFrame, limit: int = DEFAULT_RULES.product_limit) -> DataFrame:

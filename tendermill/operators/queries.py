@@ -1,4 +1,7 @@
-"""Queries for the transform from raw lines to documents, and for each of its steps alone."""
+"""Queries for the transform from raw lines to documents, and for each of its steps alone.
+
+Given a ``store`` or a ``state`` that the load jobs keep, a query reads it in place of the data folder's table.
+"""
 
 from datetime import date
 
@@ -6,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.cells import parse_amount, parse_timestamp
-from tendermill.inputs import replayed_runs, staged_budgets, staged_lines
+from tendermill.inputs import feed_states, replayed_runs, staged_budgets, staged_lines, stored_records
 from tendermill.operators import dedup, documents, lines, staging, windows
 from tendermill.operators.transliteration import transliterate_text_columns
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
 from tendermill.schema import LISTING_KEY
 from tendermill.sources.tables import read_table
-from tendermill.storage.scratch import output_folder, write_table
+from tendermill.storage.scratch import materialize, output_folder, write_table
 
 DEFAULT_WINDOW = DateWindow(date(2026, 5, 29), date(2026, 6, 10))
 
@@ -20,7 +23,7 @@ _LINE_KEY = ["snapshot_id", "sheet_row"]
 
 
 def _eligible(spark: SparkSession, data_dir: str, window: DateWindow, rules: TenderRules) -> DataFrame:
-    return lines.eligible_lines(staged_lines(spark, data_dir), window, rules)
+    return lines.eligible_lines(read_table(spark, data_dir, "tender_lines"), window, rules)
 
 
 def _enriched(spark: SparkSession, data_dir: str, window: DateWindow, rules: TenderRules) -> DataFrame:
@@ -32,7 +35,7 @@ def build_tenders(
 ) -> DataFrame:
     """Filter, clean, price and nest the product lines into one document per snapshot and tender."""
     return documents.build_documents(
-        staged_lines(spark, data_dir), staged_budgets(spark, data_dir), window, rules
+        read_table(spark, data_dir, "tender_lines"), read_table(spark, data_dir, "tender_budgets"), window, rules
     )
 
 
@@ -75,26 +78,34 @@ def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return transliterate_text_columns(staged_lines(spark, data_dir).select(*_LINE_KEY, *staging.TEXT_NORMALIZERS))
 
 
-def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_window(spark: SparkSession, data_dir: str, *, state: str | None = None) -> DataFrame:
     """The window that each run would get from its feed's saved state, and the number of lines due in it."""
-    runs, states = read_table(spark, data_dir, "feed_snapshots"), read_table(spark, data_dir, "feed_states")
+    runs, states = read_table(spark, data_dir, "feed_snapshots"), feed_states(spark, data_dir, state)
     initial = windows.initial_windows(runs, states).drop("started_at")
     return windows.with_due_lines(initial, staged_lines(spark, data_dir))
 
 
-def replay_windows(spark: SparkSession, data_dir: str, *, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
+def replay_windows(
+    spark: SparkSession, data_dir: str, *, state: str | None = None, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """Each feed's moving window through all its runs; only a run with documents advances the saved date."""
-    return replayed_runs(spark, data_dir, rules).drop("started_at")
+    return replayed_runs(spark, data_dir, rules, state).drop("started_at")
 
 
-def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_groups(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """The tenders stored more than once, with the record to keep and the records to delete."""
-    return dedup.duplicate_groups(read_table(spark, data_dir, "tender_store"))
+    return dedup.duplicate_groups(stored_records(spark, data_dir, store))
+
 
+def surplus_records(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """One row per record to delete, with the record kept instead: ``duplicate_groups`` for any number of copies."""
+    surplus = dedup.surplus_records(stored_records(spark, data_dir, store))
+    return surplus.select("tender_id", "record_id", F.col("kept.record_id").alias("kept_record_id"))
 
-def remove_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after deleting, by record id, every copy of a tender but the oldest."""
-    records = read_table(spark, data_dir, "tender_store")
+
+def remove_surplus(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """The store as it would be after deleting, by record id, every copy of a tender but the oldest."""
+    records = stored_records(spark, data_dir, store)
     return dedup.remove_records(records, dedup.surplus_records(records))
 
 
@@ -123,7 +134,7 @@ def parse_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_window_filter(spark: SparkSession, data_dir: str, *, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """The staged lines published inside the window."""
-    return lines.published_in(staged_lines(spark, data_dir), window)
+    return staging.stage_selected_lines(read_table(spark, data_dir, "tender_lines"), lines.is_published_in(window))
 
 
 def category_filter(spark: SparkSession, data_dir: str, *, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
@@ -131,49 +142,67 @@ def category_filter(spark: SparkSession, data_dir: str, *, rules: TenderRules =
     return lines.of_categories(staged_lines(spark, data_dir), rules.categories)
 
 
-def distinct_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_product_count(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = DEFAULT_WINDOW, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """The number of distinct raw descriptions of each eligible tender in each snapshot."""
-    return lines.count_products(_eligible(spark, data_dir, DEFAULT_WINDOW, DEFAULT_RULES))
+    return lines.count_products(_eligible(spark, data_dir, window, rules))
 
 
-def oversize_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversize_flag(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = DEFAULT_WINDOW, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """Each eligible tender's product count and whether it exceeds the product limit."""
-    return lines.with_oversize_flag(distinct_product_count(spark, data_dir))
+    counts = distinct_product_count(spark, data_dir, window=window, rules=rules)
+    return lines.with_oversize_flag(counts, rules.product_limit)
 
 
-def attach_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_product_count(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = DEFAULT_WINDOW, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """Each eligible line with its tender's product count."""
-    counted = lines.with_product_count(_eligible(spark, data_dir, DEFAULT_WINDOW, DEFAULT_RULES))
+    counted = lines.with_product_count(_eligible(spark, data_dir, window, rules))
     return counted.select(*_LINE_KEY, "tender_id", "description", "prod_count")
 
 
-def budget_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_left_join(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = DEFAULT_WINDOW, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """Each eligible line once per budget record of its tender, or once with a budget of 0."""
-    eligible = _eligible(spark, data_dir, DEFAULT_WINDOW, DEFAULT_RULES)
+    eligible = _eligible(spark, data_dir, window, rules)
     priced = lines.with_budgets(eligible, staged_budgets(spark, data_dir))
     return priced.select(*_LINE_KEY, "csv_row", "tender_id", "budget", "currency")
 
 
-def first_non_null_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_non_null_header(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = DEFAULT_WINDOW, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """Each eligible tender's header, every field taken from the first enriched line that has it."""
-    return documents.collapse_headers(_enriched(spark, data_dir, DEFAULT_WINDOW, DEFAULT_RULES))
+    return documents.collapse_headers(_enriched(spark, data_dir, window, rules))
 
 
-def nest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def nest_products(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = DEFAULT_WINDOW, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """Each eligible tender's product list in sheet order."""
-    eligible = _eligible(spark, data_dir, DEFAULT_WINDOW, DEFAULT_RULES)
+    eligible = _eligible(spark, data_dir, window, rules)
     priced = lines.with_budgets(eligible, staged_budgets(spark, data_dir))
     return documents.collect_products(staging.normalize_text_columns(priced))
 
 
-def attach_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_products(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = DEFAULT_WINDOW, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """Each eligible tender's header joined with its product list."""
-    return documents.with_products(first_non_null_header(spark, data_dir), nest_products(spark, data_dir))
+    enriched = materialize(_enriched(spark, data_dir, window, rules))
+    return documents.with_products(documents.collapse_headers(enriched), documents.collect_products(enriched))
 
 
-def review_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_defaults(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = DEFAULT_WINDOW, rules: TenderRules = DEFAULT_RULES
+) -> DataFrame:
     """Each eligible tender with the empty note and unset selection that a new document starts with."""
-    listed = _eligible(spark, data_dir, DEFAULT_WINDOW, DEFAULT_RULES).select(*LISTING_KEY).distinct()
+    listed = _eligible(spark, data_dir, window, rules).select(*LISTING_KEY).distinct()
     return documents.with_review_defaults(listed)
 
 

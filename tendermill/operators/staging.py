@@ -1,9 +1,12 @@
 """Raw export rows to typed rows with fixed names. Staging only projects, so it never shuffles."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.functions.cells import null_if_missing, parse_amount, parse_quantity, parse_timestamp
+from tendermill.functions.cells import is_missing_marker, null_if_missing, parse_amount, parse_quantity, parse_timestamp
+from tendermill.functions.tenders import in_categories
 from tendermill.functions.text import normalize_text, normalize_wording
 from tendermill.schema import STAGED_NAMES, UNUSED_COLUMNS
 
@@ -47,6 +50,21 @@ def stage_lines(raw_lines: DataFrame) -> DataFrame:
     return rename_raw_columns(drop_unused_columns(raw_lines)).withColumns(typed)
 
 
+def stage_selected_lines(raw_lines: DataFrame, is_due: Column, categories: Sequence[str] | None = None) -> DataFrame:
+    """The rows of ``stage_lines`` that are of the categories, if any are given, and whose ``publish_date`` is due.
+
+    The id is tested raw, so the scan can skip by it. Then the date is parsed, once, and only the lines that pass
+    have their other cells parsed.
+    """
+    lines, tender_id = rename_raw_columns(drop_unused_columns(raw_lines)), F.col("tender_id")
+    if categories is not None:
+        lines = lines.where(in_categories(tender_id, categories) & ~is_missing_marker(tender_id))
+    # Spark copies a projected expression into every use that a filter makes of it, but not a generated one.
+    dated = lines.withColumn("publish_date", F.explode(F.array(parse_timestamp(F.col("publish_date")))))
+    typed = {name: parse(F.col(name)) for name, parse in _LINE_PARSERS.items() if name != "publish_date"}
+    return dated.where(is_due).withColumns(typed)
+
+
 def stage_budgets(raw_budgets: DataFrame) -> DataFrame:
     """Typed budget records. An amount that is not a whole number gives 0, with ``amount_known`` false."""
     parsed = rename_raw_columns(raw_budgets).withColumn("amount", parse_amount(F.col("budget")))

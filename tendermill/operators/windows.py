@@ -14,7 +14,7 @@ from tendermill.functions.times import day_of, in_window, midnight
 from tendermill.operators.dedup import keep_first
 from tendermill.operators.documents import nest_documents
 from tendermill.operators.lines import of_categories
-from tendermill.operators.staging import stage_budgets, stage_lines
+from tendermill.operators.staging import stage_budgets, stage_selected_lines
 from tendermill.rules import DEFAULT_RULES, TenderRules
 from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.ordering import OrderedGroups, largest_group
@@ -158,6 +158,6 @@ def run_documents(
     """The documents that the runs of ``replay_windows`` yield, each with its run's ``started_at``."""
     loaded = windows.where(F.col("outcome") == "loaded").select(*RUN_ORDER, "from_date", "to_date")
     # Joining comes before staging, so that the rows of other snapshots are never parsed.
-    lines = stage_lines(skew_safe_join(raw_lines, loaded, ["snapshot_id"]))
+    lines = stage_selected_lines(skew_safe_join(raw_lines, loaded, ["snapshot_id"]), _is_due(), rules.categories)
     budgets = stage_budgets(skew_safe_join(raw_budgets, loaded, ["snapshot_id"]))
-    return nest_documents(kept_lines(lines, rules), budgets, rules, carry=["started_at"])
+    return nest_documents(lines, budgets, rules, carry=["started_at"])

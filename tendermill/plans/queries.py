@@ -5,6 +5,7 @@ folder's ``tender_store`` or ``feed_states`` table. Any folder left out is creat
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,14 @@ from tendermill.monitoring.runs import missed_tenders, with_fate
 from tendermill.operators.dedup import latest_documents
 from tendermill.operators.documents import build_documents, nest_documents
 from tendermill.operators.queries import DEFAULT_WINDOW, build_tenders
-from tendermill.operators.staging import stage_budgets, stage_lines
-from tendermill.operators.windows import next_runs, read_states, replay_windows
-from tendermill.plans.loading import Loader
+from tendermill.operators.windows import kept_lines, next_runs, read_states, replay_windows
+from tendermill.plans.loading import Loader, LoadReport
 from tendermill.plans.locations import open_journal, open_loader, open_quarantine, open_store
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.schema import DOCUMENT_COLUMNS, LISTING_KEY
 from tendermill.sources.exports import decode_exports
-from tendermill.sources.landing import read_landing_folder
+from tendermill.sources.landing import LandingFolder, read_pair
 from tendermill.sources.tables import read_table
 from tendermill.storage.journal import RunJournal
 from tendermill.storage.json_documents import read_json_documents, write_json_documents
@@ -37,8 +38,15 @@ FILES_WINDOW = DateWindow(date(2026, 5, 28), date(2026, 6, 2))
 INTERRUPTED_BEFORE = date(2026, 6, 8)
 
 
-def _exports(spark: SparkSession, data_dir: str, landing: str | None) -> DataFrame:
-    return read_landing_folder(spark, landing) if landing else read_table(spark, data_dir, "landed_exports")
+def _exports(spark: SparkSession, data_dir: str, pair: Sequence[str], feed: int) -> DataFrame:
+    if len(pair) not in (0, 2):
+        raise ValueError("a pair is one ZIP file and then one CSV file")
+    return read_pair(spark, *pair, feed) if pair else read_table(spark, data_dir, "landed_exports")
+
+
+def _save_deletions(report: LoadReport, output: str | None) -> None:
+    if output and report.deleted_by_tender is not None:
+        write_table(report.deleted_by_tender, output)
 
 
 def _decoded_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -50,17 +58,25 @@ def load_landed_exports(
     data_dir: str,
     *,
     landing: str | None = None,
+    pair: Sequence[str] = (),
+    feed: int = 0,
     store: str | None = None,
     state: str | None = None,
     quarantine: str | None = None,
+    output: str | None = None,
     rules: TenderRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The whole job: turn every new ZIP and CSV pair into documents, store the new ones, save the run dates.
 
-    The pairs come from the ``landing`` folder if one is given, else from the ``landed_exports`` table.
+    The pairs come from a ``landing`` folder, or are one plain ``pair`` of files that ``feed`` downloaded, or else
+    come from the ``landed_exports`` table. ``output`` gets the deletions per tender.
     """
-    loader = open_loader(spark, data_dir, store, state, rules)
-    loader.load_exports(_exports(spark, data_dir, landing), open_quarantine(spark, quarantine))
+    loader, rejected = open_loader(spark, data_dir, store, state, rules), open_quarantine(spark, quarantine)
+    if landing:
+        report = loader.load_landing(LandingFolder(spark, landing), rejected)
+    else:
+        report = loader.load_exports(_exports(spark, data_dir, pair, feed), rejected)
+    _save_deletions(report, output)
     return loader.store.documents()
 
 
@@ -69,18 +85,27 @@ def build_tenders_from_files(
     data_dir: str,
     *,
     landing: str | None = None,
+    pair: Sequence[str] = (),
+    feed: int = 0,
     window: DateWindow = FILES_WINDOW,
     rules: TenderRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build the documents of a date window straight from ZIP and CSV pairs, touching neither store nor state.
 
-    Invalid pairs give no documents; the log says how many there are of each kind.
+    The pairs are found as for ``load_landed_exports``. Invalid ones and files that belong to no run give no
+    documents; the log says how many there are and where they are listed.
     """
     folder = output_folder(spark, None, "decoded")
-    decoded = decode_exports(_exports(spark, data_dir, landing), folder)
+    if landing:
+        files = LandingFolder(spark, landing)
+        decoded = files.decode(materialize(files.runs()), folder)
+        if misplaced := write_table(files.misplaced(), f"{folder}/misplaced").count():
+            log.warning("%d files belong to no run; %s/misplaced names them", misplaced, folder)
+    else:
+        decoded = decode_exports(_exports(spark, data_dir, pair, feed), folder)
     for status, exports in decoded.rejections().items():
         log.warning("%d exports were skipped as %s; %s/part=statuses names them", exports, status, folder)
-    return build_documents(stage_lines(decoded.lines), stage_budgets(decoded.budgets), window, rules)
+    return build_documents(decoded.lines, decoded.budgets, window, rules)
 
 
 def incremental_load(
@@ -90,16 +115,18 @@ def incremental_load(
     store: str | None = None,
     state: str | None = None,
     advance: bool = False,
+    output: str | None = None,
     rules: TenderRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Make one run for every feed: that of its earliest snapshot. Repeating the job changes nothing.
 
     With ``advance``, each feed instead runs its earliest snapshot not yet consumed, as on a schedule.
+    ``output`` gets the deletions per tender.
     """
     loader = open_loader(spark, data_dir, store, state, rules)
     snapshots = read_table(spark, data_dir, "feed_snapshots")
     runs = next_runs(loader.journal.pending(snapshots) if advance else snapshots)
-    loader.load_snapshots(runs, *_decoded_tables(spark, data_dir))
+    _save_deletions(loader.load_snapshots(runs, *_decoded_tables(spark, data_dir)), output)
     return loader.store.documents()
 
 
@@ -153,16 +180,28 @@ def resume_load(
 
 
 def advance_checkpoint(
-    spark: SparkSession, data_dir: str, *, state: str | None = None, rules: TenderRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    state: str | None = None,
+    rules: TenderRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Save each feed's last successful run date, and show it next to the date before.
 
-    This is a load's last step alone, for snapshots whose documents are already stored.
+    This is a load's last step alone, for snapshots whose documents are already stored. A run that is marked as
+    consumed is never loaded, so a ``state`` advances only if ``store`` holds every tender that the runs yield.
+    Without a ``state``, the dates go to a new folder and no feed is affected.
     """
-    journal = open_journal(spark, data_dir, state)
+    journal, lines = open_journal(spark, data_dir, state), staged_lines(spark, data_dir)
     before = journal.states()
     runs = journal.pending(read_table(spark, data_dir, "feed_snapshots"))
-    entry = journal.prepare(replay_windows(runs, before, staged_lines(spark, data_dir), rules))
+    entry = journal.prepare(replay_windows(runs, before, lines, rules))
+    if state:
+        yielded = kept_lines(skew_safe_join(lines, entry.runs(), ["snapshot_id"]), rules).select("tender_id").distinct()
+        stored = open_store(spark, data_dir, store).read().select("tender_id").distinct()
+        if unstored := yielded.join(stored, "tender_id", "left_anti").count():
+            raise ValueError(f"{unstored} tenders of the pending runs are not stored; load them with backfill_store")
     entry.commit()
 
     loads = entry.runs().groupBy("feed_id").agg(F.count_if(F.col("outcome") == "loaded").alias("loaded_runs"))
@@ -199,7 +238,7 @@ def append_documents(
 
 def _deduplicate(store: TenderStore, output: str, merge_reviews: bool) -> DataFrame:
     deletions = store.deduplicate(merge_reviews)
-    deletions.by_tender.write.parquet(output)
+    write_table(deletions.by_tender, output)
     log.info("Deleted %d duplicate documents; %s has the count for each tender", deletions.total, output)
     return store.read().select("record_id", *DOCUMENT_COLUMNS)
 
@@ -221,18 +260,25 @@ def dedup_merge_reviews(
 
 
 def recover_missed_tenders(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, rules: TenderRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    state: str | None = None,
+    rules: TenderRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Store the tenders that were listed too late for any window, each as first listed, and return them."""
+    """Add the tenders that were listed too late for any window, each as first listed, and return them.
+
+    No stored document is changed or removed.
+    """
     tender_store = open_store(spark, data_dir, store)
-    lines, windows = staged_lines(spark, data_dir), replayed_runs(spark, data_dir, rules)
+    lines, windows = staged_lines(spark, data_dir), replayed_runs(spark, data_dir, rules, state)
     missed = missed_tenders(lines, windows, tender_store.read(), rules).select(*LISTING_KEY)
     missed = write_table(missed, output_folder(spark, None, "missed"))
 
     late = with_fate(lines.join(missed, LISTING_KEY), windows, rules).where(F.col("fate") == "before_window")
     documents = materialize(nest_documents(late, staged_budgets(spark, data_dir), rules, carry=["started_at"]))
-    if not documents.isEmpty():
-        tender_store.insert_absent(documents)
+    tender_store.append(documents, are_new=True)
     return documents.drop("started_at")
 
 
@@ -254,9 +300,20 @@ def export_documents_json(
 
 
 def product_lines_table(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    output: str | None = None,
+    months: Sequence[date] = (),
 ) -> DataFrame:
-    """Publish the stored tenders' products as a flat table divided by publication month."""
+    """Publish the stored tenders' products as a flat table divided by publication month.
+
+    With ``months``, only the months of those dates are rebuilt.
+    """
     table = ProductTable(spark, output_folder(spark, output, "products"))
-    table.write(stored_tenders(spark, data_dir, store))
+    if months:
+        table.rewrite_months(stored_tenders(spark, data_dir, store), months)
+    else:
+        table.write(stored_tenders(spark, data_dir, store))
     return table.read()

@@ -71,10 +71,16 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, *, store: str | No
     return bundles.frequent_bundles(stored_tenders(spark, data_dir, store))
 
 
-def approx_distinct_tenders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Distinct tenders and products per day and so far, estimated from daily sketches saved in ``output``."""
-    summaries = estimates.daily_summaries(staged_lines(spark, data_dir), read_table(spark, data_dir, "feed_snapshots"))
-    return estimates.distinct_counts(write_table(summaries, output_folder(spark, output, "daily-summaries")))
+def approx_distinct_tenders(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, summaries: Sequence[str] = ()
+) -> DataFrame:
+    """Distinct tenders and products per day and so far, estimated from daily sketches saved in ``output``.
+
+    ``summaries`` are folders that earlier runs saved for other lines. They count too, without those lines.
+    """
+    daily = estimates.daily_summaries(staged_lines(spark, data_dir), read_table(spark, data_dir, "feed_snapshots"))
+    saved = write_table(daily, output_folder(spark, output, "daily-summaries"))
+    return estimates.distinct_counts(saved.unionByName(spark.read.parquet(*summaries)) if summaries else saved)
 
 
 def approx_budget_quantiles(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:

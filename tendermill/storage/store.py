@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.operators.dedup import inherit_reviews, keep_first, surplus_counts
+from tendermill.scaling.ordering import OrderedGroups
 from tendermill.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, REVIEW_COLUMNS, RUN_ORDER
 from tendermill.storage.committed import Commit, CommittedTable
 
@@ -62,25 +63,56 @@ class TenderStore:
 
     def tenders(self) -> DataFrame:
         """The oldest document of every tender that has an id. A store free of duplicates needs no shuffle."""
-        head = self.table.head()
-        if head.number == 0 and self._initial is None:
-            raise FileNotFoundError(f"nothing has been stored at {self.table.path}")
+        head = self._existing_head()
         named = self._content(head).where(F.col("tender_id").isNotNull())
         oldest = named if head.notes.get("unique") else keep_first(named, ["tender_id"], AGE_ORDER)
         return oldest.select(*DOCUMENT_COLUMNS)
 
+    def records(self) -> DataFrame:
+        """Every stored document in the layout of ``tender_store``, where a smaller ``record_id`` means older.
+
+        Adopted documents keep their ids, and loaded ones are numbered on from there.
+        """
+        stored = self._content(self._existing_head())
+        is_adopted = F.col("inserted_in") == 0
+        last_adopted = stored.where(is_adopted).agg(F.max("record_id")).first()[0] or 0
+        loaded = OrderedGroups.of(stored.where(~is_adopted), [], [*AGE_ORDER, "tender_id"]).with_row_number("number")
+        numbered = loaded.rows.withColumn("record_id", last_adopted + F.col("number")).drop("number")
+        return stored.where(is_adopted).unionByName(numbered).select("record_id", *DOCUMENT_COLUMNS)
+
     def initialize(self) -> None:
         """Copy the adopted collection into the store as it is, unless the store has been written before."""
         base = self.table.head()
         if self._is_adopting(base):
             self.table.replace(base, self._initial)
 
-    def append(self, documents: DataFrame) -> int:
-        """Add documents as younger than all stored ones, duplicates included, and return their number."""
+    def append(self, documents: DataFrame, are_new: bool = False) -> int:
+        """Add documents as younger than all stored ones, duplicates included, and return their number.
+
+        ``are_new`` promises that they are distinct tenders and not stored, so a store without duplicates stays so.
+        """
         self.initialize()
         self.table.compact()
         base = self.table.head()
-        return self.table.append(base, _stamped(documents, base.number + 1))
+        return self.table.append(base, _stamped(documents, base.number + 1), **(base.notes if are_new else {}))
+
+    def review(self, reviews: DataFrame) -> DataFrame:
+        """Set notes and selections from one row per ``tender_id``, in which null leaves a field as it is.
+
+        Every copy of a tender gets them, so none is lost with a duplicate. Only the folders that hold those tenders
+        are rewritten. Returns the reviews whose tender is not stored.
+        """
+        self.initialize()
+        given = reviews.select("tender_id", F.struct(*REVIEW_COLUMNS).alias("review"))
+        if not given.groupBy("tender_id").count().where(F.col("count") > 1).isEmpty():
+            raise ValueError("a tender has more than one review")
+        merged = {name: F.coalesce(F.col("review")[name], name) for name in REVIEW_COLUMNS}
+
+        def reviewed(stored: DataFrame) -> DataFrame:
+            return stored.join(given, "tender_id", "left").withColumns(merged).select(stored.columns)
+
+        self.table.rewrite_where(given.select("tender_id"), reviewed)
+        return reviews.join(self.read(), "tender_id", "left_anti")
 
     def insert_absent(self, documents: DataFrame) -> int:
         """Keep the oldest document of every tender, stored or new. Returns by how many the store grew.
@@ -137,6 +169,12 @@ class TenderStore:
         )
         return self.read().select(*DOCUMENT_COLUMNS, "record_id", "snapshot_id", action.alias("action"))
 
+    def _existing_head(self) -> Commit:
+        head = self.table.head()
+        if head.number == 0 and self._initial is None:
+            raise FileNotFoundError(f"nothing has been stored at {self.table.path}")
+        return head
+
     def _is_adopting(self, commit: Commit) -> bool:
         return commit.number == 0 and self._initial is not None
 

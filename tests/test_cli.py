@@ -1,8 +1,12 @@
+from datetime import date
+
 import pytest
 
 from tendermill.cli import main
+from tendermill.learning.selection import SelectionModel
 from tendermill.registry import QUERIES
 from tendermill.storage.journal import RunJournal
+from tendermill.storage.product_table import ProductTable
 from tendermill.storage.store import TenderStore
 from tests.support.compare import tuples_of
 from tests.support.files import export
@@ -49,3 +53,28 @@ def test_watching_from_a_date_that_was_set_by_hand(spark, data, tmp_path, table)
 
     main(["list_runs", "--data", data, "--state", state, "--outcome", "loaded", "--save", f"{tmp_path}/runs"])
     assert tuples_of(spark.read.parquet(f"{tmp_path}/runs"), "snapshot_id", "documents") == [(1, 2)]
+
+
+def test_one_month_of_the_product_table_can_be_rebuilt(spark, data, tmp_path):
+    def rebuilt(month):
+        main(["product_lines_table", "--data", data, "--output", f"{tmp_path}/products", "--months", month])
+        return tuples_of(ProductTable(spark, f"{tmp_path}/products").read(), "description")
+
+    assert [rebuilt("2026-02-01"), rebuilt("2026-03-01"), rebuilt("2026-04-01")] == [[], [("cafe",)], [("cafe",)]]
+
+
+def test_a_saved_model_scores_without_being_fitted_again(spark, data, tmp_path, monkeypatch):
+    fitted = QUERIES["predict_selected"](spark, data, cutoff=date(2026, 1, 1), output=f"{tmp_path}/model")
+    monkeypatch.delattr(SelectionModel, "fit")
+    options = ["--cutoff", "2026-01-01", "--model", f"{tmp_path}/model", "--save", f"{tmp_path}/scores"]
+    main(["predict_selected", "--data", data, *options])
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/scores")) == tuples_of(fitted) != []
+
+
+def test_saved_sketches_join_those_of_new_lines(spark, data, tmp_path):
+    main(["approx_distinct_tenders", "--data", data, "--output", f"{tmp_path}/sketches"])
+    lines = sheet(line("1-1-LE26", None, 2), line("2-1-LE26", None, 2))
+    later = write_tables(tmp_path / "later", feed_snapshots=[run(2, "2026-06-03")], tender_lines=lines)
+    options = ["--summaries", f"{tmp_path}/sketches", "--save", f"{tmp_path}/counts"]
+    main(["approx_distinct_tenders", "--data", later, *options])
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/counts"), "tenders", "tenders_so_far") == [(2, 4), (3, 3)]

@@ -12,7 +12,7 @@ from tests.support.tables import line, sheet
 
 BATCH_QUERIES = [name for name in QUERIES if name not in package_queries("streaming")]
 
-# Python runs only to open archives, read HTML, respell foreign text and finish a bounded rest of a graph.
+# Python runs only to open archives, look up characters and contract chunks of a graph.
 MAY_USE_PYTHON = {
     "zip_member_scan",
     "xlsx_scan",
@@ -74,6 +74,23 @@ def test_documents_take_one_shuffle_of_each_input_and_skip_unused_columns(spark,
     assert "descripcion_producto:string" in plan and "descripcion:string" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["build_tenders", "enrich_lines", "attach_product_count", "first_non_null_header", "attach_products"]
+)
+def test_lines_are_scanned_once_by_category_and_each_date_is_parsed_once(
+    spark, generated, unbroadcastable, intermediate_plans, name
+):
+    plans = [_plan(QUERIES[name](spark, generated)), *intermediate_plans]
+    [scan] = _scans(plans, "numero_adquisicion")
+    assert "StringContains(numero_adquisicion,LE)" in scan
+    assert len(re.findall(r"regexp_replace\((fecha_publicacion|publish_date)", "".join(plans))) == 1
+
+
+def test_run_metrics_read_the_lines_once(spark, generated, intermediate_plans):
+    plans = [_plan(QUERIES["run_metrics"](spark, generated)), *intermediate_plans]
+    assert len(_scans(plans, "numero_adquisicion")) == 1
+
+
 def test_copies_of_a_tender_are_dropped_before_the_shuffle(spark, generated, unbroadcastable):
     plan = _plan(QUERIES["budget_rollup"](spark, generated))
     assert re.search(r"Exchange hashpartitioning\(tender_id.*\n.*WindowGroupLimit .*Partial", plan)
@@ -92,12 +109,14 @@ def test_a_later_load_opens_only_new_files_and_reads_only_the_stores_ids(
         run_folder = tmp_path / f"landing/feed_id=1/snapshot_id={day}/started_at=2026060{day}T060000"
         run_folder.mkdir(parents=True)
         (run_folder / "a.zip").write_bytes(zipped_lines(sheet(line(f"1-{day}-LE26", f"2026-06-0{day}"))))
-        (run_folder / "a.csv").write_bytes(budget_csv([]))
+        (run_folder / "a.csv").write_bytes(budget_csv([]) + b"\n" * 100_000 * (day == 2))
         intermediate_plans.clear()
-        QUERIES["load_landed_exports"](spark, str(tmp_path), **folders)
+        # Opening the first day's padded CSV again would exceed the second day's limit and fail.
+        with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "50000" if day == 3 else "500000"}):
+            QUERIES["load_landed_exports"](spark, str(tmp_path), **folders)
 
     opened, stored = _scans(intermediate_plans, "content:binary"), _scans(intermediate_plans, "/store/data/")
-    assert opened and all(re.search(r"PartitionFilters: \[[^]]*snapshot_id[^]]* >= 3", scan) for scan in opened)
+    assert opened and all(re.search(r"DataFilters: .*file_path.*snapshot_id.* >= 3", scan) for scan in opened)
     assert stored and all(scan.endswith("ReadSchema: struct<tender_id:string>") for scan in stored)
 
 

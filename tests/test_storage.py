@@ -12,6 +12,7 @@ from tendermill.operators.dedup import latest_documents
 from tendermill.plans import queries
 from tendermill.plans.locations import open_store
 from tendermill.schema import DOCUMENT_COLUMNS
+from tendermill.sources.tables import read_table
 from tendermill.storage import committed
 from tendermill.storage.committed import CommittedTable
 from tendermill.storage.product_table import ProductTable
@@ -52,8 +53,20 @@ def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     assert table.read().count() == 1
 
 
+def test_a_merged_folder_is_not_rewritten_by_the_next_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(committed, "FOLDERS_PER_MERGE", 3)
+    table, folders = CommittedTable(spark, str(tmp_path), "id bigint"), []
+    for number in range(12):
+        table.append(table.head(), spark.range(number, number + 1, numPartitions=1))
+        table.compact()
+        folders.append(table.head().folders)
+    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 4, 3, 4, 5, 4, 3, 4]
+    assert folders[3] == folders[6][:2] == folders[9][:2]
+    assert tuples_of(table.read()) == [(number,) for number in range(12)]
+
+
 def test_many_appends_are_merged_without_rewriting_the_first_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(committed, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(committed, "FOLDERS_PER_MERGE", 3)
     store, first_folders = TenderStore(spark, str(tmp_path)), set()
     for tender_id in "abcde":
         assert store.insert_absent(_records(spark, record("a", budget=ord(tender_id)), record(tender_id))) == 1
@@ -129,11 +142,20 @@ def test_merging_reviews_rescues_what_only_a_deleted_copy_had(spark, tmp_path):
     ]
 
 
-def test_recovered_tenders_are_stored_once(spark, generated, tmp_path):
+def test_recovering_stores_each_tender_once_and_leaves_every_earlier_record(spark, generated, tmp_path):
     recovered = queries.recover_missed_tenders(spark, generated, store=str(tmp_path))
     assert queries.recover_missed_tenders(spark, generated, store=str(tmp_path)).isEmpty()
-    added = TenderStore(spark, str(tmp_path)).read().where("record_id IS NULL")
-    assert_same_rows(added.select(recovered.columns), recovered)
+    stored, earlier = TenderStore(spark, str(tmp_path)).read(), read_table(spark, generated, "tender_store")
+    assert_same_rows(stored.where("record_id IS NULL").select(recovered.columns), recovered)
+    assert_same_rows(stored.where("record_id IS NOT NULL").select(earlier.columns), earlier)
+
+
+def test_a_repeated_output_goes_beside_the_earlier_one(spark, tmp_path):
+    data = write_tables(tmp_path / "data", tender_store=collection(record("a"), record("a")))
+    for _ in range(2):
+        queries.dedup_keep_oldest(spark, data, store=f"{tmp_path}/store", output=f"{tmp_path}/deleted")
+    reports = [tuples_of(spark.read.parquet(f"{tmp_path}/{name}")) for name in ("deleted", "deleted-2")]
+    assert reports == [[("a", 1)], []]
 
 
 def test_refreshing_twice_changes_no_document(spark, awkward, tmp_path):
