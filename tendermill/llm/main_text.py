@@ -8,7 +8,8 @@ block's probability of being content. Training reads a bounded sample; extractio
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from difflib import SequenceMatcher
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,6 +27,7 @@ BOILERPLATE, WRAPPER, CONTENT = range(3)
 _STATES = 3
 # Edges differ by what hangs on them: an element, a block among others, or all the text of the parent.
 _EDGE_KINDS = 3
+_DROPOUT = 0.3
 
 
 class _Page(NamedTuple):
@@ -46,7 +48,7 @@ def _features(seen: Observation) -> Iterator[tuple]:
     """Each field alone, and together with the node's place, since a sign means more outside the article's body."""
     for name, value in zip(Observation._fields, seen):
         yield name, value
-        yield name, value, seen.place_to_body, bool(seen.wording)
+        yield name, value, seen.place_to_body, seen.place_to_frame, bool(seen.wording)
 
 
 class _Batch:
@@ -77,7 +79,7 @@ class ContentModel:
 
     def marginals(self, batch: _Batch, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of each node's states and of each edge's pairs of states."""
-        node_scores = self.node_weights[rows].sum(axis=1)[batch.codes]
+        node_scores = np.stack([weights[rows].sum(axis=1) for weights in self.node_weights.T], axis=1)[batch.codes]
         return batch.forest.marginals(node_scores, self.edge_weights[batch.edge_kinds])
 
     def blocks(self, pages: pa.Array) -> pa.Array:
@@ -90,9 +92,11 @@ class ContentModel:
 
 
 def _states(nodes: list[Node], main_text: str) -> list[int]:
-    """The state of each node, given that the blocks which are lines of ``main_text`` are the content."""
-    lines = {" ".join(line.split()) for line in main_text.split("\n")} - {""}
-    wanted = [number for number, node in enumerate(nodes) if node.text in lines]
+    """The state of each node, given that the blocks which align with the lines of ``main_text`` are the content."""
+    lines = [" ".join(line.split()) for line in main_text.split("\n")]
+    blocks = [number for number, node in enumerate(nodes) if node.text]
+    runs = SequenceMatcher(None, [nodes[number].text for number in blocks], lines, False).get_matching_blocks()
+    wanted = [number for first, _, size in runs for number in blocks[first : first + size]]
     top = common_ancestor(nodes, nodes[wanted[0]].parent, wanted[-1]) if wanted else 0
     states = [BOILERPLATE] * len(nodes)
     for number in wanted:
@@ -107,30 +111,36 @@ def _training_examples(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
 
 
 def _fit(batch: _Batch, states: np.ndarray, penalty: float, steps: int) -> ContentModel:
-    """Maximise the penalised conditional likelihood with Adam. Its gradient is observed minus expected counts."""
+    """Maximise the penalised conditional likelihood with Adam. Its gradient is observed minus expected counts.
+
+    Each step hides a random part of the features, so that the model can't lean on one that a new site may lack.
+    """
     features = sorted({feature for features in batch.features for feature in features}, key=repr)
     model = ContentModel(
         {feature: row for row, feature in enumerate(features)},
         np.zeros((len(features) + 1, _STATES)),
         np.zeros((_EDGE_KINDS, _STATES, _STATES)),
     )
-    rows, observed = batch.feature_rows(model.feature_rows), np.eye(_STATES)[states]
+    all_rows, observed = batch.feature_rows(model.feature_rows), np.eye(_STATES)[states]
     observed_pairs = observed[batch.forest.parents][:, :, None] * (observed * (batch.depths > 0)[:, None])[:, None, :]
     by_kind = np.eye(_EDGE_KINDS)[batch.edge_kinds].T
 
     parameters = (model.node_weights, model.edge_weights)
     moments = [np.zeros((2, *weights.shape)) for weights in parameters]
+    random = np.random.default_rng(0)
     for step in range(1, steps + 1):
+        rows = np.where(random.random(all_rows.shape) < _DROPOUT, len(features), all_rows)
         singles, pairs = model.marginals(batch, rows)
         errors = (np.bincount(batch.codes, error).repeat(rows.shape[1]) for error in (observed - singles).T)
         node_gradient = np.stack([np.bincount(rows.ravel(), error, len(features) + 1) for error in errors], axis=1)
+        node_gradient[-1] = 0
         edge_gradient = np.tensordot(by_kind, observed_pairs - pairs, axes=1)
         for weights, gradient, (mean, square) in zip(parameters, (node_gradient, edge_gradient), moments):
             gradient -= penalty * weights
             mean += 0.2 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)
             weights += 0.2 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-9)
-    return model
+    return replace(model, node_weights=model.node_weights * (1 - _DROPOUT))
 
 
 def train_content_model(

@@ -32,6 +32,7 @@ _PARTS = {
     "body": ("div", ("entry-content", "text")),
     "main": ("main", ("main", "container", "page has-sidebar")),
 }
+_PARAGRAPH_FRAMES = {"br": "{}<br><br>", "boxed": '<div class="block"><p>{}</p></div>'}
 _INSERT_WEIGHTS = {"nothing": 20, "heading": 3, "list": 2, "table": 1, "quote": 1, "furniture": 4}
 _TELLING_FRAMES = ('<div class="ad">{}</div>', '<p class="notice">{}</p>', "<aside>{}</aside>", "<footer>{}</footer>")
 _NOTICES = ("We use cookies.", "Subscribe to our newsletter.", "Advertisement", "© All rights reserved.", "Sign in")
@@ -44,12 +45,15 @@ class _Layout:
     def __init__(self, blocks: list[str], seed: str):
         self._random = random = Random(seed)
         self._semantic, self._named = random.choice([(0.9, 0.7), (0.9, 0.1), (0, 0.9), (0, 0), (0, 0), (0.4, 0.4)])
-        self._has_classes = random.random() < 0.75
+        self._has_classes, self._link_share = random.random() < 0.75, random.choice([0, 0, 0.02, 0.1, 0.3])
+        self._is_tabular = random.random() < 0.08
         self._words = " ".join([*blocks[:20], _STAND_IN]).split()
         self._paragraphs = [
             random.choice(blocks) if blocks and random.random() < 0.6 else self._sentence(8, 90)
             for _ in range(random.choice([1, 2, 3, 4, 6, 9, 12]))
         ]
+        if random.random() < 0.08:
+            self._paragraphs = [self._sentence(1, 12)]
         self.content: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -62,6 +66,8 @@ class _Layout:
         return self._phrase(least, most) + "."
 
     def _part(self, part: str, inner: str) -> str:
+        if self._is_tabular:
+            return f"<table><tr><td>{inner}</td></tr></table>"
         tag, names = _PARTS[part]
         tag = tag if self._chance(self._semantic) else "div"
         name = self._random.choice(names) if self._chance(self._named) else f"c{self._random.randrange(99)}"
@@ -72,18 +78,17 @@ class _Layout:
         return f"<{tag}>{escape(text)}</{tag}>"
 
     def _kept(self, text: str, tag: str) -> str:
+        frame = _PARAGRAPH_FRAMES.get(tag, f"<{tag}>{{}}</{tag}>")
         self.content.append(text)
-        words = escape(text).split(" ")
-        if len(words) > 5 and self._chance(0.25):
-            first = self._random.randrange(len(words) - 2)
-            words[first : first + 2] = [f'<a href="/">{" ".join(words[first : first + 2])}</a>']
-        return f"{' '.join(words)}<br><br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
+        words = escape(text).split()
+        share = self._link_share * (len(words) > 5)
+        return frame.format(" ".join(f'<a href="/">{word}</a>' if self._chance(share) else word for word in words))
 
     def _links(self, most_words: int = 2) -> str:
         links = [f'<a href="/">{escape(self._phrase(1, most_words))}</a>' for _ in range(self._random.randint(2, 5))]
         if self._chance(0.6):
             return f"<ul><li>{'<li>'.join(links)}</ul>"
-        return self._random.choice([" ", " | "]).join(links)
+        return self._random.choice(["{}", "<p>{}</p>"]).format(self._random.choice([" ", " | ", "<br>"]).join(links))
 
     def _notice(self) -> str:
         return self._aside(f"{self._random.choice(_NOTICES) * self._chance(0.5)} {self._sentence(3, 25)}")
@@ -92,7 +97,8 @@ class _Layout:
         heading = self._aside(self._phrase(1, 3), ("h2", "h3", "div")) * self._chance(0.6)
         if part == "header":
             logo = self._aside(self._phrase(1, 3), ("div", "p", "span", "h1"))
-            inner = logo + self._furniture("menu") * self._chance(0.7)
+            motto = self._aside(self._sentence(3, 10)) * self._chance(0.3)
+            inner = logo + motto + self._furniture("menu") * self._chance(0.7)
         elif part == "menu":
             inner = self._links()
         elif part == "sidebar":
@@ -108,6 +114,9 @@ class _Layout:
             inner = self._notice() + self._links(4) * self._chance(0.5)
         return self._part(part, inner)
 
+    def _bare_footer(self) -> str:
+        return f"<p>{self._links()}</p><p>© {escape(self._sentence(2, 12))}</p>"
+
     def _some(self, **chances: float) -> str:
         return "".join(self._furniture(part) for part, chance in chances.items() if self._chance(chance))
 
@@ -130,20 +139,21 @@ class _Layout:
         return ""
 
     def _article(self) -> str:
-        tag = self._random.choices(["p", "div", "br"], [8, 1, 1])[0]
+        tag = self._random.choices(["p", "div", "br", "boxed"], [7, 1, 1, 1])[0]
         title = self._kept(self._phrase(2, 12), self._random.choices(["h1", "h2"], [6, 1])[0])
-        if self._chance(0.1):
+        if self._chance(0.2):
             title, self.content = "", []
         elif self._chance(0.25):
             title = self._random.choice(["<header>{}</header>", '<div class="post-header">{}</div>']).format(title)
         lead = self._kept(self._sentence(10, 40), "p") if self._chance(0.15) else ""
 
         parts = [self._kept(paragraph, tag) + self._insert() for paragraph in self._paragraphs]
-        if self._chance(0.2):
-            parts = [f"<section>{''.join(parts[first : first + 3])}</section>" for first in range(0, len(parts), 3)]
+        if self._chance(0.3):
+            section = self._random.choice(["<section>{1}</section>", '<div class="s{0}">{1}</div>'])
+            parts = [section.format(first, "".join(parts[first : first + 3])) for first in range(0, len(parts), 3)]
         body = self._part("body", "".join(parts)) if self._chance(0.35) else "".join(parts)
         if self._chance(0.15):
-            return title + lead + body
+            return title + lead + body + self._bare_footer() * self._chance(0.4)
         return self._part("article", title + lead + body + self._some(menu=0.15, thread=0.12))
 
     def page(self) -> str:
@@ -155,7 +165,8 @@ class _Layout:
             middle = f"<table><tr><td>{left}<td>{centre}<td>{right}</table>"
         else:
             middle = left + (self._part("main", centre) if self._chance(0.5) else centre) + right
-        page = top + (f"<div>{middle}</div>" if self._chance(0.3) else middle) + self._some(footer=0.85, notice=0.15)
+        bottom = self._bare_footer() if self._chance(0.2) else self._some(footer=0.85, notice=0.15)
+        page = top + (f"<div>{middle}</div>" if self._chance(0.3) else middle) + bottom
         return self._random.choices(["{}", "<div>{}</div>", "<form>{}</form>"], [12, 6, 1])[0].format(page)
 
 

@@ -30,11 +30,11 @@ _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th",
 
 # Words in a class, id or role that tell what an element is for. The first pattern that matches counts.
 _HINTS = {
-    "layout": r"has|with|no|layout",
+    "layout": r"has|with|no|layout|open|closed|enabled",
     "comments": r"comments?|commentlist|repl(y|ies)|respond|responses?|discussion|disqus|feedback|reviews",
     "furniture": (
-        r"ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|\w*nav|\w*menu\w*|\w*crumbs?|foot|\w*footer"
-        r"|masthead|side|sidebar\w*|aside|rail|widgets?|related|recommend\w*|share|sharing|social|cookies?|consent"
+        r"ads?|adsby\w*|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|\w*nav|\w*menu\w*|\w*crumbs?|\w*footer"
+        r"|foot|masthead|side|sidebar\w*|aside|rail|widgets?|related|recommend\w*|share|sharing|social|cookies?|consent"
         r"|gdpr|notice|alert|popup|modal|dialog|newsletter|subscribe|signup|login|search|pager|pagination|tags"
         r"|copyright|legal|toolbar|topbar|complementary|contentinfo"
     ),
@@ -48,6 +48,7 @@ _NOTICE_WORDING = re.compile(
     r"©|all rights reserved|cookies|privacy policy|terms of|advertis|sponsored|subscribe|newsletter"
     r"|sign (up|in)|log ?in|share (this|on)|related|read more|comments?\b|repl(y|ies)\b|\bwrote:|\bsays:"
 )
+_REGION_WEIGHTS = {"article": 10, "comments": 0.001, "furniture": 0.001}
 _SENTENCE_ENDS = tuple('.!?…。"”»)')
 _SHORT_BLOCK, _NOTICE_LENGTH = 25, 200
 
@@ -67,6 +68,7 @@ class Node:
     link_chars: int = 0
     blocks: int = 0
     fields: int = 0
+    titles: int = 0
     last: int = 0
 
 
@@ -83,10 +85,15 @@ class Observation(NamedTuple):
     blocks: int
     has_field: bool
     is_repeated: bool
+    follows_links: bool
+    follows_title: bool
     wording: str
 
 
-def _hint(names: str) -> str:
+def _hint(attributes: dict[str, str]) -> str:
+    if not attributes:
+        return ""
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     words = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower().replace("_", " ")
     return next((hint for hint, pattern in _HINT_PATTERNS.items() if pattern.search(words)), "")
 
@@ -97,7 +104,7 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node(parent=-1, depth=0, tag="root")]
         self._open, self._open_tags = [0], Counter()
         self._run: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._link_depth = 0, 0
         self._unseen, self._unseen_tags = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -114,8 +121,8 @@ class _TreeBuilder(HTMLParser):
         elif tag in _UNSEEN or is_hidden:
             self._unseen, self._unseen_tags = tag, Counter([tag])
         elif tag == "a":
-            self._in_link = "href" in values
-        elif tag in _GROUP_OF or "-" in tag:
+            self._link_depth = len(self._open) * ("href" in values)
+        elif tag in _GROUP_OF or "-" in tag or self._stands_apart(values):
             self.end_block()
             while self.nodes[self._open[-1]].tag in ("p", *_ENDS.get(tag, "").split()):
                 self._close_innermost()
@@ -130,17 +137,19 @@ class _TreeBuilder(HTMLParser):
             self._unseen_tags[tag] -= 1
             self._unseen = self._unseen if self._unseen_tags[self._unseen] else ""
         elif tag == "a":
-            self._in_link = False
+            self._link_depth = 0
         elif self._open_tags[tag]:
             self._unseen = ""
             self.end_block()
             while self._close_innermost() != tag:
-                self._in_link = False
+                pass
 
     def handle_data(self, data: str) -> None:
+        """Add text to the current block. A separator between links, with its spaces, counts as part of them."""
         if not self._unseen:
             self._run.append(data)
-            self._link_chars += len(data.strip()) * self._in_link
+            if self._link_depth or self._link_chars and not any(map(str.isalnum, data)):
+                self._link_chars += len(data.strip()) + 2 * (not self._link_depth)
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Read ``<![...>`` as a comment, as browsers do, where the base class may raise."""
@@ -149,27 +158,42 @@ class _TreeBuilder(HTMLParser):
     def end_block(self) -> None:
         """Make a leaf of the text since the last block boundary, unless it is blank."""
         if text := " ".join("".join(self._run).split()):
-            owner = self.nodes[self._open[-1]]
             counts = {"chars": len(text), "link_chars": min(self._link_chars, len(text)), "blocks": 1}
-            self.nodes.append(Node(self._open[-1], owner.depth + 1, "", region=owner.region, text=text, **counts))
+            self.nodes.append(Node(self._open[-1], len(self._open), "", text=text, **counts))
         self._run, self._link_chars = [], 0
 
+    def _stands_apart(self, values: dict[str, str]) -> bool:
+        """Whether an inline element is named as furniture and stands between blocks instead of within one."""
+        among_blocks = _GROUP_OF.get(self.nodes[self._open[-1]].tag, "box") in ("box", "article")
+        return among_blocks and _hint(values) in _OUTSIDE_HINTS and not any(map(str.strip, self._run))
+
     def _open_element(self, tag: str, values: dict[str, str]) -> None:
-        owner, style = self.nodes[self._open[-1]], values.get("class", "")
-        hint = _hint(f"{style} {values.get('id', '')} {values.get('role', '')}") if values else ""
-        region = hint if hint in _OUTSIDE_HINTS else _GROUP_OF.get(tag)
-        if region not in (*_OUTSIDE_HINTS, "article") or owner.region in _OUTSIDE_HINTS and tag != "main":
-            region = owner.region
-        self.nodes.append(Node(self._open[-1], owner.depth + 1, tag, style, hint, region))
+        self.nodes.append(Node(self._open[-1], len(self._open), tag, values.get("class", ""), _hint(values)))
         self._open.append(len(self.nodes) - 1)
         self._open_tags[tag] += 1
 
     def _close_innermost(self) -> str:
         tag = self.nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1
+        self._link_depth *= self._link_depth <= len(self._open)
         return tag
 
 
+def _without_shells(nodes: list[Node]) -> list[Node]:
+    """Leave out nameless boxes around a single other box, each of which would only repeat that one's evidence."""
+    children, kept, renumbered = Counter(node.parent for node in nodes), nodes[:1], [0]
+    for number, node in enumerate(nodes[1:], 1):
+        node.parent = renumbered[node.parent]
+        if children[number] == 1 and node.tag == nodes[number + 1].tag == "div" and not (node.hint or node.fields):
+            nodes[number + 1].style += node.style
+            renumbered.append(node.parent)
+        else:
+            node.depth = kept[node.parent].depth + 1
+            renumbered.append(len(kept))
+            kept.append(node)
+    return kept
+
+
 def page_tree(html: str) -> list[Node]:
     """The nodes in page order, each after its parent. Scripts, styles, form controls and hidden parts are left out."""
     builder = _TreeBuilder()
@@ -177,7 +201,7 @@ def page_tree(html: str) -> list[Node]:
     builder.feed(re.sub(r"&#\d{100,};?", "�", html.removeprefix("﻿")))
     builder.close()
     builder.end_block()
-    nodes = builder.nodes
+    nodes = _without_shells(builder.nodes)
     for number in range(len(nodes) - 1, 0, -1):
         node, parent = nodes[number], nodes[nodes[number].parent]
         node.last = max(node.last, number)
@@ -186,9 +210,23 @@ def page_tree(html: str) -> list[Node]:
         parent.link_chars += node.link_chars
         parent.blocks += node.blocks
         parent.fields += node.fields
+        parent.titles += node.titles + (node.tag in ("h1", "main"))
+    _mark_regions(nodes)
     return nodes
 
 
+def _mark_regions(nodes: list[Node]) -> None:
+    """Pass what tags and names say down the tree. A box around the headline and most prose isn't what its name says."""
+    page = nodes[0]
+    for node in nodes[1:]:
+        holds_most_prose = 2 * (node.chars - node.link_chars) > page.chars - page.link_chars
+        if node.hint in _OUTSIDE_HINTS and (node.titles and holds_most_prose or node.blocks == page.blocks > 2):
+            node.hint = "layout"
+        own = node.hint if node.hint in _OUTSIDE_HINTS else _GROUP_OF.get(node.tag)
+        inherited = nodes[node.parent].region
+        node.region = own if own in (*_OUTSIDE_HINTS, "article") and inherited not in _OUTSIDE_HINTS else inherited
+
+
 def common_ancestor(nodes: list[Node], first: int, second: int) -> int:
     """The lowest node whose subtree holds both."""
     ancestor, later = sorted((first, second))
@@ -199,22 +237,39 @@ def common_ancestor(nodes: list[Node], first: int, second: int) -> int:
 
 def _landmarks(nodes: list[Node]) -> tuple[int, int, int]:
     """The page's *body*, the element that directly holds the most prose; its title; and the *frame* around both."""
-    containers, prose = [0] * len(nodes), Counter()
-    titles = [n for n, node in enumerate(nodes) if node.tag == "h1" and node.region not in _OUTSIDE_HINTS]
-    follows_title = False
+    containers, prose, follows_title = [0] * len(nodes), Counter(), False
     for number, node in enumerate(nodes[1:], 1):
         parent = nodes[node.parent]
-        holds_several = parent.blocks > 1 and parent.tag != "p" or _GROUP_OF.get(parent.tag) == "article"
-        container = containers[number] = node.parent if holds_several else containers[node.parent]
+        is_named = _GROUP_OF.get(parent.tag) == "article" or parent.hint == "content"
+        is_container = (parent.blocks > 1 or is_named) and parent.tag != "p"
+        container = containers[number] = node.parent if is_container else containers[node.parent]
         if node.text:
             amount = max(node.chars - 2 * node.link_chars - _SHORT_BLOCK, 0) + 1 - node.link_chars / node.chars
-            weight = {"article": 10, "comments": 0.001, "furniture": 0.001}.get(node.region, 1)
+            weight = _REGION_WEIGHTS.get(node.region, 1) * (3 if nodes[container].hint == "content" else 1)
             # The first prose after a headline is likelier to be the article than a longer comment further down.
             prose[container] += amount * weight * (5 if follows_title else 1)
-            follows_title = parent.tag == "h1" and not node.link_chars or follows_title and amount <= 1
-    body = max(prose, key=prose.get, default=0)
-    title = max((number for number in titles if number <= nodes[body].last), default=body)
-    return body, min(title, body), common_ancestor(nodes, title, body)
+            follows_title = not node.link_chars and (parent.tag == "h1" or follows_title and amount <= 1)
+
+    titles = [n for n, node in enumerate(nodes) if node.tag == "h1" and node.region not in _OUTSIDE_HINTS]
+
+    # Comments and teasers come as a row of like elements. So do an article's sections, but right under its title.
+    titled = {containers[number] for number in titles}
+    alike = Counter(_likeness(nodes[n]) for n in prose if prose[n] > _SHORT_BLOCK and containers[n] not in titled)
+    body = max(prose, key=lambda number: prose[number] / max(alike[_likeness(nodes[number])], 1) ** 2, default=0)
+    opening = next((nodes[node.parent].tag for node in nodes[body:] if node.text), "")
+    title = min(max((number for number in titles if number <= nodes[body].last), default=body), body)
+    # An <h1> with a menu between it and a body that has a heading of its own is the site's name.
+    if _GROUP_OF.get(opening) == "heading" and any(map(_is_links, nodes[title:body])):
+        title = body
+    return body, title, common_ancestor(nodes, title, body)
+
+
+def _likeness(node: Node) -> tuple[int, str, str]:
+    return node.parent, node.tag, node.style
+
+
+def _is_links(node: Node) -> bool:
+    return bool(node.text) and 3 * node.link_chars > 2 * node.chars
 
 
 def _place(nodes: list[Node], number: int, landmark: int) -> str:
@@ -228,12 +283,12 @@ def _place(nodes: list[Node], number: int, landmark: int) -> str:
 def observations(nodes: list[Node]) -> list[Observation]:
     """One observation per node."""
     body, title, frame = _landmarks(nodes)
-    alike = Counter((node.parent, node.tag, node.style) for node in nodes if node.blocks > 1)
-    places, seen = [], []
+    alike = Counter(_likeness(node) for node in nodes if node.blocks > 1)
+    places, seen, previous = [], [], nodes[0]
     for number, node in enumerate(nodes):
-        place, twin = _place(nodes, number, body), (node.parent, node.tag, node.style)
+        place, place_to_frame = _place(nodes, number, body), _place(nodes, number, frame)
         if place in ("before", "after"):
-            if twin == (nodes[body].parent, nodes[body].tag, nodes[body].style) or places[node.parent] == "twin":
+            if _likeness(node) == _likeness(nodes[body]) or places[node.parent] == "twin":
                 place = "twin"
             elif place == "before" and node.last >= title:
                 place = "title" if number <= nodes[title].last else "lead"
@@ -244,19 +299,23 @@ def observations(nodes: list[Node]) -> list[Observation]:
             kind = f"text in {_GROUP_OF.get(nodes[node.parent].tag, 'box')}"
             is_notice = node.chars < _NOTICE_LENGTH and _NOTICE_WORDING.search(node.text.lower())
             wording = "notice" if is_notice else "sentence" if node.text.endswith(_SENTENCE_ENDS) else "fragment"
+            wording = "imprint" if is_notice and "©" in node.text else wording
         seen.append(
             Observation(
                 kind=kind,
                 hint=node.hint,
                 region=node.region,
                 place_to_body=place,
-                place_to_frame=_place(nodes, number, frame),
+                place_to_frame=place_to_frame,
                 size=min(node.chars.bit_length(), 11),
                 links=-(-4 * node.link_chars // max(node.chars, 1)),
                 blocks=min(node.blocks, 4),
                 has_field=node.fields > 0,
-                is_repeated=alike[twin] > 1,
+                is_repeated=alike[_likeness(node)] > 1,
+                follows_links=_is_links(previous),
+                follows_title=nodes[previous.parent].tag == "h1",
                 wording=wording,
             )
         )
+        previous = node if node.text else previous
     return seen
