@@ -149,7 +149,7 @@ def train_content_model(
     main_text: str = "main_text",
     max_pages: int = 800,
     max_page_chars: int = 200_000,
-    penalty: float = 0.3,
+    penalty: float = 2.0,
     steps: int = 100,
 ) -> ContentModel:
     """Learn from pages whose main text is known, with one block on each line.

@@ -74,8 +74,8 @@ class _Layout:
         return f'<{tag} class="{name}">{inner}</{tag}>' if self._has_classes else f"<{tag}>{inner}</{tag}>"
 
     def _aside(self, text: str, tags: tuple[str, ...] = ("p", "div", "span")) -> str:
-        tag = self._random.choice(tags)
-        return f"<{tag}>{escape(text)}</{tag}>"
+        tag, link = self._random.choice(tags), f' <a href="/">{escape(self._phrase(1, 2))}</a>'
+        return f"<{tag}>{escape(text)}{link * self._chance(0.25)}</{tag}>"
 
     def _kept(self, text: str, tag: str) -> str:
         frame = _PARAGRAPH_FRAMES.get(tag, f"<{tag}>{{}}</{tag}>")
