@@ -111,7 +111,7 @@ class _Layout:
             comments = [frame.format(author + self._aside(self._sentence(5, 60), ("p",))) for author in authors]
             inner = heading + "".join(comments[: self._random.randint(1, 4)])
         else:
-            inner = self._notice() + self._links(4) * self._chance(0.5)
+            inner = self._notice() + self._notice() * self._chance(0.35) + self._links(4) * self._chance(0.4)
         return self._part(part, inner)
 
     def _bare_footer(self) -> str:
@@ -149,7 +149,7 @@ class _Layout:
 
         parts = [self._kept(paragraph, tag) + self._insert() for paragraph in self._paragraphs]
         if self._chance(0.3):
-            section = self._random.choice(["<section>{1}</section>", '<div class="s{0}">{1}</div>'])
+            section = '<div class="s{0}">{1}</div>' if title and self._chance(0.5) else "<section>{1}</section>"
             parts = [section.format(first, "".join(parts[first : first + 3])) for first in range(0, len(parts), 3)]
         body = self._part("body", "".join(parts)) if self._chance(0.35) else "".join(parts)
         if self._chance(0.15):

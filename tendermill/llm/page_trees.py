@@ -256,14 +256,24 @@ def _landmarks(nodes: list[Node]) -> tuple[int, int, int]:
     titled = {containers[number] for number in titles}
     alike = Counter(_likeness(nodes[n]) for n in prose if prose[n] > _SHORT_BLOCK and containers[n] not in titled)
     body = max(prose, key=lambda number: prose[number] / max(alike[_likeness(nodes[number])], 1) ** 2, default=0)
-    opening = next((nodes[node.parent].tag for node in nodes[body:] if node.text), "")
-    title = min(max((number for number in titles if number <= nodes[body].last), default=body), body)
-    # An <h1> with a menu between it and a body that has a heading of its own is the site's name.
-    if _GROUP_OF.get(opening) == "heading" and any(map(_is_links, nodes[title:body])):
-        title = body
+    title = _title_of(nodes, body, titles)
     return body, title, common_ancestor(nodes, title, body)
 
 
+def _title_of(nodes: list[Node], body: int, titles: list[int]) -> int:
+    """The heading that introduces the body, or the body itself if it holds its heading or has none.
+
+    That is the last ``<h1>``, unless a menu and another heading follow it, which makes it the name of the site.
+    """
+    title = max((number for number in titles if number <= nodes[body].last), default=-1)
+    menu = max((number for number in range(body) if _is_links(nodes[number])), default=0)
+    opening = next((number for number in range(body, len(nodes)) if nodes[number].text), body)
+    headings = (number for number in range(menu, opening) if _GROUP_OF.get(nodes[number].tag) == "heading")
+    if title < menu:
+        title = max((number for number in headings if nodes[number].region not in _OUTSIDE_HINTS), default=title)
+    return title if 0 <= title < body else body
+
+
 def _likeness(node: Node) -> tuple[int, str, str]:
     return node.parent, node.tag, node.style
 
