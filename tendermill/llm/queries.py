@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermill.llm.fingerprints import with_fingerprint
 from tendermill.llm.languages import identify_languages, train_language_identifier
 from tendermill.llm.main_text import extract_main_text, train_content_model
 from tendermill.llm.near_duplicates import near_duplicate_classes
-from tendermill.llm.packing import pack
+from tendermill.llm.packing import assemble_sequences, pack
 from tendermill.llm.page_labels import label_pages
 from tendermill.llm.pre_tokens import TokenizerFile
 from tendermill.llm.quality import score_quality
@@ -23,6 +24,7 @@ CONTEXT_TOKENS = 4096
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
 SEQUENCE_TOKENS = 1024
+_PIECE_KEY = ("doc_id", "piece", "ids_crc32")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -81,19 +83,32 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's set of content-defined chunks."""
+    return with_fingerprint(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
+
+
+def _checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = TokenizerFile.read(PACKING_TOKENIZER, tokenizer_dir)
+    return token_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents goes in the training sequences, with a checksum in place of its ids."""
-    tokenizer = TokenizerFile.read(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
-    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(checksummed, SEQUENCE_TOKENS, key=["doc_id", "piece", "ids_crc32"])
+    return pack(_checksummed_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS, key=_PIECE_KEY)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
+    """Where each piece of each document goes in the training sequences."""
     return packing_plan(read_corpus(spark, data_dir), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequences themselves, with their token ids, laid out as in the packing plan."""
+    pieces = _checksummed_pieces(read_corpus(spark, data_dir), tokenizer_dir)
+    return assemble_sequences(pack(pieces, SEQUENCE_TOKENS, key=_PIECE_KEY))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them, chosen by id, are held out of training as a test.
 
