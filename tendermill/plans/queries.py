@@ -29,7 +29,7 @@ from tendermill.sources.tables import read_table
 from tendermill.storage.journal import RunJournal
 from tendermill.storage.json_documents import read_json_documents, write_json_documents
 from tendermill.storage.product_table import ProductTable
-from tendermill.storage.scratch import materialize, output_folder, write_table
+from tendermill.storage.scratch import materialize, output_folder, unused_path, write_table
 from tendermill.storage.store import TenderStore
 
 log = logging.getLogger(__name__)
@@ -238,6 +238,7 @@ def append_documents(
 
 def _deduplicate(store: TenderStore, output: str, merge_reviews: bool) -> DataFrame:
     deletions = store.deduplicate(merge_reviews)
+    output = unused_path(store.table.spark, output)
     write_table(deletions.by_tender, output)
     log.info("Deleted %d duplicate documents; %s has the count for each tender", deletions.total, output)
     return store.read().select("record_id", *DOCUMENT_COLUMNS)
@@ -294,7 +295,7 @@ def export_documents_json(
     spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the stored tenders as JSON lines for a document database, and return them as read back."""
-    output = output_folder(spark, output, "documents")
+    output = unused_path(spark, output_folder(spark, output, "documents"))
     write_json_documents(stored_tenders(spark, data_dir, store), output)
     return read_json_documents(spark, output)
 
