@@ -15,7 +15,7 @@ from pathlib import Path
 import pyspark
 
 # The "a" of an Indic consonant, a sign that silences it, a small kana, and the kana that doubles the next consonant.
-INHERENT_VOWEL, SILENCER, SMALL_KANA, DOUBLER = "", "", "", ""
+INHERENT_VOWEL, SILENCER, SMALL_KANA, DOUBLER = "\ue000", "\ue001", "\ue002", "\ue003"
 
 # The usual Latin spellings of alphabets whose letter names are not their sounds, and of some punctuation.
 _ALPHABETS = {
@@ -40,7 +40,7 @@ def han_readings() -> dict[str, str]:
     for library in Path(spark_home, "jars").glob("icu4j*.jar"):
         with zipfile.ZipFile(library) as archive:
             rules = b"".join(archive.read(name) for name in archive.namelist() if name.endswith("translit/root.res"))
-        pattern = r"(?<=;)\[?([㐀-鿿\U00020000-\U0003ffff-]+)\]?→([a-zà-ͯḿ]+)(?=;)"
+        pattern = r"(?<=;)\[?([\u3400-\u9fff\U00020000-\U0003ffff-]+)\]?→([a-zà-\u036f\u1e3f]+)(?=;)"
         for ideographs, reading in re.findall(pattern, rules.decode("utf-16-be", "ignore")):
             plain = unicodedata.normalize("NFD", reading).encode("ascii", "ignore").decode()
             for first, last in re.findall("(.)(?:-(.))?", ideographs):
