@@ -98,7 +98,13 @@ def _hint(attributes: dict[str, str]) -> str:
     return next((hint for hint, pattern in _HINT_PATTERNS.items() if pattern.search(words)), "")
 
 
+def _ended_by(tag: str) -> tuple[str, ...]:
+    return "p", *_ENDS.get(tag, "").split()
+
+
 class _TreeBuilder(HTMLParser):
+    """Keeps the open block elements on a stack, and gathers the visible text between their tags into blocks."""
+
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node(parent=-1, depth=0, tag="root")]
@@ -108,6 +114,8 @@ class _TreeBuilder(HTMLParser):
         self._unseen, self._unseen_tags = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _GROUP_OF and self._unseen in _ended_by(tag):
+            self._unseen = ""
         if self._unseen:
             self._unseen_tags[tag] += 1
             return
@@ -124,7 +132,7 @@ class _TreeBuilder(HTMLParser):
             self._link_depth = len(self._open) * ("href" in values)
         elif tag in _GROUP_OF or "-" in tag or self._stands_apart(values):
             self.end_block()
-            while self.nodes[self._open[-1]].tag in ("p", *_ENDS.get(tag, "").split()):
+            while self.nodes[self._open[-1]].tag in _ended_by(tag):
                 self._close_innermost()
             self._open_element(tag, values)
 
@@ -198,7 +206,7 @@ def page_tree(html: str) -> list[Node]:
     """The nodes in page order, each after its parent. Scripts, styles, form controls and hidden parts are left out."""
     builder = _TreeBuilder()
     # Python refuses to read a character reference of thousands of digits, which can only mean U+FFFD anyway.
-    builder.feed(re.sub(r"&#\d{100,};?", "�", html.removeprefix("﻿")))
+    builder.feed(re.sub(r"&#\d{100,};?", "\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
     nodes = _without_shells(builder.nodes)

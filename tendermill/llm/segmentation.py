@@ -49,7 +49,7 @@ class _Decoder:
         texts = []
         for row, (first, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             text = data[starts[first] : starts[end]].tobytes().decode(errors="replace")
-            if row in with_special or "�" in text or text.startswith("  "):
+            if row in with_special or "\ufffd" in text or text.startswith("  "):
                 text = self._processor.decode(ids[first:end].tolist())
             elif text.startswith(" ") and not self._processor.decode([int(ids[first])]).startswith(" "):
                 text = text[1:]

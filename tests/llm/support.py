@@ -32,7 +32,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, None),
         (-(2**63), prose("long", 30_000)),
         (2**63 - 1, "x" * 5_000),
-        (6, "  İstanbul ǅ 精工\x00 😀 é\r\n\r\n<s> <|endoftext|>  "),
+        (6, "  İstanbul ǅ 精工\x00 😀\u00a0é\r\n\r\n<s> <|endoftext|>  "),
     ]
 
 

@@ -68,7 +68,7 @@ def test_the_plan_covers_the_librarys_ids_of_every_odd_row(spark, tokenizer):
     library, expected = Tokenizer.from_buffer(tokenizer.content), []
     codes = [code for code in range(1, 0x20000, 7) if not 0xD800 <= code < 0xE000]
     every_character = "".join(f"a{chr(code)}1 {chr(code)}" for code in codes)
-    rows = [*odd_rows(), (7, " a" * 1023), (8, " a" * 1024), (9, "It's  we'll\n\n 12½   x　")]
+    rows = [*odd_rows(), (7, " a" * 1023), (8, " a" * 1024), (9, "It's  we'll\n\n 12½ \u00a0 x\u3000")]
     rows += [(start, every_character[start : start + 100]) for start in range(100, len(every_character), 100)]
     for doc_id, text in rows:
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")

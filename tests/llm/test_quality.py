@@ -22,7 +22,7 @@ def _counts_by_hand(text):
 
 def test_counts_equal_a_count_by_hand(spark):
     random = Random(3)
-    pieces = ["a", "a", "a", "b", "#|", " ", " ", " ", "\n", "\r", " "]
+    pieces = ["a", "a", "a", "b", "#|", " ", " ", " ", "\n", "\r", "\u00a0"]
     rows = [*odd_rows(), *enumerate("".join(random.choices(pieces, k=size)) for size in range(0, 600, 20))]
     rows += [(size, " ".join(random.choices("ab", k=size))) for size in range(5, 90)] + [(0, "a " * 8), (0, "a " * 9)]
     result = score_quality(corpus(spark, rows))
