@@ -59,26 +59,25 @@ def connected_components(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     A component is named after an arbitrary one of its nodes. A task holds ``chunk_edges`` edges at a time.
     """
-    edges = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    node_type = edges.schema["a"].dataType.simpleString()
-    passes: list[DataFrame] = []
-    while True:
-        seed = F.lit(len(passes) // _PASSES_PER_ORDER)
-        hashed = edges.withColumns({f"{end}_hash": F.xxhash64(seed, end) for end in ("a", "b")})
+    edges = materialize(links.toDF("a", "b").where(F.col("a") != F.col("b")))
+    node_type, cores = edges.schema["a"].dataType.simpleString(), links.sparkSession.sparkContext.defaultParallelism
+    labels, passes, remaining = edges.toDF("node", "component"), [], edges.count()
+    while remaining:
+        # The graph soon is far smaller than the tables that the session's shuffles are sized for.
+        tasks, seed = max(cores, remaining // CHUNK_EDGES), F.lit(len(passes) // _PASSES_PER_ORDER)
+        hashed = edges.coalesce(tasks).withColumns({f"{end}_hash": F.xxhash64(seed, end) for end in ("a", "b")})
         named = hashed.mapInArrow(partial(_name_pieces, chunk_edges), f"node {node_type}, name {node_type}")
         # A node has at most one name per chunk, whatever its degree.
-        names = materialize(named.groupBy("node").agg(F.collect_set("name").alias("names")))
-        passes.append(names.select(F.col("node").alias("member"), F.array_min("names").alias("target")))
-        edges = names.select(F.array_min("names").alias("a"), F.explode("names").alias("b"))
-        edges = edges.where(F.col("a") != F.col("b"))
-        if edges.isEmpty():
-            break
-        edges = edges.distinct()
-
-    labels = passes.pop().toDF("node", "component")
-    for targets in reversed(passes):
-        merged = with_component(targets, "target", labels)
-        labels = materialize(merged.select(F.col("member").alias("node"), "component"))
+        names = materialize(named.groupBy("node").agg(F.collect_set("name").alias("names")).coalesce(tasks))
+        labels = names.select("node", F.array_min("names").alias("component"))
+        passes.append((labels, tasks))
+
+        edges = names.select(F.array_min("names").alias("a"), F.explode("names").alias("b")).where("a != b")
+        edges, remaining = edges.distinct(), edges.count()
+
+    for targets, tasks in reversed(passes[:-1]):
+        merged = with_component(targets.toDF("member", "target"), "target", labels)
+        labels = materialize(merged.select(F.col("member").alias("node"), "component").coalesce(tasks))
     return labels
 
 
