@@ -97,11 +97,11 @@ def _text_digest(text: str) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b``, and whether each is ``linked``."""
+    """The pairs of nodes ``a`` and ``b`` that are linked."""
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
     aligned = map_texts(lambda: method.linked, "boolean", F.col("a_text"), F.col("b_text"))
-    return pairs.select("a", "b", aligned.alias("linked"))
+    return pairs.where(aligned).select("a", "b")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -155,43 +155,34 @@ def _pairs_across_classes(texts: DataFrame, method: OrderMinHash, save: SaveTabl
     )
 
 
-def _classes(docs: DataFrame, doc_id: str, text: str, method: OrderMinHash, save: SaveTable) -> DataFrame:
-    """One row per input row: its ``member`` struct, the ``leader`` struct of its class, and the ``class_size``."""
-
-    def links(pairs: DataFrame) -> DataFrame:
-        return save(_verified(pairs, texts, method)).where("linked").select("a", "b")
-
+def _classes(
+    docs: DataFrame, doc_id: str, text: str, method: OrderMinHash, save: SaveTable
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``member`` struct and ``component``, and each component's ``leader`` member and ``class_size``."""
     row_number = F.monotonically_increasing_id().alias("row")
     member = F.struct(nulls_last(named(doc_id)).alias("id"), _text_digest(text), row_number)
     buckets = map_texts(lambda: method.buckets, "array<long>", whole_text(text))
     rows = save(docs.select(member.alias("member"), buckets.alias("buckets")))
     rows = rows.withColumn("digest", F.col("member.digest"))
-    nodes = save(
-        rows.groupBy("digest").agg(
-            F.min("member.row").alias("node"),
-            F.min("member").alias("leader"),
-            F.count("*").alias("copies"),
-            F.first("buckets").alias("buckets"),
-        )
-    )
+    nodes = save(rows.groupBy("digest").agg(F.min("member.row").alias("node"), F.first("buckets").alias("buckets")))
 
     shared = save(_shared_buckets(nodes))
     involved = nodes.join(shared.select(F.explode(F.array("node", "pivot")).alias("node")).distinct(), "node")
     distinct_texts = docs.select(_text_digest(text), whole_text(text).alias("text")).dropDuplicates(["digest"])
     texts = save(distinct_texts.join(involved, "digest").select("node", "text"))
-    to_pivots = links(shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-    labels = connected_components(to_pivots)
+    pivots = shared.groupBy(F.col("node").alias("a")).agg(F.collect_set("pivot").alias("pivots"))
+    labels = connected_components(_verified(pivots.select("a", F.explode("pivots").alias("b")), texts, method))
 
-    mixed = _spanning_classes(with_component(shared, "node", labels), "bucket")
-    unsettled = texts.join(mixed.select("node", "component").distinct(), "node")
-    further = links(_pairs_across_classes(unsettled, method, save))
+    mixed = _spanning_classes(save(with_component(shared, "node", labels)), "bucket")
+    unsettled = texts.join(mixed.groupBy("node").agg(F.min("component").alias("component")), "node")
+    further = materialize(_verified(_pairs_across_classes(unsettled, method, save), texts, method))
     if not further.isEmpty():
         labels = connected_components(labels.union(further))
 
-    nodes = with_component(nodes.drop("buckets"), "node", labels)
-    classes = nodes.groupBy("component").agg(F.min("leader").alias("leader"), F.sum("copies").alias("class_size"))
-    by_digest = skew_safe_join(nodes.select("digest", "component"), classes, ["component"])
-    return skew_safe_join(rows, by_digest, ["digest"]).select("member", "leader", "class_size")
+    components = with_component(nodes.select("digest", "node"), "node", labels)
+    members = save(skew_safe_join(rows, components, ["digest"]).select("member", "component"))
+    classes = members.groupBy("component").agg(F.min("member").alias("leader"), F.count("*").alias("class_size"))
+    return members, classes
 
 
 def near_duplicate_classes(
@@ -205,7 +196,7 @@ def near_duplicate_classes(
     returned, as copies of each other. Other columns are not read, and an empty table gives an empty result.
     """
     with work_tables(docs.sparkSession, "near-duplicates") as save:
-        classes = _classes(docs, doc_id, text, method, save).select(
+        classes = skew_safe_join(*_classes(docs, doc_id, text, method, save), ["component"]).select(
             F.struct(F.col("member.id.value").alias(doc_id)).alias("carried"),
             F.col("leader.id.value").alias("class_id"),
             "class_size",
@@ -219,8 +210,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``, the one with the least id, with all its columns."""
     with work_tables(docs.sparkSession, "near-duplicates") as save:
-        leaders = _classes(docs, doc_id, text, method, save).where(F.col("member.row") == F.col("leader.row"))
-        leaders = materialize(leaders.select("member.digest"))
+        _, classes = _classes(docs, doc_id, text, method, save)
+        leaders = materialize(classes.select("leader.digest"))
 
     other_columns = F.to_json(carried([name for name in docs.columns if name != text]))
     order = F.struct(nulls_last(named(doc_id)), named(text).isNull(), other_columns)
