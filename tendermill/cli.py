@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.state import format_state
+from tendermill.plans.intake import import_dump, load_pairs, record_reviews
 from tendermill.plans.locations import open_journal, open_loader, open_quarantine, open_store
 from tendermill.registry import QUERIES
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
-from tendermill.schema import REVIEW_SCHEMA
+from tendermill.schema import PAIR_SCHEMA, REVIEW_SCHEMA
 from tendermill.session import build_session
 from tendermill.sources.collection_dump import read_collection_dump
+from tendermill.sources.landing import ListedPairs
 from tendermill.sources.tables import stream_table
+from tendermill.storage.scratch import output_folder
 from tendermill.streaming.ingest import ingest_exports, ingest_snapshots
 
 _OPTION_STYLES: dict[Any, dict[str, Any]] = {
@@ -125,13 +128,24 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.reviews:
         reviews = spark.read.json(options.reviews, REVIEW_SCHEMA, mode="FAILFAST")
     else:
-        reviews = spark.createDataFrame([(options.tender, options.note, options.selected)], REVIEW_SCHEMA)
-    if unknown := open_store(spark, options.data, options.store).review(reviews).count():
-        raise SystemExit(f"{unknown} of the reviewed tenders are not stored; any other reviews were recorded")
+        reviews = spark.createDataFrame([(options.tender, 0, options.note, options.selected)], REVIEW_SCHEMA)
+    output = output_folder(spark, options.output, "rejected-edits")
+    if rejected := record_reviews(open_store(spark, options.data, options.store), reviews, output):
+        raise SystemExit(f"{rejected} of the reviewed tenders are not stored; any other reviews were recorded")
+
+
+def _load_pairs(spark: SparkSession, options: argparse.Namespace) -> None:
+    pairs = ListedPairs(spark.read.json(options.pairs, PAIR_SCHEMA, mode="FAILFAST"), options.folder)
+    loader = open_loader(spark, options.data, options.store, options.state, _rules(options))
+    output = output_folder(spark, options.output, "load-log")
+    _deliver(load_pairs(pairs, loader, open_quarantine(spark, options.quarantine), output), options)
 
 
 def _import_collection(spark: SparkSession, options: argparse.Namespace) -> None:
-    read_collection_dump(spark, options.dump).write.parquet(f"{options.data}/tender_store.parquet")
+    if options.store:
+        import_dump(spark, options.dump, options.store, output_folder(spark, options.output, "unreadable-lines"))
+    else:
+        read_collection_dump(spark, options.dump).write.parquet(f"{options.data}/tender_store.parquet")
 
 
 def _build_parser() -> argparse.ArgumentParser:
@@ -177,11 +191,22 @@ def _build_parser() -> argparse.ArgumentParser:
     review.add_argument("--store", required=True, metavar="FOLDER")
     reviewed = review.add_mutually_exclusive_group(required=True)
     reviewed.add_argument("--tender", metavar="ID")
-    reviewed.add_argument("--reviews", metavar="PATH", help="JSON lines with tender_id, control_lic_obs and selected")
+    reviewed.add_argument("--reviews", metavar="PATH", help=f"JSON lines of edits: {REVIEW_SCHEMA}")
+    review.add_argument("--output", metavar="FOLDER", help="where rejected edits are kept")
     review.add_argument("--note", help="the note on that tender")
     review.add_argument("--selected", action=argparse.BooleanOptionalAction, help="whether to bid on that tender")
 
-    importing = add_command("import_collection", "Create the tender_store table from a JSON dump.", _import_collection)
+    pairs = add_command("load_pairs", "Load runs from two listed paths each, and log what each did.", _load_pairs)
+    pairs.add_argument("--pairs", required=True, metavar="PATH", help=f"JSON lines of runs: {PAIR_SCHEMA}")
+    pairs.add_argument("--folder", required=True, metavar="FOLDER", help="the folder under which all the files lie")
+    for flag in ("--store", "--state", "--quarantine", "--output"):
+        pairs.add_argument(flag, required=flag in ("--store", "--state"), metavar="FOLDER")
+    _add_rule_options(pairs)
+    _add_result_options(pairs)
+
+    importing = add_command("import_collection", "Bring a collection along from its JSON dump.", _import_collection)
+    importing.add_argument("--store", metavar="FOLDER", help="create this store instead of the tender_store table")
+    importing.add_argument("--output", metavar="FOLDER", help="with --store, where unreadable lines are kept")
     importing.add_argument("--dump", required=True, metavar="PATH", help="a file or folder of JSON lines")
     return parser
 

@@ -29,6 +29,11 @@ def _breaches(rules: TenderRules) -> dict[str, Column]:
     }
 
 
+def is_unsound(rules: TenderRules = DEFAULT_RULES) -> Column:
+    """Whether a document breaks any rule of document building."""
+    return reduce(or_, _breaches(rules).values()).eqNullSafe(True)
+
+
 def audit_records(records: DataFrame, rules: TenderRules = DEFAULT_RULES) -> DataFrame:
     """One row per record and rule of document building that it breaks."""
     broken = F.array_compact(F.array(*(F.when(breach, name) for name, breach in _breaches(rules).items())))

@@ -63,14 +63,14 @@ def surplus_counts(documents: DataFrame) -> DataFrame:
 
 
 def surplus_records(records: DataFrame, kept_columns: Sequence[str] = ()) -> DataFrame:
-    """Every record but the oldest of its tender, with the oldest one's id and chosen columns in ``kept``.
+    """Every record but the oldest of its tender's ``copies``, with that one's id and chosen columns in ``kept``.
 
     Unlike ``duplicate_groups`` this stays flat, so it has no limit on the number of copies.
     """
     groups = records.groupBy("tender_id").agg(
         F.min_by(F.struct("record_id", *kept_columns), "record_id").alias("kept"), F.count("*").alias("copies")
     )
-    duplicated = groups.where(F.col("copies") > 1).drop("copies")
+    duplicated = groups.where(F.col("copies") > 1)
     return skew_safe_join(records, duplicated, ["tender_id"]).where(F.col("record_id") != F.col("kept.record_id"))
 
 

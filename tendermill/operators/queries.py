@@ -100,7 +100,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str, *, store: str | None =
 def surplus_records(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """One row per record to delete, with the record kept instead: ``duplicate_groups`` for any number of copies."""
     surplus = dedup.surplus_records(stored_records(spark, data_dir, store))
-    return surplus.select("tender_id", "record_id", F.col("kept.record_id").alias("kept_record_id"))
+    return surplus.select("record_id", "tender_id", F.col("kept.record_id").alias("kept_record_id"), "copies")
 
 
 def remove_surplus(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:

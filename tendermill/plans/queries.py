@@ -6,7 +6,7 @@ folder's ``tender_store`` or ``feed_states`` table. Any folder left out is creat
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tendermill.functions.times import local_time
 from tendermill.inputs import replayed_documents, replayed_runs, staged_budgets, staged_lines, stored_tenders
 from tendermill.monitoring.runs import missed_tenders, with_fate
+from tendermill.monitoring.status import feed_status
 from tendermill.operators.dedup import latest_documents
 from tendermill.operators.documents import build_documents, nest_documents
 from tendermill.operators.queries import DEFAULT_WINDOW, build_tenders
 from tendermill.operators.windows import kept_lines, next_runs, read_states, replay_windows
 from tendermill.plans.loading import Loader, LoadReport
-from tendermill.plans.locations import open_journal, open_loader, open_quarantine, open_store
+from tendermill.plans.locations import open_journal, open_loader, open_quarantine, open_store, optional_table
 from tendermill.rules import DEFAULT_RULES, DateWindow, TenderRules
 from tendermill.scaling.joins import skew_safe_join
 from tendermill.schema import DOCUMENT_COLUMNS, LISTING_KEY
@@ -36,6 +37,7 @@ log = logging.getLogger(__name__)
 
 FILES_WINDOW = DateWindow(date(2026, 5, 28), date(2026, 6, 2))
 INTERRUPTED_BEFORE = date(2026, 6, 8)
+STATUS_MOMENT = datetime(2026, 6, 15, 9, 0)
 
 
 def _exports(spark: SparkSession, data_dir: str, pair: Sequence[str], feed: int) -> DataFrame:
@@ -216,6 +218,30 @@ def advance_checkpoint(
     )
 
 
+def live_feed_status(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    state: str | None = None,
+    moment: datetime = STATUS_MOMENT,
+    rules: TenderRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Where each feed's next window starts, what it has supplied and how promptly, and what awaits review.
+
+    An existing ``store`` and ``state`` are only read. Without them, all snapshots are first loaded into new ones.
+    """
+    if bool(store) != bool(state):
+        raise ValueError("name both the store and the state, or neither")
+    loader = open_loader(spark, data_dir, store, state, rules)
+    if not store:
+        loader.load_snapshots(read_table(spark, data_dir, "feed_snapshots"), *_decoded_tables(spark, data_dir))
+    runs = loader.journal.runs().select("snapshot_id", "feed_id", "started_at")
+    if (snapshots := optional_table(spark, data_dir, "feed_snapshots")) is not None:
+        runs = runs.unionByName(loader.journal.pending(snapshots))
+    return feed_status(loader.store, materialize(runs), loader.journal.states(), moment, rules)
+
+
 def append_documents(
     spark: SparkSession,
     data_dir: str,

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions.text import matched_terms
@@ -11,16 +11,21 @@ from tendermill.functions.times import SECONDS_PER_HOUR, local_time, seconds_bet
 from tendermill.scaling.ordering import OrderedGroups
 
 
-def open_queue(tenders: DataFrame, moment: datetime) -> DataFrame:
-    """The tenders open at the moment that are neither oversize nor looked at yet, numbered by deadline."""
-    now = local_time(moment)
-    waiting = tenders.where(
-        (F.col("publish_date") <= now)
-        & (F.col("close_date") > now)
+def awaits_review(moment: datetime) -> Column:
+    """Whether a tender is open at the moment, and neither oversize nor looked at yet."""
+    return (
+        (F.col("publish_date") <= local_time(moment))
+        & (F.col("close_date") > local_time(moment))
         & ~F.col("filtered_out").eqNullSafe(True)
         & ~F.col("selected").eqNullSafe(True)
         & (F.coalesce("control_lic_obs", F.lit("")) == "")
-    ).select("tender_id", "tender_name", "organism", "close_date", "budget", "currency", "link")
+    )
+
+
+def open_queue(tenders: DataFrame, moment: datetime) -> DataFrame:
+    """The tenders that await review at the moment, numbered by deadline."""
+    now, waiting = local_time(moment), tenders.where(awaits_review(moment))
+    waiting = waiting.select("tender_id", "tender_name", "organism", "close_date", "budget", "currency", "link")
     queue = OrderedGroups.of(waiting, [], ["close_date", "tender_id"]).with_row_number("queue_position").rows
     return queue.select(
         "tender_id",

@@ -79,10 +79,11 @@ JSON_KEYS = {
 
 # The fields that the bid team edits after a document is stored: its note and its decision to bid.
 REVIEW_COLUMNS = ("control_lic_obs", "selected")
-REVIEW_SCHEMA = ", ".join(f"{name} {DOCUMENT_FIELDS[name]}" for name in ("tender_id", *REVIEW_COLUMNS))
+REVIEW_SCHEMA = "tender_id string, edit_order bigint, control_lic_obs string, selected boolean"
 
 SHEET_SCHEMA = ", ".join(f"{name} string" for name in SHEET_COLUMNS)
 _RUN_SCHEMA = "snapshot_id bigint, feed_id bigint, started_at timestamp_ntz"
+PAIR_SCHEMA = f"{_RUN_SCHEMA}, zip_path string, csv_path string"
 
 TABLE_SCHEMAS = {
     "feed_snapshots": _RUN_SCHEMA,

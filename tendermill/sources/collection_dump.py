@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.tenders import is_finite
 from tendermill.scaling.ordering import OrderedGroups
 from tendermill.schema import DOCUMENT_FIELDS, JSON_KEYS
+from tendermill.storage.scratch import materialize
 
 
 def _member(value: Column, key: str) -> Column:
@@ -51,19 +52,35 @@ _READERS = {
 }
 
 
-def read_collection_dump(spark: SparkSession, path: str) -> DataFrame:
-    """A dump's documents in the layout of ``tender_store``. A malformed line is an error.
-
-    Object ids grow with the time of insertion, so ``record_id`` numbers the documents in the order of theirs.
-    """
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    document = F.col("document")
+def _records(documents: DataFrame) -> DataFrame:
+    """Object ids grow with the time of insertion, so ``record_id`` numbers the documents in the order of theirs."""
     fields = [
-        _READERS[kind](_member(document, JSON_KEYS.get(name, name))).alias(name)
+        _READERS[kind](_member(F.col("document"), JSON_KEYS.get(name, name))).alias(name)
         for name, kind in DOCUMENT_FIELDS.items()
     ]
-    documents = lines.select(F.parse_json("value").alias("document")).select(
-        _text(_member(_member(document, "_id"), "$oid")).alias("object_id"), *fields
-    )
-    numbered = OrderedGroups.of(documents, [], ["object_id"]).with_row_number("record_id").rows
+    typed = documents.select(_object_id(F.col("document")).alias("object_id"), *fields)
+    numbered = OrderedGroups.of(typed, [], ["object_id"]).with_row_number("record_id").rows
     return numbered.select("record_id", *DOCUMENT_FIELDS)
+
+
+def _object_id(document: Column) -> Column:
+    return F.lower(_text(_member(_member(document, "_id"), "$oid")))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    return lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+
+
+def read_collection_dump(spark: SparkSession, path: str) -> DataFrame:
+    """A dump's documents in the layout of ``tender_store``, oldest first. A malformed line is an error."""
+    return _records(_lines(spark, path).withColumn("document", F.parse_json("line")))
+
+
+def split_collection_dump(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A dump's documents as in ``read_collection_dump``, and its unreadable lines with their ``reason``."""
+    has_id = _object_id(F.col("document")).rlike(r"\A[0-9a-f]{24}\z")
+    reason = F.when(F.col("document").isNull(), "malformed_json").when(~has_id.eqNullSafe(True), "no_object_id")
+    lines = _lines(spark, path).withColumn("document", F.try_parse_json("line")).withColumn("reason", reason)
+    lines = materialize(lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+    return _records(lines.where(F.col("reason").isNull())), lines.select("path", "line", "reason").dropna()

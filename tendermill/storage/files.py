@@ -14,6 +14,10 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The folder's full address, with its file system's scheme."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries in order."""
         folder = self._hadoop_path(self.path)

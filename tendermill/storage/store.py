@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.operators.dedup import inherit_reviews, keep_first, surplus_counts
+from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.ordering import OrderedGroups
 from tendermill.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, REVIEW_COLUMNS, RUN_ORDER
 from tendermill.storage.committed import Commit, CommittedTable
+from tendermill.storage.scratch import materialize
 
 # Where a document came from: an adopted collection gives ``record_id``, a run gives the other two.
 _ORIGIN = {"record_id": "bigint", "snapshot_id": "bigint", "started_at": "timestamp_ntz"}
@@ -61,12 +63,15 @@ class TenderStore:
         """Every stored document with its ``record_id`` if it was adopted, or the run that supplied it."""
         return self.read().select(*DOCUMENT_COLUMNS, "record_id", "snapshot_id")
 
-    def tenders(self) -> DataFrame:
-        """The oldest document of every tender that has an id. A store free of duplicates needs no shuffle."""
+    def tenders(self, *origin: str) -> DataFrame:
+        """The oldest document of every tender that has an id, with any ``origin`` columns such as ``snapshot_id``.
+
+        A store free of duplicates needs no shuffle.
+        """
         head = self._existing_head()
         named = self._content(head).where(F.col("tender_id").isNotNull())
         oldest = named if head.notes.get("unique") else keep_first(named, ["tender_id"], AGE_ORDER)
-        return oldest.select(*DOCUMENT_COLUMNS)
+        return oldest.select(*DOCUMENT_COLUMNS, *origin)
 
     def records(self) -> DataFrame:
         """Every stored document in the layout of ``tender_store``, where a smaller ``record_id`` means older.
@@ -96,23 +101,27 @@ class TenderStore:
         base = self.table.head()
         return self.table.append(base, _stamped(documents, base.number + 1), **(base.notes if are_new else {}))
 
-    def review(self, reviews: DataFrame) -> DataFrame:
-        """Set notes and selections from one row per ``tender_id``, in which null leaves a field as it is.
+    def review(self, edits: DataFrame) -> DataFrame:
+        """Apply edits of notes and selections in their ``edit_order``. Null leaves a field as it is.
 
-        Every copy of a tender gets them, so none is lost with a duplicate. Only the folders that hold those tenders
-        are rewritten. Returns the reviews whose tender is not stored.
+        Every copy of a tender gets them, so none is lost with a duplicate. Only folders in which something changes
+        are rewritten. Returns the rejected edits with their ``reason``: no_tender_id or not_stored.
         """
-        self.initialize()
-        given = reviews.select("tender_id", F.struct(*REVIEW_COLUMNS).alias("review"))
-        if not given.groupBy("tender_id").count().where(F.col("count") > 1).isEmpty():
-            raise ValueError("a tender has more than one review")
-        merged = {name: F.coalesce(F.col("review")[name], name) for name in REVIEW_COLUMNS}
+
+        def last_set(name: str) -> Column:
+            return F.max(F.when(F.col(name).isNotNull(), F.struct("edit_order", name)))[name].alias(name)
 
         def reviewed(stored: DataFrame) -> DataFrame:
-            return stored.join(given, "tender_id", "left").withColumns(merged).select(stored.columns)
+            return stored.join(reviews, "tender_id", "left").withColumns(merged).select(stored.columns)
 
-        self.table.rewrite_where(given.select("tender_id"), reviewed)
-        return reviews.join(self.read(), "tender_id", "left_anti")
+        self.initialize()
+        reviews = materialize(edits.groupBy("tender_id").agg(F.struct(*map(last_set, REVIEW_COLUMNS)).alias("review")))
+        merged = {name: F.coalesce(F.col("review")[name], name).alias(name) for name in REVIEW_COLUMNS}
+        changing = self.read().join(reviews, "tender_id").where(F.struct(*merged.values()) != F.struct(*REVIEW_COLUMNS))
+        self.table.rewrite_where(changing.select("tender_id").distinct(), reviewed)
+        reason = F.when(F.col("tender_id").isNull(), "no_tender_id").otherwise("not_stored")
+        stored_ids = self.read().select("tender_id").dropna().distinct()
+        return skew_safe_join(edits, stored_ids, ["tender_id"], "left_anti").withColumn("reason", reason)
 
     def insert_absent(self, documents: DataFrame) -> int:
         """Keep the oldest document of every tender, stored or new. Returns by how many the store grew.
