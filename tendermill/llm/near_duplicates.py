@@ -119,42 +119,73 @@ def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
     return skew_safe_join(rows, keys.where("spans").drop("spans"), [key])
 
 
-def _pairs_across_classes(texts: DataFrame, method: OrderMinHash, save: SaveTable) -> DataFrame:
-    """A superset of the linked pairs whose texts lie in different components.
+def _prefixes(texts: DataFrame, method: OrderMinHash, save: SaveTable) -> DataFrame:
+    """Shingles of each text, chosen so that linked texts of different components have one of them in common.
 
     Linked texts share at least the threshold's share of each one's labelled shingles. So, with all shingles ordered
     rarest first, they share one within the first few of both. A shingle confined to one component can't be that one,
-    which leaves no candidates at all for a text that merely shares a passage with many others.
+    which leaves nothing at all of a text that merely shares a passage with many others.
     """
     labelled = map_texts(lambda: method.labelled_shingles, "array<long>", F.col("text"))
     lists = save(texts.select("node", "component", labelled.alias("shingles")))
     shingles = lists.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles"))
 
     needed = F.ceil(method.threshold * F.col("size") - _ROUNDING).cast("int")
-    prefixes = save(
+    return save(
         _spanning_classes(shingles.drop("shingles"), "shingle")
         .groupBy("node", "component", needed.alias("needed"))
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"].alias("shared"))
         .withColumn("n_shared", F.size("shared"))
         .where(F.col("n_shared") >= F.col("needed"))
         .select("*", F.posexplode(F.slice("shared", 1, F.col("n_shared") - F.col("needed") + 1)).alias("at", "shingle"))
-        .select("shingle", "node", "component", "needed", (F.col("n_shared") - F.col("at")).alias("remaining"))
+        .withColumns({"remaining": F.col("n_shared") - F.col("at"), "previous": F.get("shared", F.col("at") - 1)})
+        .select("shingle", "previous", "node", "component", "needed", "remaining")
     )
 
+
+def _likeliest_partners(prefixes: DataFrame) -> DataFrame:
+    """For each shingle one text: of those in its largest component, the one with the most shingles to spare."""
+    spare = (F.col("remaining") - F.col("needed")).alias("spare")
+    best = F.max(F.struct(spare, "node", "needed", "remaining", "previous")).alias("best")
+    components = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("texts"), best)
+    largest = components.groupBy("shingle").agg(F.max(F.struct("texts", "best", "component")).alias("largest"))
+    return largest.select("shingle", "largest.component", "largest.best.*")
+
+
+def _pairs_across_classes(prefixes: DataFrame, likeliest: DataFrame, partners: DataFrame) -> DataFrame:
+    """The pairs of a text and a partner in another component that their prefixes don't rule out."""
     # Only texts outside a shingle's largest component look for partners, so that component is not joined to itself.
-    sizes = prefixes.groupBy("shingle", "component").count()
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    largest = likeliest.select("shingle", F.col("component").alias("largest"))
     outsiders = skew_safe_join(prefixes, largest, ["shingle"]).where(F.col("component") != F.col("largest"))
+    met_before = (F.col("a.previous") == F.col("b.previous")).eqNullSafe(True)
     return (
         outsiders.alias("a")
-        .join(prefixes.alias("b"), "shingle")
-        .where(F.col("a.component") != F.col("b.component"))
+        .join(partners.alias("b"), "shingle")
+        .where((F.col("a.component") != F.col("b.component")) & ~met_before)
         .where(F.least("a.remaining", "b.remaining") >= F.greatest("a.needed", "b.needed"))
         .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-        .distinct()
     )
 
 
+def _settled(labels: DataFrame, prefixes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The labels with every link that the prefixes lead to.
+
+    A straggler of a large class needs only one link into it. So all try the likeliest partners first, and only what
+    then still lies apart meets every partner.
+    """
+
+    def links(to_all: bool) -> DataFrame:
+        likeliest = materialize(_likeliest_partners(prefixes))
+        pairs = _pairs_across_classes(prefixes, likeliest, prefixes if to_all else likeliest)
+        return materialize(_verified(pairs.distinct(), texts, method))
+
+    if not (found := links(to_all=False)).isEmpty():
+        labels = connected_components(labels.union(found))
+        prefixes = materialize(with_component(prefixes.drop("component"), "node", labels))
+    found = links(to_all=True)
+    return labels if found.isEmpty() else connected_components(labels.union(found))
+
+
 def _classes(
     docs: DataFrame, doc_id: str, text: str, method: OrderMinHash, save: SaveTable
 ) -> tuple[DataFrame, DataFrame]:
@@ -175,9 +206,8 @@ def _classes(
 
     mixed = _spanning_classes(save(with_component(shared, "node", labels)), "bucket")
     unsettled = texts.join(mixed.groupBy("node").agg(F.min("component").alias("component")), "node")
-    further = materialize(_verified(_pairs_across_classes(unsettled, method, save), texts, method))
-    if not further.isEmpty():
-        labels = connected_components(labels.union(further))
+    if not (prefixes := _prefixes(unsettled, method, save)).isEmpty():
+        labels = _settled(labels, prefixes, texts, method)
 
     components = with_component(nodes.select("digest", "node"), "node", labels)
     members = save(skew_safe_join(rows, components, ["digest"]).select("member", "component"))

@@ -3,6 +3,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,7 +73,9 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, as_if_large):
     assert sorted(row[:3] for row in rows if not row["is_duplicate"]) == [(ids[0], ids[0], len(ids)) for ids in classes]
 
 
-def test_large_groups_cost_few_alignments_and_hide_no_link(spark, monkeypatch):
+@pytest.fixture
+def aligned(monkeypatch):
+    """The numbers of pairs that are sent to be aligned."""
     aligned, verified = [], near_duplicates._verified
 
     def counted(pairs, *others):
@@ -80,6 +83,10 @@ def test_large_groups_cost_few_alignments_and_hide_no_link(spark, monkeypatch):
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", counted)
+    return aligned
+
+
+def test_large_groups_cost_few_alignments_and_hide_no_link(spark, aligned):
     random, passage = Random(7), prose("passage", 100)
     copies = [_edited(prose("original", 200), 1, random) for _ in range(300)]
     sharers = [f"{passage} {prose(number, 40)}" for number in range(300)]
@@ -91,6 +98,15 @@ def test_large_groups_cost_few_alignments_and_hide_no_link(spark, monkeypatch):
     assert classes.where("class_id = 0").count() > 270 and sum(aligned) < 700
 
 
+def test_stragglers_join_a_large_class_without_meeting_all_its_members(spark, aligned):
+    random, original = Random(8), prose("original", 200)
+    # The pivot is close enough to the exact middle of the family, but not to its stragglers.
+    texts = [f"{prose('pivot', 40)} {original}", *(f"{original} ending{number}" for number in range(200))]
+    texts += [f"{original} {prose(random.random(), 30)}" for _ in range(30)]
+    classes = near_duplicate_classes(corpus(spark, enumerate(texts)), method=OrderMinHash(5, 0.8, 1, 1))
+    assert classes.where("class_id = 0 AND doc_id > 200").count() > 20 and sum(aligned) < 500
+
+
 def test_odd_rows_each_get_a_class_and_one_of_each_class_stays(spark):
     docs = corpus(spark, [*odd_rows(), (7, prose("no id", 70) + " more")])
     classes = near_duplicate_classes(docs)
