@@ -22,6 +22,8 @@ _ENDING_BUTTONS = (
     "footer h1 h2 h3 h4 h5 h6 header li main menu nav object ol pre section summary table tbody td template tfoot th "
     "thead tr ul"
 ).split()
+# Elements whose end tag may be left out before the next of their kind, so that a long list doesn't nest ever deeper.
+_ENDED_BY_THEIR_LIKE = ["p", "li", "dd", "dt", "option", "td", "th", "tr"]
 
 _VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
@@ -33,27 +35,25 @@ _TOKEN = (
 _ONCLICK = rf"(?i)\A<button(?:(?!onclick[\s/>=])(?:{_ATTRIBUTE}))*+onclick\s*+=\s*+({_VALUE})"
 _REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|(?P<name>[A-Za-z0-9]+[;=]?))")
 
-# ``open`` names the open elements from the innermost outwards, each followed by a space. ``tag`` is the start tag of a
+# ``open`` names the open elements from the innermost outwards, each between two spaces. ``tag`` is the start tag of a
 # button whose first text is not complete yet, and ``text`` that text so far.
-_START = "named_struct('open', '', 'tag', string(NULL), 'text', '', 'buttons', cast(array() AS array<array<string>>))"
+_START = "named_struct('open', ' ', 'tag', string(NULL), 'text', '', 'buttons', cast(array() AS array<array<string>>))"
 
 
 def _read_token(state: Column, token: Column) -> Column:
     opened, source, name = state["open"], token["source"], token["name"]
-
-    def depth(element: Column | str) -> Column:
-        spaced = F.concat(F.lit(" "), F.lit(element), F.lit(" "))
-        return F.position(spaced, F.concat(F.lit(" "), opened))
-
-    closed = opened.substr(depth(name) + F.length(name) + 1, F.length(opened))
-    is_end, is_foreign = source.startswith("</"), name.isin("svg", "math") | (depth("svg") + depth("math") > 0)
-    beyond_button = depth("button").between(1, depth(name)) & ~name.isin(_ENDING_BUTTONS)
-    is_stray = is_end & ((depth(name) == 0) | beyond_button)
-    starts_button = ~is_end & (name == "button") & (depth("template") == 0)
+    depth, is_shown = F.instr(opened, F.concat(F.lit(" "), name, F.lit(" "))), ~opened.contains(" template ")
+    closed = F.substr(opened, depth + F.length(name) + 1)
+    is_end = source.startswith("</")
+    is_foreign = name.isin("svg", "math") | opened.contains(" svg ") | opened.contains(" math ")
+    beyond_button = F.instr(opened, " button ").between(1, depth) & ~name.isin(_ENDING_BUTTONS)
+    is_stray = is_end & (depth != 1) & ((depth == 0) | beyond_button)
+    starts_button = ~is_end & (name == "button") & is_shown
     now_open = (
         F.when((name == "") | is_stray | name.isin(_VOID) | (source.endswith("/>") & is_foreign), opened)
         .when(is_end, closed)
-        .otherwise(F.concat(name, F.lit(" "), F.when(starts_button & (depth(name) > 0), closed).otherwise(opened)))
+        .when((depth == 1) & name.isin(_ENDED_BY_THEIR_LIKE), opened)
+        .otherwise(F.concat(F.lit(" "), name, F.when(starts_button & (depth > 0), closed).otherwise(opened)))
     )
 
     has_text = state["text"] != ""
@@ -64,7 +64,7 @@ def _read_token(state: Column, token: Column) -> Column:
         F.lit("").alias("text"),
         buttons.otherwise(state["buttons"]).alias("buttons"),
     )
-    is_label = state["tag"].isNotNull() & opened.startswith("button ") & (depth("template") == 0)
+    is_label = state["tag"].isNotNull() & opened.startswith(" button ") & is_shown
     # A stray </p> or </br> inserts an empty element, which ends the text before it. Other stray end tags vanish.
     return (
         F.when(name.isNull() & is_label, state.withField("text", F.concat(state["text"], source)))
