@@ -97,11 +97,12 @@ def _text_digest(text: str) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` that are linked."""
+    """The rows whose nodes ``a`` and ``b`` are linked."""
+    spelled = pairs
     for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
+        spelled = spelled.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
     aligned = map_texts(lambda: method.linked, "boolean", F.col("a_text"), F.col("b_text"))
-    return pairs.where(aligned).select("a", "b")
+    return spelled.where(aligned).select(pairs.columns)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -153,7 +154,11 @@ def _likeliest_partners(prefixes: DataFrame) -> DataFrame:
 
 
 def _pairs_across_classes(prefixes: DataFrame, likeliest: DataFrame, partners: DataFrame) -> DataFrame:
-    """The pairs of a text and a partner in another component that their prefixes don't rule out."""
+    """The pairs of a text and a partner that their prefixes don't rule out, with the two components they bridge."""
+
+    def both(name: str, lesser: str, greater: str) -> list[Column]:
+        return [F.least(f"a.{name}", f"b.{name}").alias(lesser), F.greatest(f"a.{name}", f"b.{name}").alias(greater)]
+
     # Only texts outside a shingle's largest component look for partners, so that component is not joined to itself.
     largest = likeliest.select("shingle", F.col("component").alias("largest"))
     outsiders = skew_safe_join(prefixes, largest, ["shingle"]).where(F.col("component") != F.col("largest"))
@@ -163,27 +168,36 @@ def _pairs_across_classes(prefixes: DataFrame, likeliest: DataFrame, partners: D
         .join(partners.alias("b"), "shingle")
         .where((F.col("a.component") != F.col("b.component")) & ~met_before)
         .where(F.least("a.remaining", "b.remaining") >= F.greatest("a.needed", "b.needed"))
-        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+        .select(*both("node", "a", "b"), *both("component", "component", "other_component"))
     )
 
 
-def _settled(labels: DataFrame, prefixes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """The rows with their ``component`` replaced by the one that it was merged into."""
+    return with_component(rows.withColumnRenamed("component", "part"), "part", merges).drop("part")
+
+
+def _settled(
+    labels: DataFrame, prefixes: DataFrame, texts: DataFrame, method: OrderMinHash, save: SaveTable
+) -> DataFrame:
     """The labels with every link that the prefixes lead to.
 
     A straggler of a large class needs only one link into it. So all try the likeliest partners first, and only what
-    then still lies apart meets every partner.
+    then still lies apart meets every partner. A link joins two components as wholes, so only the new links are
+    closed into classes, and not the whole graph again.
     """
-
-    def links(to_all: bool) -> DataFrame:
+    for to_all in (False, True):
         likeliest = materialize(_likeliest_partners(prefixes))
         pairs = _pairs_across_classes(prefixes, likeliest, prefixes if to_all else likeliest)
-        return materialize(_verified(pairs.distinct(), texts, method))
-
-    if not (found := links(to_all=False)).isEmpty():
-        labels = connected_components(labels.union(found))
-        prefixes = materialize(with_component(prefixes.drop("component"), "node", labels))
-    found = links(to_all=True)
-    return labels if found.isEmpty() else connected_components(labels.union(found))
+        bridges = materialize(_verified(pairs.distinct(), texts, method).select("component", "other_component"))
+        if bridges.isEmpty():
+            continue
+        merges = save(connected_components(bridges))
+        # The node that a component is named after gets its new label from the merges themselves.
+        labels = _merged(labels.where(F.col("node") != F.col("component")), merges).unionByName(merges)
+        if not to_all:
+            prefixes = save(_merged(prefixes, merges))
+    return labels
 
 
 def _classes(
@@ -207,7 +221,7 @@ def _classes(
     mixed = _spanning_classes(save(with_component(shared, "node", labels)), "bucket")
     unsettled = texts.join(mixed.groupBy("node").agg(F.min("component").alias("component")), "node")
     if not (prefixes := _prefixes(unsettled, method, save)).isEmpty():
-        labels = _settled(labels, prefixes, texts, method)
+        labels = _settled(labels, prefixes, texts, method, save)
 
     components = with_component(nodes.select("digest", "node"), "node", labels)
     members = save(skew_safe_join(rows, components, ["digest"]).select("member", "component"))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tendermill.llm import near_duplicates
 from tendermill.llm.alignment import within_edits
@@ -107,6 +108,20 @@ def test_stragglers_join_a_large_class_without_meeting_all_its_members(spark, al
     assert classes.where("class_id = 0 AND doc_id > 200").count() > 20 and sum(aligned) < 500
 
 
+def test_links_that_bypass_the_pivot_merge_whole_classes(spark, monkeypatch):
+    def one_bucket(nodes):
+        pivot = nodes.agg(F.min("node")).first()[0]
+        return nodes.where(F.col("node") != pivot).selectExpr("0L AS bucket", "node", f"{pivot}L AS pivot")
+
+    monkeypatch.setattr(near_duplicates, "_shared_buckets", one_bucket)
+    # Windows that slide over a text form a chain, in which only neighbours are linked.
+    chains = [prose(chain, 200).split() for chain in range(3)]
+    texts = [" ".join(words[start : start + 100]) for words in chains for start in (0, 8, 16, 24, 32, 40, 70, 78)]
+    rows = near_duplicate_classes(corpus(spark, enumerate(texts))).collect()
+    assert len(rows) == len(texts) and len(_classes_by_hand(texts)) == 6
+    assert groups_of((row["doc_id"], row["class_id"]) for row in rows) == _classes_by_hand(texts)
+
+
 def test_odd_rows_each_get_a_class_and_one_of_each_class_stays(spark):
     docs = corpus(spark, [*odd_rows(), (7, prose("no id", 70) + " more")])
     classes = near_duplicate_classes(docs)
