@@ -164,14 +164,14 @@ def _with_cuts(docs: DataFrame, text: str, rank: str | Column, passage_words: in
 
 
 def remove_repeats(
-    docs: DataFrame, text: str = "text", rank: str | Column = "doc_id", passage_words: int = 50, min_words: int = 20
+    docs: DataFrame, text: str = "text", rank: str | Column = "doc_id", passage_words: int = 50, min_words: int = 1
 ) -> DataFrame:
     """Every row, with repeated lines and passages cut from its text and their original offsets in ``removed``.
 
     A word is repeated if its line, or any window of ``passage_words`` words around it, also occurs earlier: in a
-    document of lower ``rank`` or further up in the same one. Case and white space are ignored. An unbroken stretch
-    of repeated words is cut if it has at least ``min_words``, so a heading or greeting that many documents happen
-    to share stays. ``min_words=1`` cuts every repeated line.
+    document of lower ``rank`` or further up in the same one. Case and white space are ignored. By default every
+    repeated word is cut, so only the earliest occurrence of a line stays, however short it is. A larger
+    ``min_words`` spares each unbroken stretch of fewer repeated words, such as a shared heading.
 
     ``removed`` lists the cuts as ``(start, end)`` in code points of the original text, end exclusive, and
     ``n_removed_chars`` is their total. These replace columns of the same names; other columns pass unchanged.
@@ -184,7 +184,7 @@ def remove_repeats(
 
 
 def strip_repeats(
-    docs: DataFrame, text: str = "text", rank: str | Column = "doc_id", passage_words: int = 50, min_words: int = 20
+    docs: DataFrame, text: str = "text", rank: str | Column = "doc_id", passage_words: int = 50, min_words: int = 1
 ) -> DataFrame:
     """The rows as ``remove_repeats`` leaves them, with their own columns only and without those that it empties."""
     emptied = (F.col("n_removed_chars") > 0) & (F.col("carried")[text] == "")

@@ -52,6 +52,25 @@ def test_the_result_is_that_of_remembering_every_line_and_window(spark, as_if_la
         assert row["n_removed_chars"] == len(text) - len(row["text"])
 
 
+def test_a_repeated_line_is_cut_however_short_or_rare(spark):
+    # The texts and their licence line are made up for the test.
+    rows = [
+        (1, "one\nAll rights reserved.\ntwo"),
+        (2, "three\nall  rights RESERVED.\nfour"),
+        (3, "All rights reserved."),
+        (4, "Menu\nfive\nMenu\nsix"),
+        (5, "Menu of the day"),
+    ]
+    result = remove_repeats(corpus(spark, rows))
+    assert in_any_order(result.select("doc_id", "text", "removed.start", "removed.end", "n_removed_chars")) == [
+        (*rows[0], [], [], 0),
+        (2, "three\nfour", [6], [28], 22),
+        (3, "", [0], [20], 20),
+        (4, "Menu\nfive\nsix", [10], [15], 5),
+        (*rows[4], [], [], 0),
+    ]
+
+
 def test_odd_rows_pass_unchanged_and_a_null_rank_comes_last(spark):
     passage = prose("passage", 50)
     rows = [*odd_rows(), (None, f"😀 before {passage} after\nend"), (9, passage)]
