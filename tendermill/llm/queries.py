@@ -11,7 +11,7 @@ from tendermill.llm.packing import assemble_sequences, pack
 from tendermill.llm.page_labels import label_pages
 from tendermill.llm.pre_tokens import TokenizerFile
 from tendermill.llm.quality import score_quality
-from tendermill.llm.secret_scans import PATTERNS, find_secrets
+from tendermill.llm.secret_scans import LITERAL, PATTERNS, find_secrets
 from tendermill.llm.segmentation import encode_n_best
 from tendermill.llm.substrings import remove_repeats
 from tendermill.llm.token_counts import count_tokens
@@ -43,14 +43,21 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end`` spans, with counts and a digest of those found by pattern."""
+    """Each document's secrets as ``kind:start:end`` spans, with counts and a digest of those found by pattern.
+
+    A span covers the whole match, so that of an assignment begins at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def placed(found: Column) -> Column:
+        kind, start = found["kind"], found["match_start"]
+        span = F.concat_ws(":", kind, start, found["end"])
+        return F.struct(start, F.array_position(F.lit([*PATTERNS, LITERAL]), kind), span.alias("span"))
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, placed))["span"], ",")
 
     return find_secrets(read_corpus(spark, data_dir)).select(
         "doc_id",

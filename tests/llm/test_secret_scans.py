@@ -41,7 +41,7 @@ def test_literals_are_scored_by_the_names_that_they_reach(spark):
 
 def test_pattern_spans_count_code_points_and_a_short_match_hides_what_it_consumed(spark, tmp_path):
     texts = {
-        f"😀 ToKen='{'0a' * 8}' AKIA{'Z' * 14}": (1, 1, 1, "assign:9:25,hex:9:25,access:27:45"),
+        f"😀 ToKen='{'0a' * 8}' AKIA{'Z' * 14}": (1, 1, 1, "assign:2:25,hex:9:25,access:27:45"),
         f"AKIA{'Z' * 13} {'f' * 15} to\N{KELVIN SIGN}en={'z' * 12}": (0, 0, 0, ""),
         f"token=secret: {'z' * 12}": (0, 0, 0, ""),
         None: (0, 0, 0, ""),
@@ -52,6 +52,15 @@ def test_pattern_spans_count_code_points_and_a_short_match_hides_what_it_consume
         assert ",".join(span for span in row["spans"].split(",") if not span.startswith("literal")) == spans
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_only_its_value_is_masked(spark, tmp_path):
+    docs = corpus(spark, [(1, f'db_password: "{"Zx81" * 3}" {"0" * 16}api_key={"z" * 12}')])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    row = secret_scan(spark, str(tmp_path)).first()
+    assert row["spans"] == "assign:3:26,literal:14:26,hex:28:45,assign:44:64"
+    assert row[1:5] == (2, 0, 1, sha256(b"assign:3:26,hex:28:45,assign:44:64").hexdigest())
+    assert redact_secrets(docs).first()["text"] == 'db_password: "[SECRET]" [SECRET]pi_key=[SECRET]'
+
+
 def test_redacting_masks_overlapping_findings_once_and_leaves_odd_rows_alone(spark):
     docs = corpus(spark, [*odd_rows(), (7, f'é token = "{"0a" * 10}" and AKIA{"Z" * 16}')])
     redacted = redact_secrets(docs)
