@@ -4,10 +4,17 @@ Tenders are sorted into topics. A product scores for a buyer by how often the bu
 the share of that topic's buyers who include the product. The picks are exactly the best by that score, found by
 reading down the topics' rankings until nothing further down could enter them (Fagin's threshold algorithm).
 Overall popularity ranks the products without a score, so every buyer's list is filled as far as products exist.
+
+A buyer has hundreds of candidates, each with a term per topic, which is far too much to shuffle. Buyers are therefore
+dealt into blocks that share one copy of the rankings' heads, and only each buyer's best products leave a task.
 """
 
 from functools import reduce
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +23,7 @@ from tendermill.functions.tenders import product_descriptions, product_kind
 from tendermill.functions.text import has_text
 from tendermill.scaling.joins import skew_safe_join
 from tendermill.scaling.ordering import OrderedGroups
-from tendermill.storage.scratch import materialize
+from tendermill.storage.scratch import SaveTable, materialize, work_tables
 
 _PAIR = ["organism", "description"]
 # Added to a topic's buyers, so that a topic with very few doesn't promote whatever they happened to list.
@@ -25,6 +32,10 @@ _PRIOR_BUYERS = 10
 _SCORE_UNITS = 1 << 24
 _DEEPENING = 6
 _RANKS_PER_ROW = 1000
+# A tile is a block of buyers with a shard of the products. It has about this many candidates, and ranks of a topic.
+_TILE = ["block", "shard"]
+CANDIDATES_PER_TILE = 1_000_000
+RANKS_PER_TILE = 1000
 
 
 def _top(rows: DataFrame, limit: int) -> DataFrame:
@@ -33,23 +44,26 @@ def _top(rows: DataFrame, limit: int) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def topic_entries(tenders: DataFrame) -> DataFrame:
+def topic_entries(tenders: DataFrame, save: SaveTable = materialize) -> DataFrame:
     """Every product entry with its tender's ``topic``, which all of the tender's entries decide.
 
     A tender's lead is the kind that it lists most, or among equals the kind that most tenders list. Its topic is the
     kind that most often accompanies that lead, which merges related leads.
     """
-    described = F.explode(product_descriptions(F.col("products"))).alias("description")
-    entries = materialize(tenders.where(has_text("organism")).select("tender_id", "organism", described))
-    kinds = materialize(entries.groupBy("tender_id", product_kind(F.col("description")).alias("kind")).count())
+    descriptions = product_descriptions(F.col("products")).alias("descriptions")
+    lists = save(tenders.where(has_text("organism")).select("tender_id", "organism", descriptions))
+    described = F.explode("descriptions").alias("description")
+    entries = lists.select("tender_id", described)
+    kinds = save(entries.groupBy("tender_id", product_kind(F.col("description")).alias("kind")).count())
     spread = kinds.groupBy("kind").agg(F.count("*").alias("tenders"))
     lead = F.max(F.struct("count", "tenders", "kind"))["kind"].alias("lead")
-    leads = materialize(skew_safe_join(kinds, spread, ["kind"]).groupBy("tender_id").agg(lead))
+    leads = save(skew_safe_join(kinds, spread, ["kind"]).groupBy("tender_id").agg(lead))
 
     alongside = F.sum(F.col("count") - (F.col("kind") == F.col("lead")).cast("int")).alias("alongside")
     companions = kinds.join(leads, "tender_id").groupBy("lead", "kind").agg(alongside)
-    topics = companions.groupBy("lead").agg(heaviest("kind", "alongside").alias("topic"))
-    return entries.join(skew_safe_join(leads, topics, ["lead"]), "tender_id").drop("lead")
+    topics = save(companions.groupBy("lead").agg(heaviest("kind", "alongside").alias("topic")))
+    sorted_lists = lists.join(skew_safe_join(leads, topics, ["lead"]), "tender_id")
+    return sorted_lists.select("tender_id", "organism", described, "topic")
 
 
 def topic_interests(entries: DataFrame) -> DataFrame:
@@ -60,23 +74,75 @@ def topic_interests(entries: DataFrame) -> DataFrame:
     return skew_safe_join(interests, audiences, ["topic"]).select("organism", "topic", weight.alias("weight"))
 
 
-def _ranking(entries: DataFrame, keys: list[str]) -> DataFrame:
+def _ranking(entries: DataFrame, keys: list[str], save: SaveTable) -> DataFrame:
     """Per key, each product's number of ``buyers`` and its ``rank`` by that number."""
-    demand = entries.groupBy(*keys, "description").agg(F.count_distinct("organism").alias("buyers"))
+    demand = save(entries.groupBy(*keys, "description").agg(F.count_distinct("organism").alias("buyers")))
     ordered = OrderedGroups.of(demand.withColumn("fewer", -F.col("buyers")), keys, ["fewer", "description"])
     return ordered.with_row_number("rank").rows.drop("fewer")
 
 
-def _scored_picks(entries: DataFrame, owned: DataFrame, picks: int) -> DataFrame:
+def _by_key(keys: pa.ChunkedArray, known: pa.Array, *columns: pa.ChunkedArray) -> list[np.ndarray]:
+    """For each known key in turn, the columns' numbers on its rows."""
+    numbers = pc.index_in(keys, known).to_numpy()
+    ends = np.cumsum(np.bincount(numbers, minlength=len(known)))
+    return np.hsplit(np.array([column.to_numpy() for column in columns], np.int64)[:, np.argsort(numbers)], ends[:-1])
+
+
+def _best_in_tile(profiles: pa.Table, demand: pa.Table, picks: int) -> pa.Table:
+    """Each buyer's best candidates. A row of ``profiles`` is a topic's weight, or else a product that the buyer has."""
+    is_interest = pc.is_valid(profiles["weight"])
+    interests, owned = profiles.filter(is_interest), profiles.filter(pc.invert(is_interest))
+    reached = demand.filter(demand["is_reached"])
+    organisms, topics = pc.unique(profiles["organism"]), pc.unique(interests["topic"])
+    products = pc.unique(demand["description"]).sort()
+    demands = _by_key(demand["topic"], topics, pc.index_in(demand["description"], products), demand["buyers"])
+    heads = _by_key(reached["topic"], topics, pc.index_in(reached["description"], products))
+    weights = _by_key(interests["organism"], organisms, pc.index_in(interests["topic"], topics), interests["weight"])
+    holdings = _by_key(owned["organism"], organisms, pc.index_in(owned["description"], products))
+
+    scores, found = np.zeros(len(products), np.int64), []
+    for buyer, (weighted, held) in enumerate(zip(weights, holdings)):
+        candidates = np.sort(np.setdiff1d(np.hstack([heads[topic] for topic in weighted[0]]), held))
+        scores[candidates] = 0
+        for topic, weight in weighted.T.tolist():
+            listed, buyers = demands[topic]
+            scores[listed] += weight * buyers
+        best = candidates[np.argsort(-scores[candidates], kind="stable")[:picks]]
+        found.append([np.full(len(best), buyer), best, scores[best]])
+    organism, product, score = map(np.concatenate, zip(*found))
+    return pa.table({"organism": organisms.take(organism), "description": products.take(product), "score": score})
+
+
+def _best_within(depth: int, interests: DataFrame, ranking: DataFrame, owned: DataFrame, picks: int) -> DataFrame:
+    """Each buyer's best new products among the first ``depth`` of any of its topics, scored over all of its topics."""
+    shards = ceil(depth / RANKS_PER_TILE)
+    blocks = max(1, ceil(interests.count() * min(depth, RANKS_PER_TILE) / CANDIDATES_PER_TILE))
+    block, shard = F.pmod(F.xxhash64("organism"), blocks), F.pmod(F.xxhash64("description"), shards).cast("int")
+    interests = interests.withColumn("block", block)
+
+    topics = interests.select("block", "topic").distinct()
+    is_reached = F.col("rank") <= depth
+    reached = skew_safe_join(topics, ranking.where(is_reached), ["topic"]).select("block", "description").distinct()
+    demand = skew_safe_join(reached, ranking, ["description"]).join(topics, ["block", "topic"], "left_semi")
+    demand = demand.withColumns({"shard": shard, "is_reached": is_reached}).drop("rank")
+
+    held = owned.withColumn("block", block).join(reached, ["block", "description"], "left_semi")
+    in_every_shard = interests.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    profiles = in_every_shard.unionByName(held.withColumn("shard", shard), allowMissingColumns=True)
+    # Both sides take ``block`` from the interests, so one needs new columns for Spark to tell them apart.
+    tiles = profiles.groupBy(*_TILE).cogroup(demand.toDF(*demand.columns).groupBy(*_TILE))
+    schema = "organism string, description string, score bigint"
+    return _top(tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, picks), schema), picks)
+
+
+def _scored_picks(entries: DataFrame, owned: DataFrame, picks: int, save: SaveTable) -> DataFrame:
     """Each buyer's best new products among those of its topics, with their ``score`` and ``place``."""
-    ranking, interests = materialize(_ranking(entries, ["topic"])), materialize(topic_interests(entries))
+    ranking, interests = save(_ranking(entries, ["topic"], save)), save(topic_interests(entries))
     score, finished, depth = F.sum(F.col("weight") * F.col("buyers")).alias("score"), [], picks
     while not finished or not interests.isEmpty():
         depth *= _DEEPENING
-        reached = skew_safe_join(interests, ranking.where(F.col("rank") <= depth), ["topic"])
-        candidates = reached.select(*_PAIR).distinct().join(owned, _PAIR, "left_anti")
-        terms = skew_safe_join(skew_safe_join(candidates, interests, ["organism"]), ranking, ["topic", "description"])
-        best = materialize(_top(terms.groupBy(*_PAIR).agg(score), picks))
+        held = owned.join(interests, "organism", "left_semi") if finished else owned
+        best = save(_best_within(depth, interests, ranking, held, picks))
 
         # An unreached product scores at most as the next one of every topic together, and then sorts after them all.
         upcoming = skew_safe_join(interests, ranking.where(F.col("rank") == depth + 1), ["topic"])
@@ -85,30 +151,32 @@ def _scored_picks(entries: DataFrame, owned: DataFrame, picks: int) -> DataFrame
         last_picks = best.where(F.col("place") == picks).select("organism", standing.alias("last_pick"))
         could_change = F.coalesce(standing <= F.col("last_pick"), F.lit(True))
         undecided = bounds.join(last_picks, "organism", "left").where(could_change).select("organism")
-        interests = materialize(skew_safe_join(interests, undecided, ["organism"]))
+        interests = save(skew_safe_join(interests, undecided, ["organism"]))
         finished.append(best.join(interests, "organism", "left_anti"))
     return reduce(DataFrame.union, finished)
 
 
-def _popular_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:
+def _popular_offers(owned: DataFrame, depths: DataFrame, save: SaveTable) -> DataFrame:
     """A negative ``score`` for each buyer in ``depths`` and the ``depth`` products that most buyers have."""
     # A buyer that has nearly everything needs a deep list, so its ranks are dealt out to many tasks.
     starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "depth"))
     wanted = starts.repartition("organism", "start").select("organism", F.explode(ranks).alias("rank"))
-    return wanted.join(_ranking(owned, []), "rank").select(*_PAIR, (-F.col("rank")).alias("score"))
+    return wanted.join(_ranking(owned, [], save), "rank").select(*_PAIR, (-F.col("rank")).alias("score"))
 
 
 def recommend_products(tenders: DataFrame, picks: int = 10) -> DataFrame:
     """For each buyer in the tenders, the best ``picks`` products that others have tendered and it has not."""
-    entries = materialize(topic_entries(tenders))
-    owned = materialize(entries.select(*_PAIR).distinct())
-    scored = _scored_picks(entries, owned, picks)
-
-    # Among as many products as a buyer has plus ``picks`` more, at least ``picks`` are new to it.
-    depths = owned.groupBy("organism").agg((F.count("*") + picks).alias("depth"))
-    unfilled = depths.join(scored.where(F.col("place") == picks), "organism", "left_anti")
-    fillers = _popular_offers(owned, unfilled).join(owned.union(scored.select(*_PAIR)), _PAIR, "left_anti")
-
-    best = _top(scored.drop("place").unionByName(fillers), picks)
-    return best.select("organism", F.col("place").cast("bigint").alias("pick_no"), "description")
+    with work_tables(tenders.sparkSession, "recommendations") as save:
+        entries = save(topic_entries(tenders, save))
+        owned = save(entries.select(*_PAIR).distinct())
+        scored = save(_scored_picks(entries, owned, picks, save))
+
+        # Among as many products as a buyer has plus ``picks`` more, at least ``picks`` are new to it.
+        depths = owned.groupBy("organism").agg((F.count("*") + picks).alias("depth"))
+        unfilled = depths.join(scored.where(F.col("place") == picks), "organism", "left_anti")
+        offers = _popular_offers(owned, unfilled, save)
+        fillers = save(offers.join(owned.union(scored.select(*_PAIR)), _PAIR, "left_anti"))
+
+        best = _top(scored.drop("place").unionByName(fillers), picks)
+        return materialize(best.select("organism", F.col("place").cast("bigint").alias("pick_no"), "description"))

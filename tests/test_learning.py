@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tendermill.inputs import stored_tenders
-from tendermill.learning import queries
+from tendermill.learning import queries, recommendations
 from tendermill.learning.budgets import BudgetModel
 from tendermill.learning.recommendations import recommend_products, topic_entries, topic_interests
 from tendermill.learning.selection import SelectionModel
@@ -17,6 +17,7 @@ from tendermill.statements import statement
 from tendermill.storage.scratch import materialize
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, expected_rows, run_sql, tuples_of
+from tests.support.metrics import task_metrics
 from tests.support.tables import at, collection, frame, line, record, run, sheet, write_tables
 
 CUTOFF = at("2026-04-01")
@@ -180,6 +181,26 @@ def test_a_buyer_that_has_a_topics_leading_products_is_offered_the_rest_of_it(sp
     assert tuples_of(picks, "description") == [(description,) for description in gauzes[70:]]
 
 
+def test_the_picks_do_not_depend_on_how_buyers_and_products_are_dealt_out(spark, generated, monkeypatch):
+    tenders = stored_tenders(spark, generated)
+    expected = tuples_of(recommend_products(tenders))
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TILE", 200)
+    monkeypatch.setattr(recommendations, "RANKS_PER_TILE", 10)
+    assert tuples_of(recommend_products(tenders)) == expected
+
+
+def test_recommending_shuffles_fewer_rows_than_the_buyers_have_candidates(spark, as_if_large, tmp_path):
+    buyers, topics, products = 200, 12, 60
+    catalogue = [[f"kind{topic} {number}" for number in range(products)] for topic in range(topics)]
+    lists = [("wholesaler", names) for names in catalogue]
+    lists += [(f"buyer {number}", names[:1]) for number in range(buyers) for names in catalogue]
+    records = collection(*(record(str(number), *names, organism=buyer) for number, (buyer, names) in enumerate(lists)))
+    tenders, picks = frame(spark, "tender_store", records), []
+    tasks = task_metrics(spark, tmp_path / "log", lambda: picks.extend(recommend_products(tenders).collect()))
+    assert len(picks) == buyers * 10
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < buyers * topics * products
+
+
 def test_recommendations_beat_popularity(spark, large):
     entries = _named_entries(large)
     owned, later = _owned(entries.query("publish_date < @CUTOFF")), _owned(entries.query("publish_date >= @CUTOFF"))
