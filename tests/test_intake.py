@@ -3,11 +3,13 @@ from datetime import date
 from tendermill.cli import main
 from tendermill.plans.locations import open_quarantine, open_store
 from tendermill.plans.queries import live_feed_status
-from tendermill.schema import REVIEW_SCHEMA
+from tendermill.schema import PAIR_SCHEMA, REVIEW_SCHEMA
+from tendermill.sources.landing import ListedPairs
 from tendermill.storage.store import TenderStore
 from tests.support.compare import tuples_of
 from tests.support.files import budget_csv, zipped_lines
-from tests.support.tables import budget_file, collection, line, record, run, sheet, state, write_tables
+from tests.support.metrics import task_metrics
+from tests.support.tables import at, budget_file, collection, line, record, run, sheet, state, write_tables
 
 
 def test_listed_pairs_are_loaded_with_a_log_per_run_and_tender(spark, tmp_path):
@@ -34,6 +36,22 @@ def test_listed_pairs_are_loaded_with_a_log_per_run_and_tender(spark, tmp_path):
     assert tuples_of(open_quarantine(spark, f"{tmp_path}/quarantine").read(), "status") == [("missing_zip",)]
 
 
+def test_decoding_takes_no_more_task_memory_for_many_lines_than_for_one(spark, tmp_path):
+    def peak_memory(lines: int) -> int:
+        folder = tmp_path / str(lines)
+        (folder / "files").mkdir(parents=True)
+        long_line = {**line("A-LE", "2026-06-02"), "descripcion_producto": "x" * 8000}
+        (folder / "files/lines").write_bytes(zipped_lines(sheet(*[long_line] * lines)))
+        (folder / "files/budgets").write_bytes(budget_csv(budget_file(("A-LE", "CLP", "1"))))
+        runs = spark.createDataFrame([(1, 7, at("2026-06-02"), "lines", "budgets")], PAIR_SCHEMA)
+        pairs, decoded = ListedPairs(runs, f"{folder}/files"), []
+        tasks = task_metrics(spark, folder / "log", lambda: decoded.append(pairs.decode(pairs.runs(), f"{folder}/out")))
+        assert decoded[0].lines.count() == lines
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    assert peak_memory(5000) <= 2 * peak_memory(1)
+
+
 def test_each_field_takes_its_last_edit_and_repeating_the_edits_commits_nothing(spark, tmp_path):
     store = open_store(spark, write_tables(tmp_path, tender_store=collection(record("a"), record(None))))
     rows = [("a", 3, "last", None), ("a", 2, "early", True), ("a", 1, None, False)]
