Shuffle each digest once in substring_dedup

Symptom: substring_dedup shuffled six times as much as it read: 3,080 MB written and read for 0.51 GB of documents.
Evidence: About 1,750 MB were digests. Every line, block and window was shuffled to find its earliest copy and again to be joined to it, and blocks twice more by anchor.
Fix: One shuffle by anchor or digest and a window over it answer both questions, on flat key columns. Only copies within one hashed slice keep the aggregate and the splittable join, so a common line or phrase sends one row per slice to its group. No broadcast is added.
Effect: at 0.6 GB of input CPU 812 -> 736 s, shuffle 5.10 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.71 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 306 -> 136 MB; at 6 GB of input CPU 4414 -> 3961 s, shuffle 37.95 -> 22.13 GB, spill 6.50 -> 0.00 GB, read 28.15 -> 27.38 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 1208 -> 235 MB; with hot keys, at 0.6 GB of input CPU 484 -> 478 s, shuffle 1.40 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.85 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 176 MB.

@@ -8,6 +8,11 @@ Shuffling a digest per window would cost more than the text. So neighbouring win
 phrase, their *anchor*, travel as one *block*. Equal windows always have equal anchors. A repeated block is marked
 whole, and single windows are hashed only for blocks that differ although their anchor is the same, which happens
 at the edges of repeats. The result is that of hashing every window.
+
+A unit is shuffled once, a block by its anchor and any other by its digest, and is judged by its neighbours in sorted
+order. So that no common line or phrase can fill a task, each slice of texts that is hashed sends at most one row to
+a group. Copies within a slice are *crowded*, and are first reduced to their earliest. Blocks that differ within a
+slice despite their anchor are *contested*, and all but one of them go by their digest.
 """
 
 import re
@@ -15,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.llm.arrays import RangeHashes, Words, lists_of, mix, ranges, records
@@ -23,18 +28,32 @@ from tendermill.llm.columns import carried, map_texts, named, nulls_last, unfold
 from tendermill.scaling.joins import skew_safe_join
 from tendermill.storage.scratch import materialize, work_tables
 
-_UNITS = "array<struct<digest: long, anchor: long, first: int, end: int>>"
+_UNITS = "array<struct<digest: long, anchor: long, first: int, end: int, crowded: boolean, contested: boolean>>"
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+# The columns that name a document and a range of its words. Sorting by them puts the earliest first.
+_DOCUMENT = ["unranked", "rank", "text_hash"]
+_PLACE = [*_DOCUMENT, "first", "end"]
+
 
-def _units(words: Words, first: np.ndarray, end: np.ndarray, digest: np.ndarray, anchor: pa.Array) -> pa.Array:
+def _units(
+    words: Words, first: np.ndarray, end: np.ndarray, digest: np.ndarray, anchor: pa.Array, contested: np.ndarray
+) -> pa.Array:
     """Each text's list of units, with word positions counted from the start of that text."""
     order = np.argsort(first, kind="stable")
     bounds = np.searchsorted(first[order], words.text_bounds)
     origin = np.repeat(words.text_bounds[:-1], np.diff(bounds))
     first, end = ((positions[order] - origin).astype(np.int32) for positions in (first, end))
-    fields = records(digest=digest[order].view(np.int64), anchor=anchor.take(order), first=first, end=end)
+    _, group, copies = np.unique(digest[order], return_inverse=True, return_counts=True)
+    fields = records(
+        digest=digest[order].view(np.int64),
+        anchor=anchor.take(order),
+        first=first,
+        end=end,
+        crowded=copies[group] > 1,
+        contested=contested[order],
+    )
     return lists_of(fields, bounds)
 
 
@@ -47,6 +66,13 @@ def _leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
     return (keys & 0xFFFFFFFF).astype(np.int64)
 
 
+def _contest(anchors: np.ndarray, digests: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The anchors, null for a block that differs from its anchor's first, and whether any block of that anchor does."""
+    _, firsts, group = np.unique(anchors, return_index=True, return_inverse=True)
+    differs = digests != digests[firsts][group]
+    return pa.array(anchors.view(np.int64), mask=differs), np.isin(group, group[differs])
+
+
 def _lines_and_blocks(width: int, texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     hashes, phrase_words = RangeHashes(words.hashes), max(width // 4, 1)
@@ -62,8 +88,9 @@ def _lines_and_blocks(width: int, texts: pa.Array) -> pa.Array:
     digest, n_lines = hashes.of(first, end), len(words.line_bounds) - 1
     # A line must not be taken for a block of the same words.
     digest[:n_lines] = mix(digest[:n_lines])
-    anchor = pa.concat_arrays([pa.nulls(n_lines, pa.int64()), pa.array(phrases[anchors].view(np.int64))])
-    return _units(words, first, end, digest, anchor)
+    anchor, contested = _contest(phrases[anchors], digest[n_lines:])
+    anchor = pa.concat_arrays([pa.nulls(n_lines, pa.int64()), anchor])
+    return _units(words, first, end, digest, anchor, np.concatenate([np.zeros(n_lines, bool), contested]))
 
 
 def _windows_of_blocks(width: int, texts: pa.Array, blocks: pa.Array) -> pa.Array:
@@ -72,7 +99,7 @@ def _windows_of_blocks(width: int, texts: pa.Array, blocks: pa.Array) -> pa.Arra
     origin = np.repeat(words.text_bounds[:-1], blocks.value_lengths().to_numpy())
     starts = ranges(origin + first, end - first - width + 1)
     digest = RangeHashes(words.hashes).of(starts, starts + width)
-    return _units(words, starts, starts + width, digest, pa.nulls(len(starts), pa.int64()))
+    return _units(words, starts, starts + width, digest, pa.nulls(len(starts), pa.int64()), np.zeros(len(starts), bool))
 
 
 def _cut_text(text: str, marks: list[dict], min_words: int) -> dict:
@@ -108,54 +135,94 @@ def _cut_texts(min_words: int, texts: pa.Array, marks: pa.Array) -> pa.Array:
 
 
 def _occurrences(unit_lists: DataFrame) -> DataFrame:
-    """One row per unit. Its ``place`` sorts by document and then by position."""
-    units = unit_lists.select("document", F.inline("units"))
-    return units.select("digest", "anchor", F.struct("document", "first", "end").alias("place"))
+    """One row per unit, with its document."""
+    return unit_lists.select(*_DOCUMENT, F.inline("units"))
 
 
 def _earliest(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("digest", "anchor").agg(F.min("place").alias("earliest"), F.count("*").alias("copies"))
+    """For each digest with crowded occurrences, the earliest of them, which stands for them all."""
+    crowds = occurrences.where("crowded").groupBy("digest")
+    earliest = crowds.agg(
+        F.max("anchor").alias("anchor"), F.bool_or("contested").alias("contested"), F.min(F.struct(_PLACE)).alias("at")
+    )
+    return earliest.select("digest", "anchor", "contested", "at.*")
 
 
 def _later_places(occurrences: DataFrame, earliest: DataFrame) -> DataFrame:
-    repeated = earliest.where(F.col("copies") > 1).select("digest", "earliest")
-    matched = skew_safe_join(occurrences, repeated, ["digest"])
-    return matched.where(F.col("place") != F.col("earliest")).select("place.*")
+    """The places of the crowded occurrences other than their earliest."""
+    kept = earliest.select("digest", F.struct(_PLACE).alias("earliest"))
+    matched = skew_safe_join(occurrences.where("crowded"), kept, ["digest"])
+    return matched.where(F.struct(_PLACE) != F.col("earliest")).select(_PLACE)
+
+
+def _contenders(occurrences: DataFrame, earliest: DataFrame) -> DataFrame:
+    """The occurrences that ``_later_places`` leaves open."""
+    return occurrences.where(~F.col("crowded")).drop("crowded").unionByName(earliest)
+
+
+def _judged_units(contenders: DataFrame) -> DataFrame:
+    """The places of the lines and blocks that are ``repeated`` whole, or else need their windows compared."""
+    digest = F.col("digest")
+    group = Window.partitionBy("anchor", F.when(F.isnull("anchor"), digest)).orderBy(digest, *_PLACE)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    differing = F.bool_or("contested").over(whole) | (F.min(digest).over(whole) != F.max(digest).over(whole))
+    judged = contenders.select(
+        *_PLACE,
+        digest.eqNullSafe(F.lag(digest).over(group)).alias("repeated"),
+        differing.alias("differing"),
+        # A document that is listed twice ties with itself, and must not count as its own copy.
+        (F.rank().over(group) < F.row_number().over(group)).alias("tied"),
+    )
+    return judged.where((F.col("repeated") | F.col("differing")) & ~F.col("tied")).select(*_PLACE, "repeated")
+
+
+def _repeated_windows(contenders: DataFrame, width: int) -> DataFrame:
+    """The places of the windows that are not the earliest of their digest."""
+    order = F.rank().over(Window.partitionBy("digest").orderBy(*_DOCUMENT, "first"))
+    later = contenders.withColumn("order", order).where(F.col("order") > 1)
+    return later.select(*_DOCUMENT, "first", (F.col("first") + width).alias("end"))
 
 
 def _per_document(places: DataFrame) -> DataFrame:
     """Each document's sorted word ``ranges``. Its own length bounds their number."""
-    return places.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("ranges"))
+    return places.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("ranges"))
 
 
 def _repeated_ranges(texts: DataFrame, width: int) -> DataFrame:
-    """For each ``document`` with any, the word ranges of its lines and windows that occur earlier too."""
+    """For each document with any, the word ranges of its lines and windows that occur earlier too."""
     with work_tables(texts.sparkSession, "substrings") as save:
         hashed = map_texts(lambda: partial(_lines_and_blocks, width), _UNITS, F.col("text"))
-        units = _occurrences(save(texts.select("document", hashed.alias("units"))))
-        distinct = save(_earliest(units))
+        units = _occurrences(save(texts.select(*_DOCUMENT, hashed.alias("units"))))
+        earliest_units = save(_earliest(units))
+        judged = save(_judged_units(_contenders(units, earliest_units)))
 
-        blocks = distinct.where(F.col("anchor").isNotNull())
-        shared_anchors = blocks.groupBy("anchor").count().where(F.col("count") > 1)
-        undecided = save(_per_document(skew_safe_join(blocks, shared_anchors, ["anchor"]).select("earliest.*")))
+        undecided = save(_per_document(judged.where(~F.col("repeated"))))
         hashed = map_texts(lambda: partial(_windows_of_blocks, width), _UNITS, F.col("text"), F.col("ranges"))
-        opened = skew_safe_join(texts, undecided, ["document"]).select("document", hashed.alias("units"))
+        opened = skew_safe_join(texts, undecided, _DOCUMENT).select(*_DOCUMENT, hashed.alias("units"))
         windows = _occurrences(save(opened))
-
-        later = _later_places(units, distinct).union(_later_places(windows, _earliest(windows)))
+        earliest_windows = save(_earliest(windows))
+        repeated_windows = save(_repeated_windows(_contenders(windows, earliest_windows), width))
+
+        later = (
+            _later_places(units, earliest_units)
+            .union(judged.where("repeated").select(_PLACE))
+            .union(_later_places(windows, earliest_windows))
+            .union(repeated_windows)
+        )
         return materialize(save(_per_document(later)))
 
 
 def _with_cuts(docs: DataFrame, text: str, rank: str | Column, passage_words: int, min_words: int) -> DataFrame:
     order = nulls_last(named(rank) if isinstance(rank, str) else rank)
-    document = F.struct(order.alias("rank"), F.xxhash64(whole_text(text)).alias("text_hash")).alias("document")
-    marks = _repeated_ranges(docs.select(document, whole_text(text).alias("text")), passage_words)
+    identity = [order["is_null"], order["value"], F.xxhash64(whole_text(text))]
+    document = [column.alias(name) for column, name in zip(identity, _DOCUMENT)]
+    marks = _repeated_ranges(docs.select(*document, whole_text(text).alias("text")), passage_words)
 
     original = F.col("carried")[text]
     returns = "struct<text: string, removed: array<struct<start: long, end: long>>>"
     marked_text = F.when(F.col("ranges").isNotNull(), F.make_valid_utf8(original))
     cut = map_texts(lambda: partial(_cut_texts, min_words), returns, marked_text, F.col("ranges"))
-    rows = skew_safe_join(docs.select(carried(docs.columns), document), marks, ["document"], "left")
+    rows = skew_safe_join(docs.select(carried(docs.columns), *document), marks, _DOCUMENT, "left")
     return rows.select("carried", cut.alias("cut")).select(
         F.col("carried").withField(f"`{text}`", F.coalesce("cut.text", original)).alias("carried"),
         F.coalesce("cut.removed", F.array()).alias("removed"),

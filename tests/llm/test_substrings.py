@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tendermill.llm.substrings import remove_repeats, strip_repeats
 from tests.llm.support import CLASHING_NAMES, corpus, in_any_order, odd_rows, prose
+from tests.support.metrics import task_metrics
+from tests.support.settings import configured
 
 
 def _words_left_by_hand(texts, width, min_words):
@@ -90,3 +92,33 @@ def test_stripping_follows_the_rank_and_drops_emptied_documents(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("texts_per_slice", [1, 4, 1000])
+def test_the_result_does_not_depend_on_which_texts_are_hashed_together(spark, texts_per_slice):
+    random = Random(3)
+    texts = [" ".join(random.choices(["a", "b", "c", "d\n"], [6, 6, 1, 1], k=30)) for _ in range(40)]
+    texts += [*texts[:5], "", None]
+    rows = [*enumerate(texts), (None, texts[7])]
+    left = dict(zip(rows, _words_left_by_hand([text or "" for _, text in rows], 8, 1)))
+    rows += rows[::2]
+    random.shuffle(rows)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(texts_per_slice)}):
+        result = remove_repeats(corpus(spark, rows).coalesce(1), passage_words=8).collect()
+    found = [(row["doc_id"], (row["text"] or "").split(), row["text"] is None) for row in result]
+    assert in_any_order(found) == in_any_order((row[0], left[row], row[1] is None) for row in rows)
+
+
+def test_a_line_without_copies_is_shuffled_once(spark, as_if_large, tmp_path):
+    texts = ["\n".join(f"{number}.{line}" for line in range(40)) for number in range(100)]
+    tasks = task_metrics(spark, tmp_path / "log", lambda: remove_repeats(corpus(spark, enumerate(texts))))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) <= len(texts) * (40 + 1)
+
+
+def test_a_line_a_phrase_and_a_window_in_every_text_do_not_meet_in_one_task(spark, tmp_path):
+    texts = [f"before{number}\n{prose('common', 12)}\nafter{number}" for number in range(1000)]
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings):
+        docs = corpus(spark, enumerate(texts))
+        tasks = task_metrics(spark, tmp_path / "log", lambda: remove_repeats(docs, passage_words=12))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < len(texts) / 4
