@@ -122,7 +122,9 @@ def track_deadlines(lines: DataFrame, current_runs: Callable[[], DataFrame], fol
 
     def with_run(listings: DataFrame, runs: DataFrame) -> DataFrame:
         bucket = F.pmod(F.hash("feed_id"), F.lit(FEED_BUCKETS))
-        return listings.join(runs, "snapshot_id").withColumn("feed_bucket", bucket)
+        # A join runs in the session of its left side. That of a stateful stream has no adaptive execution, so it
+        # would skip the rebalancing before the write, and every task would leave a small file in every bucket.
+        return runs.join(listings, "snapshot_id").withColumn("feed_bucket", bucket)
 
     key, spark = ["feed_id", "tender_id"], lines.sparkSession
     waiting = LiveTable(f"{folder}/waiting", deadlines, LISTING_KEY)

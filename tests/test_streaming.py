@@ -78,6 +78,29 @@ def test_lines_that_arrive_before_their_snapshot_count_once_it_is_announced(spar
     assert drain() == drain() == [(1,)]
 
 
+def test_a_small_batch_of_deadlines_leaves_one_file_in_each_feed_bucket(spark, as_if_large, tmp_path):
+    lines = (line(f"{number}-LE26", None, number % 30, fecha_cierre="2026-07-01") for number in range(90))
+    deliver(tmp_path, "feed_snapshots", [run(number, "2026-06-01", feed_id=number % 3) for number in range(30)])
+    deliver(tmp_path, "tender_lines", sheet(*lines))
+    queries.stream_deadline_changes(spark, str(tmp_path), output=f"{tmp_path}/output")
+    buckets = tmp_path.glob("output/seen/data/*/feed_bucket=*")
+    assert {len(list(bucket.glob("*.parquet"))) for bucket in buckets} == {1}
+
+
+def test_deadlines_with_nulls_junk_and_repeated_rows(spark, tmp_path):
+    cells = [(1, "soon"), (1, None), (1, "2026-07-01"), (1, "2026-07-30"), (2, "N/A"), (3, "05/07/2026 00:00:00")]
+    ids = ("A", None, "NULL")
+    lines = sheet(*(line(tender_id, None, number, fecha_cierre=cell) for tender_id in ids for number, cell in cells))
+    later = sheet(*(line("B", None, number, fecha_cierre=f"2026-07-0{9 - number}") for number in (2, 3)))
+    without_sheet_row = line("B", None, 1, fecha_cierre="2026-07-01")
+    deliver(tmp_path, "feed_snapshots", [run(number, f"2026-06-0{number}", feed_id=None) for number in (1, 2, 3, 3)])
+    deliver(tmp_path, "tender_lines", [*lines, *lines, *later, without_sheet_row])
+    assert tuples_of(queries.stream_deadline_changes(spark, str(tmp_path))) == [
+        (None, "A", at("2026-07-01"), at("2026-07-05"), 1, 0),
+        (None, "B", None, at("2026-07-06"), 0, 1),
+    ]
+
+
 def test_a_batch_opens_only_the_partitions_that_it_touches(spark, tmp_path):
     rows = spark.range(6).selectExpr("int(id % 3) AS day", "id")
     table = LiveTable(str(tmp_path), rows, ["day", "id"], partition="day")
